@@ -220,3 +220,11 @@ WITH m AS (
 )
 SELECT DISTINCT customer_id FROM l WHERE spend > prev
 """
+
+
+TOP_CUSTOMERS_SQL = """
+SELECT s.customer_id, s.customer_name, CAST(sum(p.order_amount) AS DECIMAL(20,2)) AS total_spent
+FROM purchases p JOIN shoppers s ON p.customer_id = s.customer_id
+GROUP BY s.customer_id, s.customer_name
+ORDER BY total_spent DESC NULLS FIRST, s.customer_id LIMIT 10
+"""

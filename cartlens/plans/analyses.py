@@ -202,4 +202,8 @@ ANALYSIS_SQL = {
     "revenue_concentration": rk.REVENUE_CONCENTRATION_SQL,
     "revenue_pareto": rk.revenue_pareto_sql(DEFAULT_BAND_WIDTH),
     "pareto_customer_cutoff": rk.PARETO_CUSTOMER_CUTOFF_SQL,
+    "top_customers": cu.TOP_CUSTOMERS_SQL,
+    "kpi_summary": da.KPI_SUMMARY_SQL,
+    "monthly_kpis": da.MONTHLY_KPIS_SQL,
+    "customer_scorecard": da.CUSTOMER_SCORECARD_SQL,
 }
