@@ -1,0 +1 @@
+"""The analyses: plain functions from DataFrames to lazy DataFrames."""

@@ -1,0 +1 @@
+"""Jobs over stored tables: analyses, validation, loading, generation, suite."""

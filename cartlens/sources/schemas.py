@@ -99,3 +99,17 @@ REFERENCES = [
 
 # Absolute amounts must stay below this to fit DECIMAL(10,2).
 AMOUNT_LIMIT = 100000000
+
+# The stored per-customer summary (see ``operators.rollups.customer_rollup``).
+CUSTOMER_ROLLUP = StructType(
+    [
+        StructField("customer_id", LongType()),
+        StructField("n_orders", LongType()),
+        StructField("n_amounts", LongType()),
+        StructField("n_dates", LongType()),
+        StructField("revenue", DecimalType(20, 2)),
+        StructField("first_date", DateType()),
+        StructField("last_date", DateType()),
+    ]
+)
+SCHEMAS["customer_rollup"] = CUSTOMER_ROLLUP
