@@ -12,8 +12,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.operators import approx as ap
 from cartlens.operators import customers as cu
 from cartlens.operators import dashboards as da
+from cartlens.operators import models as md
 from cartlens.operators import retention as re_
 from cartlens.operators import revenue as rv
 from cartlens.operators import risk as rk
@@ -167,6 +169,38 @@ def customer_scorecard(spark: SparkSession, root: str, as_of=None, low=1000, hig
     return da.customer_scorecard(t.purchases(spark, root), as_of, low, high, inactive_days)
 
 
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_monthly_active_customers(t.purchases(spark, root))
+
+
+def approx_order_amount_quantiles(spark: SparkSession, root: str, fractions=(0.5, 0.9, 0.99)) -> DataFrame:
+    return ap.approx_order_amount_quantiles(t.purchases(spark, root), fractions)
+
+
+def heavy_hitter_customers(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
+    return ap.heavy_hitter_customers(t.purchases(spark, root), threshold)
+
+
+def first_spend_ltv_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return md.first_spend_ltv_correlation(t.purchases(spark, root))
+
+
+def ltv_first_month_regression(spark: SparkSession, root: str) -> DataFrame:
+    return md.ltv_first_month_regression(t.purchases(spark, root))
+
+
+def rfm_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return md.rfm_segments(t.purchases(spark, root), as_of)
+
+
+def repeat_purchase_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return md.repeat_purchase_model(t.purchases(spark, root), as_of)
+
+
+def churn_risk_model(spark: SparkSession, root: str, as_of=None, horizon_days: int = 90) -> DataFrame:
+    return md.churn_risk_model(t.purchases(spark, root), as_of, horizon_days)
+
+
 # DuckDB SQL stating what each analysis returns, over views named after the
 # tables.  Used by the tests to check the Spark results independently.
 ANALYSIS_SQL = {
