@@ -29,6 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
