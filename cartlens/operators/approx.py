@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_of
+from cartlens.operators.rollups import is_month_detail
 
 # Relative standard deviation of the distinct-count sketch.  At 1% about 95%
 # of estimates fall within 2% of the truth, well inside a 5% allowance.
@@ -23,8 +24,11 @@ QUANTILE_ACCURACY = 10000
 
 def approx_monthly_active_customers(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct non-NULL customers per calendar month (NULL month included)."""
+    rows = purchases if is_month_detail(purchases) else purchases.select(
+        "customer_id", month_of(F.col("order_date")).alias("month")
+    )
     return (
-        purchases.groupBy(month_of(F.col("order_date")).alias("month"))
+        rows.groupBy("month")
         .agg(F.approx_count_distinct("customer_id", rsd).alias("active_customers"))
         .orderBy(F.col("month").asc_nulls_last())
     )

@@ -23,10 +23,8 @@ def top_customers(purchases: DataFrame, shoppers: DataFrame, top_n: int = 10) ->
     descending (NULL first), then by the smaller id, so ties are cut the same
     way every run; ``orderBy().limit()`` plans as a bounded top-k per task.
     """
-    spend = (
-        purchases.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(money(F.sum("order_amount")).alias("total_spent"))
+    spend = customer_rollup(purchases.where(F.col("customer_id").isNotNull())).select(
+        "customer_id", F.col("revenue").alias("total_spent")
     )
     return (
         spend.join(shoppers.select("customer_id", "customer_name"), "customer_id")
@@ -39,8 +37,8 @@ def top_customers(purchases: DataFrame, shoppers: DataFrame, top_n: int = 10) ->
 def repeat_customers(purchases: DataFrame, min_orders: int = 2) -> DataFrame:
     """Customer groups with at least ``min_orders`` rows, most orders first."""
     return (
-        purchases.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("order_count"))
+        customer_rollup(purchases)
+        .select("customer_id", F.col("n_orders").alias("order_count"))
         .where(F.col("order_count") >= min_orders)
         .orderBy(F.col("order_count").desc(), F.col("customer_id").asc_nulls_last())
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from cartlens.functions import sqltext as q
 from cartlens.functions.dates import month_of
 from cartlens.functions.exact import mean, money, percent
-from cartlens.operators.rollups import customer_month_detail
+from cartlens.operators.rollups import customer_month_detail, customer_rollup, grand_totals, month_totals
 
 LINE_REVENUE = DecimalType(30, 2)
 
@@ -26,7 +26,7 @@ def _month_asc():
 
 def total_revenue(purchases: DataFrame) -> DataFrame:
     """Exact sum of all non-NULL order amounts; one row, NULL on no amount."""
-    return purchases.agg(money(F.sum("order_amount")).alias("total_revenue"))
+    return grand_totals(purchases).select(F.col("revenue").alias("total_revenue"))
 
 
 TOTAL_REVENUE_SQL = "SELECT CAST(sum(order_amount) AS DECIMAL(20,2)) AS total_revenue FROM purchases"
@@ -34,7 +34,7 @@ TOTAL_REVENUE_SQL = "SELECT CAST(sum(order_amount) AS DECIMAL(20,2)) AS total_re
 
 def total_orders(purchases: DataFrame) -> DataFrame:
     """Number of stored order rows, repeats and NULL amounts included."""
-    return purchases.agg(F.count(F.lit(1)).alias("total_orders"))
+    return grand_totals(purchases).select(F.col("n_orders").alias("total_orders"))
 
 
 TOTAL_ORDERS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_orders FROM purchases"
@@ -42,9 +42,7 @@ TOTAL_ORDERS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_orders FROM purchas
 
 def avg_order_value(purchases: DataFrame) -> DataFrame:
     """Mean of the non-NULL order amounts, rounded once to cents."""
-    return purchases.agg(
-        mean(F.sum("order_amount"), F.count("order_amount")).alias("avg_order_value")
-    )
+    return grand_totals(purchases).select(mean(F.col("revenue"), F.col("n_amounts")).alias("avg_order_value"))
 
 
 AVG_ORDER_VALUE_SQL = (
@@ -59,8 +57,8 @@ def monthly_revenue(purchases: DataFrame) -> DataFrame:
     Only months with rows appear; no calendar is filled in.
     """
     return (
-        purchases.groupBy(month_of(F.col("order_date")).alias("month"))
-        .agg(money(F.sum("order_amount")).alias("monthly_revenue"))
+        month_totals(purchases)
+        .select("month", F.col("revenue").alias("monthly_revenue"))
         .orderBy(_month_asc())
     )
 
@@ -114,10 +112,11 @@ FROM l ORDER BY month NULLS LAST
 def monthly_volume_aov(purchases: DataFrame) -> DataFrame:
     """Order count and mean order value per calendar month."""
     return (
-        purchases.groupBy(month_of(F.col("order_date")).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            mean(F.sum("order_amount"), F.count("order_amount")).alias("avg_order_value"),
+        month_totals(purchases)
+        .select(
+            "month",
+            F.col("n_orders").alias("total_orders"),
+            mean(F.col("revenue"), F.col("n_amounts")).alias("avg_order_value"),
         )
         .orderBy(_month_asc())
     )
@@ -194,9 +193,7 @@ def _known_customer_spend(purchases: DataFrame, by_month: bool) -> DataFrame:
     rows = purchases.where(F.col("customer_id").isNotNull())
     if by_month:
         return customer_month_detail(rows).select("customer_id", "month", "n_orders", "revenue")
-    return rows.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n_orders"), money(F.sum("order_amount")).alias("revenue")
-    )
+    return customer_rollup(rows).select("customer_id", "n_orders", "revenue")
 
 
 def city_revenue_share(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:

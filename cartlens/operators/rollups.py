@@ -11,6 +11,11 @@ spend of the first calendar month, so the first-spend analyses need no join
 back to the orders.
 
 NULL customer ids form one group, as in a SQL ``GROUP BY``.
+
+Every analysis built on these rollups accepts either the order rows or their
+customer-month detail (``customer_month_detail``, as written once by the
+analysis suite).  Starting from the written detail, a run of many analyses
+scans and shuffles the orders once instead of once per analysis.
 """
 
 from __future__ import annotations
@@ -30,6 +35,15 @@ CUSTOMER_ROLLUP_COLUMNS = [
     "first_date",
     "last_date",
 ]
+MONTH_DETAIL_COLUMNS = [
+    "customer_id",
+    "month",
+    "n_orders",
+    "n_amounts",
+    "revenue",
+    "first_date",
+    "last_date",
+]
 CUSTOMER_MONTH_ROLLUP_COLUMNS = [
     "customer_id",
     "month",
@@ -47,6 +61,8 @@ def customer_rollup(purchases: DataFrame) -> DataFrame:
     n_dates count non-NULL amounts and dates, revenue is the exact sum of the
     amounts, first_date and last_date the earliest and latest non-NULL date.
     """
+    if is_month_detail(purchases):
+        return customer_profile(purchases).select(*CUSTOMER_ROLLUP_COLUMNS)
     return purchases.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count("order_amount").alias("n_amounts"),
@@ -57,11 +73,49 @@ def customer_rollup(purchases: DataFrame) -> DataFrame:
     )
 
 
+def is_month_detail(df: DataFrame) -> bool:
+    """Whether ``df`` is a customer-month detail rather than order rows."""
+    return set(MONTH_DETAIL_COLUMNS) <= set(df.columns) and "order_amount" not in df.columns
+
+
+def month_totals(df: DataFrame) -> DataFrame:
+    """Per calendar month: revenue, order rows and non-NULL amounts."""
+    if is_month_detail(df):
+        return df.groupBy("month").agg(
+            money(F.sum("revenue")).alias("revenue"),
+            F.sum("n_orders").alias("n_orders"),
+            F.sum("n_amounts").alias("n_amounts"),
+        )
+    return df.groupBy(month_of(F.col("order_date")).alias("month")).agg(
+        money(F.sum("order_amount")).alias("revenue"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count("order_amount").alias("n_amounts"),
+    )
+
+
+def grand_totals(df: DataFrame) -> DataFrame:
+    """One row: revenue, order rows and non-NULL amounts over all orders."""
+    if is_month_detail(df):
+        return df.agg(
+            money(F.sum("revenue")).alias("revenue"),
+            F.coalesce(F.sum("n_orders"), F.lit(0)).cast("long").alias("n_orders"),
+            F.coalesce(F.sum("n_amounts"), F.lit(0)).cast("long").alias("n_amounts"),
+        )
+    return df.agg(
+        money(F.sum("order_amount")).alias("revenue"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count("order_amount").alias("n_amounts"),
+    )
+
+
 def customer_month_detail(purchases: DataFrame) -> DataFrame:
     """Customer-month rollup with the extra n_amounts count used for means.
 
-    NULL dates form one NULL month per customer.
+    NULL dates form one NULL month per customer.  A detail passed in is
+    returned as it is.
     """
+    if is_month_detail(purchases):
+        return purchases.select(*MONTH_DETAIL_COLUMNS)
     return purchases.groupBy("customer_id", month_of(F.col("order_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count("order_amount").alias("n_amounts"),
