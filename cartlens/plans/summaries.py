@@ -33,3 +33,19 @@ def customer_month_rollup(spark: SparkSession, root: str, path: str | None = Non
     path = path or run_folder(spark, "customer-month-rollup")
     rollups.customer_month_rollup(t.purchases(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+CUSTOMER_ROLLUP_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS n_orders, CAST(count(order_amount) AS BIGINT) AS n_amounts,
+       CAST(count(order_date) AS BIGINT) AS n_dates, CAST(sum(order_amount) AS DECIMAL(20,2)) AS revenue,
+       min(order_date) AS first_date, max(order_date) AS last_date
+FROM purchases GROUP BY customer_id
+"""
+
+CUSTOMER_MONTH_ROLLUP_SQL = """
+SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n_orders,
+       CAST(sum(order_amount) AS DECIMAL(20,2)) AS revenue, min(order_date) AS first_date, max(order_date) AS last_date
+FROM purchases GROUP BY 1, 2
+"""
+
+SUMMARY_SQL = {"customer_rollup": CUSTOMER_ROLLUP_SQL, "customer_month_rollup": CUSTOMER_MONTH_ROLLUP_SQL}
