@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.operators import acquisition as aq
 from cartlens.operators import approx as ap
 from cartlens.operators import customers as cu
 from cartlens.operators import dashboards as da
@@ -201,6 +202,14 @@ def churn_risk_model(spark: SparkSession, root: str, as_of=None, horizon_days: i
     return md.churn_risk_model(t.purchases(spark, root), as_of, horizon_days)
 
 
+def new_vs_returning_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return aq.new_vs_returning_monthly_revenue(t.purchases(spark, root))
+
+
+def signup_to_first_order(spark: SparkSession, root: str) -> DataFrame:
+    return aq.signup_to_first_order(t.purchases(spark, root), t.shoppers(spark, root))
+
+
 # DuckDB SQL stating what each analysis returns, over views named after the
 # tables.  Used by the tests to check the Spark results independently.
 ANALYSIS_SQL = {
@@ -240,4 +249,6 @@ ANALYSIS_SQL = {
     "kpi_summary": da.KPI_SUMMARY_SQL,
     "monthly_kpis": da.MONTHLY_KPIS_SQL,
     "customer_scorecard": da.CUSTOMER_SCORECARD_SQL,
+    "new_vs_returning_monthly_revenue": aq.NEW_VS_RETURNING_MONTHLY_REVENUE_SQL,
+    "signup_to_first_order": aq.SIGNUP_TO_FIRST_ORDER_SQL,
 }

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.operators import acquisition as aq
 from cartlens.operators import approx as ap
 from cartlens.operators import customers as cu
 from cartlens.operators import dashboards as da
@@ -75,6 +76,8 @@ def suite(facts: DataFrame, purchases: DataFrame, shoppers: DataFrame, lines: Da
         "first_spend_ltv_correlation": lambda: md.first_spend_ltv_correlation(facts),
         "ltv_first_month_regression": lambda: md.ltv_first_month_regression(facts),
         "rfm_segments": lambda: md.rfm_segments(facts, as_of or md.latest_past_date(purchases)),
+        "new_vs_returning_monthly_revenue": lambda: aq.new_vs_returning_monthly_revenue(facts),
+        "signup_to_first_order": lambda: aq.signup_to_first_order(facts, shoppers),
     }
 
 
