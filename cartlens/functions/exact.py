@@ -69,3 +69,13 @@ def mean(total: Column, count: Column) -> Column:
 def money(c: Column) -> Column:
     """Cast a decimal sum to the money type DECIMAL(20,2)."""
     return c.cast(MONEY)
+
+
+def scalars(one_row) -> dict[str, Column]:
+    """The columns of a one-row DataFrame as scalar values usable in any expression.
+
+    All values come from one struct-valued scalar subquery, so the aggregate
+    behind them runs once however many of the values an expression uses.
+    """
+    value = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("v")).scalar()
+    return {c: value.getField(c) for c in one_row.columns}

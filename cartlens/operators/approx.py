@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_of
+from cartlens.functions.exact import scalars
 from cartlens.operators.rollups import is_month_detail
 
 # Relative standard deviation of the distinct-count sketch.  At 1% about 95%
@@ -66,10 +67,10 @@ def heavy_hitter_customers(purchases: DataFrame, threshold: float = 0.01) -> Dat
     exactly, joined with a broadcast of that bounded list.  The NULL customer
     group is counted directly.  Reported counts are exact.
     """
-    totals = purchases.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNull()).alias("n_null")
+    totals = scalars(
+        purchases.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNull()).alias("n_null"))
     )
-    n, n_null = totals.select("n").scalar(), totals.select("n_null").scalar()
+    n, n_null = totals["n"], totals["n_null"]
     support = threshold / 2
     known = purchases.where(F.col("customer_id").isNotNull())
     if support >= 1e-4:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_of
+from cartlens.functions.exact import scalars
 from cartlens.operators.retention import first_spend_profile
 from cartlens.operators.rollups import customer_month_detail, customer_profile, customer_rollup
 
@@ -143,7 +144,8 @@ def rfm_segments(purchases: DataFrame, as_of=None) -> DataFrame:
         F.percentile_approx("frequency", probs, 1000).alias("f"),
         F.percentile_approx(F.col("monetary").cast("double"), probs, 1000).alias("m"),
     )
-    r_cut, f_cut, m_cut = (cuts.select(c).scalar() for c in ("r", "f", "m"))
+    cut = scalars(cuts)
+    r_cut, f_cut, m_cut = cut["r"], cut["f"], cut["m"]
     r = F.coalesce(_score(F.col("recency_days"), r_cut, higher_is_better=False), F.lit(1))
     f = _score(F.col("frequency"), f_cut, higher_is_better=True)
     m = F.coalesce(_score(F.col("monetary").cast("double"), m_cut, higher_is_better=True), F.lit(1))

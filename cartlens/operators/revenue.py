@@ -209,10 +209,9 @@ def city_revenue_share(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(money(F.sum("revenue")).alias("revenue"))
     )
-    total = per_city.agg(F.sum("revenue").alias("_total"))
+    total = per_city.agg(F.sum("revenue").alias("t")).select("t").scalar()
     return (
-        per_city.join(F.broadcast(total))
-        .select("city", "revenue", percent(F.col("revenue"), F.col("_total")).alias("revenue_percent"))
+        per_city.select("city", "revenue", percent(F.col("revenue"), total).alias("revenue_percent"))
         .orderBy(F.col("revenue").desc_nulls_first(), F.col("city").asc_nulls_last())
     )
 

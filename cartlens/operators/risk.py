@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cartlens.functions import sqltext as q
-from cartlens.functions.exact import money, percent
+from cartlens.functions.exact import money, percent, scalars
 from cartlens.operators.rollups import customer_rollup
 from cartlens.operators.running import running_totals
 
@@ -30,8 +30,8 @@ def above_mean_idle(cr: DataFrame, as_of=None, inactive_days: int = 60):
     so no division is rounded.  ``as_of`` is a date, a ``YYYY-MM-DD`` string or
     None for the current date.
     """
-    totals = cr.agg(F.sum("revenue").alias("s"), F.count("revenue").alias("c"))
-    s, c = totals.select("s").scalar(), totals.select("c").scalar()
+    totals = scalars(cr.agg(F.sum("revenue").alias("s"), F.count("revenue").alias("c")))
+    s, c = totals["s"], totals["c"]
     day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     idle = F.datediff(day, F.col("last_date"))
     cond = (F.col("revenue") * c > s) & (idle > inactive_days)
@@ -116,8 +116,8 @@ def revenue_pareto(purchases: DataFrame, band_width) -> DataFrame:
         .groupBy((revenue - F.pmod(revenue, width)).cast(BAND).alias("band_floor"))
         .agg(F.count(F.lit(1)).alias("customers"), money(F.sum("revenue")).alias("revenue"))
     )
-    totals = bands.agg(F.sum("customers").alias("n"), F.sum("revenue").alias("r"))
-    n, r = totals.select("n").scalar(), totals.select("r").scalar()
+    totals = scalars(bands.agg(F.sum("customers").alias("n"), F.sum("revenue").alias("r")))
+    n, r = totals["n"], totals["r"]
     cum = running_totals(
         bands,
         [F.col("band_floor").desc()],
@@ -162,8 +162,8 @@ def pareto_customer_cutoff(purchases: DataFrame, share=Decimal("0.80")) -> DataF
     """
     share_lit = F.lit(Decimal(str(share))).cast("decimal(10,6)")
     cr = customer_rollup(purchases).where(F.col("revenue").isNotNull()).select("customer_id", "revenue")
-    totals = cr.agg(F.sum("revenue").alias("r"), F.count(F.lit(1)).alias("n"))
-    total, n = totals.select("r").scalar(), totals.select("n").scalar()
+    totals = scalars(cr.agg(F.sum("revenue").alias("r"), F.count(F.lit(1)).alias("n")))
+    total, n = totals["r"], totals["n"]
     cum = running_totals(
         cr,
         [F.col("revenue").desc(), F.col("customer_id").asc_nulls_last()],

@@ -243,9 +243,30 @@ WHERE c.order_id IS NULL OR c.n > 1 OR c.order_id IN (SELECT order_id FROM purch
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL ``key`` matches no parent row (a NULL key is valid)."""
+    """Child rows whose non-NULL ``key`` matches no parent row (a NULL key is valid).
+
+    The missing keys are found first from the distinct child keys (one row
+    per key, so a key held by many child rows is no heavier than any other),
+    then the child rows with those keys are picked by a semi join.
+    """
     parents = parent.where(F.col(key).isNotNull()).select(key)
-    return child.where(F.col(key).isNotNull()).join(parents, key, "left_anti").select(*child.columns)
+    keys = child.where(F.col(key).isNotNull()).select(key).distinct()
+    missing = keys.join(parents, key, "left_anti")
+    return child.join(missing, key, "left_semi").select(*child.columns)
+
+
+def left_join_keyed(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """``df`` left-joined with ``other`` on ``key``; rows with a NULL key skip the join.
+
+    NULL keys never match, and in a shuffled join they would all land in one
+    task; here they bypass it and get NULL for ``other``'s columns.
+    """
+    extra = [f for f in other.schema.fields if f.name != key]
+    keyed = df.where(F.col(key).isNotNull()).join(other, key, "left")
+    unkeyed = df.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return keyed.unionByName(unkeyed)
 
 
 def orphan_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def decide(typed: DataFrame, key: str, values: list[str], checks: list[tuple[str
         .groupBy(key)
         .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.min(arrival).alias("_first"))
     )
-    joined = typed.join(per_key, key, "left")
+    joined = ig.left_join_keyed(typed, per_key, key)
     reason = F.col("reject_reason")
     for name, cond in checks:
         reason = F.coalesce(reason, F.when(cond, F.lit(name)))
@@ -109,7 +109,7 @@ def load_shoppers(spark: SparkSession, shopper_feed: DataFrame, store: TableStor
     def decided():
         typed = ig.conform_shopper_feed(shopper_feed)
         stored = _keys_present(store.read("shoppers"), typed, "customer_id")
-        with_stored = typed.join(stored, "customer_id", "left")
+        with_stored = ig.left_join_keyed(typed, stored, "customer_id")
         return decide(
             with_stored,
             "customer_id",
@@ -137,7 +137,7 @@ def load_order_feed(spark: SparkSession, order_feed: DataFrame, store: TableStor
         typed = ig.conform_order_feed(order_feed)
         stored = _keys_present(store.read("purchases"), typed, "order_id")
         known = _keys_present(store.read("shoppers"), typed, "customer_id").withColumnRenamed("_stored", "_known")
-        marked = typed.join(stored, "order_id", "left").join(known, "customer_id", "left")
+        marked = ig.left_join_keyed(ig.left_join_keyed(typed, stored, "order_id"), known, "customer_id")
         return decide(
             marked,
             "order_id",
@@ -157,14 +157,13 @@ def batch_violations(typed_batch: DataFrame, store: TableStore) -> DataFrame:
     Rules: a typing reason, an order id repeated in the batch, an order id
     already stored, a non-NULL customer missing from shoppers.
     """
-    counts = typed_batch.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = typed_batch.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
     stored = _keys_present(store.read("purchases"), typed_batch, "order_id")
     known = _keys_present(store.read("shoppers"), typed_batch, "customer_id").withColumnRenamed("_stored", "_known")
-    marked = (
-        typed_batch.join(counts, typed_batch["order_id"].eqNullSafe(counts["order_id"]), "left")
-        .drop(counts["order_id"])
-        .join(stored, "order_id", "left")
-        .join(known, "customer_id", "left")
+    marked = ig.left_join_keyed(
+        ig.left_join_keyed(ig.left_join_keyed(typed_batch, counts, "order_id"), stored, "order_id"),
+        known,
+        "customer_id",
     )
     rules = F.array_compact(
         F.array(
