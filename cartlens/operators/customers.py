@@ -35,12 +35,15 @@ def top_customers(purchases: DataFrame, shoppers: DataFrame, top_n: int = 10) ->
 
 
 def repeat_customers(purchases: DataFrame, min_orders: int = 2) -> DataFrame:
-    """Customer groups with at least ``min_orders`` rows, most orders first."""
+    """Customer groups with at least ``min_orders`` rows.
+
+    Per-customer results are left unsorted: a global sort of every customer is
+    a full extra shuffle that a consumer can ask for when it needs one.
+    """
     return (
         customer_rollup(purchases)
         .select("customer_id", F.col("n_orders").alias("order_count"))
         .where(F.col("order_count") >= min_orders)
-        .orderBy(F.col("order_count").desc(), F.col("customer_id").asc_nulls_last())
     )
 
 
@@ -91,7 +94,6 @@ def avg_days_between_orders(purchases: DataFrame) -> DataFrame:
                 "avg_days_between_orders"
             ),
         )
-        .orderBy(F.col("avg_days_between_orders").asc_nulls_last(), F.col("customer_id").asc_nulls_last())
     )
 
 
@@ -121,7 +123,6 @@ def customer_lifetime_value(purchases: DataFrame) -> DataFrame:
             mean(F.col("revenue"), F.col("n_amounts")).alias("avg_order_value"),
             F.col("revenue").alias("lifetime_value"),
         )
-        .orderBy(F.col("lifetime_value").desc_nulls_first(), F.col("customer_id").asc_nulls_last())
     )
 
 

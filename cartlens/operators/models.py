@@ -20,6 +20,7 @@ from cartlens.functions.dates import month_of
 from cartlens.functions.exact import scalars
 from cartlens.operators.retention import first_spend_profile
 from cartlens.operators.rollups import customer_month_detail, customer_profile, customer_rollup
+from cartlens.plans.storage import ensure_checkpoint_dir
 
 
 def _xy(purchases: DataFrame) -> DataFrame:
@@ -171,6 +172,17 @@ def _logistic(features: list[str], label: str) -> Pipeline:
     return Pipeline(stages=[assemble, scale, model])
 
 
+def _materialize(features: DataFrame) -> DataFrame:
+    """Write a feature table once to the shared checkpoint folder.
+
+    Scaling, fitting and scoring each pass over the features; reading them
+    back from a reliable checkpoint avoids recomputing them from the orders
+    every time and cuts the lineage the fitted model would otherwise replay.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    return features.checkpoint(eager=True)
+
+
 def _probability() -> Column:
     """Probability of the positive class from the model's probability vector."""
     return vector_to_array(F.col("_prob")).getItem(1)
@@ -227,7 +239,7 @@ def repeat_purchase_model(purchases: DataFrame, as_of=None, observe_months: int
     A logistic regression is fitted on customers whose label is known and
     applied to all known customers with a dated order.
     """
-    data = repeat_purchase_features(purchases, as_of, observe_months)
+    data = _materialize(repeat_purchase_features(purchases, as_of, observe_months))
     train = data.where(F.col("label").isNotNull())
     fitted = _logistic(REPEAT_FEATURES, "label").fit(train)
     scored = fitted.transform(data)
@@ -284,11 +296,11 @@ def churn_risk_model(purchases: DataFrame, as_of=None, horizon_days: int = 90) -
         .distinct()
         .withColumn("_back", F.lit(True))
     )
-    train = past.join(came_back, "customer_id", "left").withColumn(
-        "label", F.when(F.col("_back"), 0.0).otherwise(1.0)
+    train = _materialize(
+        past.join(came_back, "customer_id", "left").withColumn("label", F.when(F.col("_back"), 0.0).otherwise(1.0))
     )
     fitted = _logistic(CHURN_FEATURES, "label").fit(train)
-    now = churn_features(purchases, day)
+    now = _materialize(churn_features(purchases, day))
     scored = fitted.transform(now)
     return scored.select(
         "customer_id",

@@ -46,14 +46,10 @@ def high_value_at_risk(purchases: DataFrame, as_of=None, inactive_days: int = 60
     """
     cr = customer_rollup(purchases)
     cond, idle = above_mean_idle(cr, as_of, inactive_days)
-    return (
-        cr.where(cond)
-        .select(
-            "customer_id",
-            F.col("revenue").alias("lifetime_revenue"),
-            idle.cast("int").alias("days_since_last_order"),
-        )
-        .orderBy(F.col("lifetime_revenue").desc(), F.col("customer_id").asc_nulls_last())
+    return cr.where(cond).select(
+        "customer_id",
+        F.col("revenue").alias("lifetime_revenue"),
+        idle.cast("int").alias("days_since_last_order"),
     )
 
 

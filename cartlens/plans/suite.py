@@ -82,7 +82,7 @@ def suite(facts: DataFrame, purchases: DataFrame, shoppers: DataFrame, lines: Da
 
 
 def run_analysis_suite(
-    spark: SparkSession, root: str, out: str | None = None, as_of=None, parallelism: int = 4
+    spark: SparkSession, root: str, out: str | None = None, as_of=None, parallelism: int = 8
 ) -> DataFrame:
     """Write every analysis of the tables under ``root`` to ``out/<analysis>``.
 
