@@ -324,3 +324,65 @@ WHERE p.order_id IN (
   SELECT order_id FROM (SELECT DISTINCT * FROM purchases) GROUP BY order_id HAVING count(*) = 1
 )
 """
+
+
+def _typed_column(name: str, dtype, source_type) -> tuple:
+    """(typed value, unreadable flag, overflow flag) for one declared column."""
+    from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType
+
+    c = F.col(name)
+    if isinstance(source_type, StringType) and not isinstance(dtype, StringType):
+        text = clean_text(c)
+        given = text.isNotNull()
+        if isinstance(dtype, (LongType, IntegerType)):
+            value = parse_long(text).try_cast(dtype)
+            return value, given & value.isNull(), F.lit(False)
+        if isinstance(dtype, DateType):
+            value = parse_day(text)
+            return value, given & value.isNull(), F.lit(False)
+        if isinstance(dtype, DecimalType):
+            cents = amount_to_cents(text)
+            numeric = F.coalesce(is_amount(text), F.lit(False))
+            over = numeric & (cents.isNull() | (F.abs(cents) >= F.lit(AMOUNT_LIMIT)))
+            return F.when(~over, cents).cast(dtype), given & ~numeric, over
+    if isinstance(dtype, DecimalType):
+        exact = c.try_cast(DecimalType(38, dtype.scale + 1))
+        cents = F.round(exact, dtype.scale)
+        over = c.isNotNull() & (cents.isNull() | (F.abs(cents) >= F.lit(AMOUNT_LIMIT)))
+        return F.when(~over, cents).cast(dtype), F.lit(False), over
+    value = c.try_cast(dtype)
+    return value, c.isNotNull() & value.isNull(), F.lit(False)
+
+
+def conform_table(df: DataFrame, table: str) -> DataFrame:
+    """Type ``df`` to the declared schema of a stored table and flag the first problem.
+
+    Text columns are read strictly (trimmed, empty is NULL); typed columns are
+    cast.  Money is rounded to cents, half away from zero.  Reasons, in this
+    order: 'bad_<key>' for a missing or unreadable key, 'bad_<column>' for an
+    unreadable value, 'amount_overflow' for money of 100000000.00 or more,
+    'too_long' for text over its limit.  Columns the schema does not declare
+    are dropped.
+    """
+    from cartlens.sources.schemas import KEYS, SCHEMAS
+
+    schema, key = SCHEMAS[table], KEYS[table]
+    source = {f.name: f.dataType for f in df.schema.fields}
+    typed, bad, over = {}, {}, []
+    for f in schema.fields:
+        value, unreadable, overflow = _typed_column(f.name, f.dataType, source[f.name])
+        typed[f.name], bad[f.name] = value, unreadable
+        over.append(overflow)
+    checks = [(f"bad_{key}", typed[key].isNull())]
+    checks += [(f"bad_{f.name}", bad[f.name]) for f in schema.fields if f.name != key]
+    any_over = over[0]
+    for o in over[1:]:
+        any_over = any_over | o
+    checks.append(("amount_overflow", any_over))
+    too_long = None
+    for col, limit in TEXT_LIMITS.get(table, {}).items():
+        cond = F.char_length(typed[col]) > limit
+        too_long = cond if too_long is None else (too_long | cond)
+    if too_long is not None:
+        checks.append(("too_long", too_long))
+    return df.select(*[typed[f.name].alias(f.name) for f in schema.fields], _first_reason(checks).alias("reject_reason"))

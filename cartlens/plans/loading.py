@@ -151,29 +151,34 @@ def load_order_feed(spark: SparkSession, order_feed: DataFrame, store: TableStor
     return _run_load(spark, store, "purchases", batch, decided, columns)
 
 
-def batch_violations(typed_batch: DataFrame, store: TableStore) -> DataFrame:
-    """Every rule a typed order batch breaks, one row per record and rule.
+def batch_violations(typed_batch: DataFrame, store: TableStore, table: str = "purchases") -> DataFrame:
+    """Every rule a typed batch for ``table`` breaks, one row per record and rule.
 
-    Rules: a typing reason, an order id repeated in the batch, an order id
-    already stored, a non-NULL customer missing from shoppers.
+    Rules: a typing reason, a key repeated in the batch, a key already
+    stored, a non-NULL reference missing from its parent table.  The batch
+    carries an ``ingest_id`` to name its records and a ``reject_reason``.
     """
-    counts = typed_batch.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    stored = _keys_present(store.read("purchases"), typed_batch, "order_id")
-    known = _keys_present(store.read("shoppers"), typed_batch, "customer_id").withColumnRenamed("_stored", "_known")
-    marked = ig.left_join_keyed(
-        ig.left_join_keyed(ig.left_join_keyed(typed_batch, counts, "order_id"), stored, "order_id"),
-        known,
-        "customer_id",
-    )
+    key = KEYS[table]
+    counts = typed_batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    stored = _keys_present(store.read(table), typed_batch, key)
+    marked = ig.left_join_keyed(ig.left_join_keyed(typed_batch, counts, key), stored, key)
+    missing = []
+    for child, col, parent in REFERENCES:
+        if child == table:
+            flag = f"_known_{col}"
+            known = _keys_present(store.read(parent), typed_batch, col).withColumnRenamed("_stored", flag)
+            marked = ig.left_join_keyed(marked, known, col)
+            label = "unknown_customer" if parent == "shoppers" else f"unknown_{col.removesuffix('_id')}"
+            missing.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(label)))
     rules = F.array_compact(
         F.array(
             F.col("reject_reason"),
-            F.when(F.col("order_id").isNotNull() & (F.col("_n") > 1), F.lit("duplicate_in_batch")),
+            F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.lit("duplicate_in_batch")),
             F.when(F.col("_stored"), F.lit("key_exists")),
-            F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_customer")),
+            *missing,
         )
     )
-    return marked.select("ingest_id", "order_id", F.explode(rules).alias("violation"))
+    return marked.select("ingest_id", key, F.explode(rules).alias("violation"))
 
 
 @dataclass
@@ -185,24 +190,32 @@ class AppendResult:
     violations: DataFrame
 
 
-def append_purchases_batch(spark: SparkSession, typed_batch: DataFrame, store: TableStore, batch: str | None = None) -> AppendResult:
-    """Append a typed order batch to purchases only if no record breaks a rule.
+def append_rows(
+    spark: SparkSession, typed_batch: DataFrame, store: TableStore, table: str, batch: str | None = None
+) -> AppendResult:
+    """Append a typed batch to ``table`` only if no record breaks a rule.
 
-    The whole batch is validated first.  When any record breaks a rule,
-    nothing is written and the violations are recorded in the ledger;
-    otherwise every record is appended once.  Either way the table is read
+    The whole batch is validated first, against itself and the stored
+    tables.  When any record breaks a rule, nothing is written and the
+    violations are recorded in the ledger; otherwise every record is appended
+    once, to a folder named after the batch.  Either way the table is read
     back.  Appending the same batch twice is refused, as its keys are stored.
     """
     batch = batch or batch_id(typed_batch)
-    violations = batch_violations(typed_batch, store)
+    violations = batch_violations(typed_batch, store, table)
     refused = violations.limit(1).count() > 0
     if refused:
-        path = store.ledger("purchases", batch, "violations")
+        path = store.ledger(table, batch, "violations")
         violations.write.mode("overwrite").parquet(path)
         violations = spark.read.parquet(path)
     else:
-        store.append_batch("purchases", batch, typed_batch.select(*ig.PURCHASE_COLUMNS))
-    return AppendResult(not refused, store.read("purchases"), violations)
+        store.append_batch(table, batch, typed_batch.select(*[f.name for f in SCHEMAS[table].fields]))
+    return AppendResult(not refused, store.read(table), violations)
+
+
+def append_purchases_batch(spark: SparkSession, typed_batch: DataFrame, store: TableStore, batch: str | None = None) -> AppendResult:
+    """All-or-nothing append of a typed order batch (see ``append_rows``)."""
+    return append_rows(spark, typed_batch, store, "purchases", batch)
 
 
 def table_violations(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -88,3 +88,43 @@ def test_replace_refuses_bad_dataset(spark):
     assert store.read("purchases").count() == 12
     ok = {r.table_name: r.replaced for r in loading.replace_dataset(spark, seed, store).collect()}
     assert all(ok.values())
+
+
+def test_conform_table_from_text_and_types(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    text = StructType([StructField(c, StringType()) for c in PURCHASES.fieldNames()])
+    # Made-up text rows for the order table.
+    rows = [
+        ("1", "5", "2023-02-28", "1.005", "UPI"),
+        ("2", "5", "2023-02-30", "10.00", "UPI"),
+        ("x", "5", "2023-02-01", "10.00", "UPI"),
+        ("4", "5", "2023-02-01", "123456789.00", "UPI"),
+        ("5", "5", "2023-02-01", "9.99", "y" * 21),
+    ]
+    got = {r.order_id: (r.order_amount, r.reject_reason) for r in ig.conform_table(spark.createDataFrame(rows, text), "purchases").collect()}
+    assert got == {
+        1: (Decimal("1.01"), None),
+        2: (Decimal("10.00"), "bad_order_date"),
+        None: (Decimal("10.00"), "bad_order_id"),
+        4: (None, "amount_overflow"),
+        5: (Decimal("9.99"), "too_long"),
+    }
+    typed = ig.conform_table(seed_tables(spark)["shoppers"], "shoppers")
+    assert typed.where("reject_reason IS NOT NULL").count() == 0
+
+
+def test_append_rows_checks_line_references(spark):
+    seed = seed_tables(spark)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for name, df in seed.items():
+        store.write_table(name, df)
+    lines = spark.createDataFrame(
+        [(100, 101, "Home", 1, Decimal("5.00")), (101, 999, "Home", 1, Decimal("5.00"))],
+        "order_item_id long, order_id long, product_category string, quantity int, price decimal(10,2)",
+    )
+    batch = ig.conform_table(lines, "purchase_lines").selectExpr("order_item_id AS ingest_id", "*")
+    result = loading.append_rows(spark, batch, store, "purchase_lines")
+    assert not result.accepted
+    assert [(r.order_item_id, r.violation) for r in result.violations.collect()] == [(101, "unknown_order")]
+    assert store.read("purchase_lines").count() == 12
