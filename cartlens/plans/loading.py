@@ -83,7 +83,11 @@ def _run_load(
     accepted_path = store.ledger(table, batch, "accepted")
     quarantine_path = store.ledger(table, batch, "quarantine")
     if not committed(spark, accepted_path):
-        decided = decided_fn()
+        # The decision joins the feed with the stored tables; it is written
+        # once and both outputs are split from the written copy.
+        decided_path = store.ledger(table, batch, "decided")
+        decided_fn().write.mode("overwrite").parquet(decided_path)
+        decided = spark.read.parquet(decided_path)
         quarantined = decided.where(~F.col("decision").isin("accepted", "repeat"))
         quarantined.withColumnRenamed("decision", "reason").drop("reject_reason").write.mode(
             "overwrite"
