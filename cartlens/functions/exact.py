@@ -71,11 +71,13 @@ def money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
-def scalars(one_row) -> dict[str, Column]:
-    """The columns of a one-row DataFrame as scalar values usable in any expression.
+def attach(df, one_row, name: str = "_g"):
+    """``df`` with the single row of ``one_row`` attached as struct column ``name``.
 
-    All values come from one struct-valued scalar subquery, so the aggregate
-    behind them runs once however many of the values an expression uses.
+    The row comes from one struct-valued scalar subquery placed in a single
+    projection; expressions then refer to ``name.field``.  Spark does not
+    inline a subquery that later expressions reference several times, so the
+    aggregate behind it is planned and run once, and no join is needed.
     """
     value = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("v")).scalar()
-    return {c: value.getField(c) for c in one_row.columns}
+    return df.withColumn(name, value)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_of
-from cartlens.functions.exact import scalars
+from cartlens.functions.exact import attach
 from cartlens.operators.rollups import is_month_detail
 
 # Relative standard deviation of the distinct-count sketch.  At 1% about 95%
@@ -67,10 +67,7 @@ def heavy_hitter_customers(purchases: DataFrame, threshold: float = 0.01) -> Dat
     exactly, joined with a broadcast of that bounded list.  The NULL customer
     group is counted directly.  Reported counts are exact.
     """
-    totals = scalars(
-        purchases.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNull()).alias("n_null"))
-    )
-    n, n_null = totals["n"], totals["n_null"]
+    totals = purchases.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNull()).alias("n_null"))
     support = threshold / 2
     known = purchases.where(F.col("customer_id").isNotNull())
     if support >= 1e-4:
@@ -83,12 +80,11 @@ def heavy_hitter_customers(purchases: DataFrame, threshold: float = 0.01) -> Dat
     else:
         counted = known
     exact = counted.groupBy("customer_id").agg(F.count(F.lit(1)).alias("estimated_orders"))
-    null_group = purchases.sparkSession.range(1).select(
-        F.lit(None).cast("long").alias("customer_id"), n_null.alias("estimated_orders")
-    )
-    cut = F.lit(threshold) * n
+    null_group = totals.select(F.lit(None).cast("long").alias("customer_id"), F.col("n_null").alias("estimated_orders"))
+    cut = F.lit(threshold) * F.col("_g.n")
     return (
-        exact.unionByName(null_group)
+        attach(exact.unionByName(null_group), totals)
         .where((F.col("estimated_orders") > 0) & (F.col("estimated_orders") >= cut))
+        .drop("_g")
         .orderBy(F.col("estimated_orders").desc(), F.col("customer_id").asc_nulls_last())
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_of
-from cartlens.functions.exact import scalars
+from cartlens.functions.exact import attach
 from cartlens.operators.retention import first_spend_profile
 from cartlens.operators.rollups import customer_month_detail, customer_profile, customer_rollup
 from cartlens.plans.storage import ensure_checkpoint_dir
@@ -105,6 +105,17 @@ def _as_of(purchases: DataFrame, as_of) -> Column:
     return latest_past_date(purchases) if as_of is None else F.lit(as_of).cast("date")
 
 
+def _fixed_as_of(purchases: DataFrame, as_of) -> Column:
+    """The reference date as a literal, resolved once (for jobs that run eagerly).
+
+    Model fitting runs Spark jobs at once anyway; resolving the single date
+    first keeps every later expression free of repeated subqueries.
+    """
+    if as_of is None:
+        as_of = purchases.where(F.col("order_date") <= F.current_date()).agg(F.max("order_date")).first()[0]
+    return F.lit(as_of).cast("date")
+
+
 def _score(value: Column, cuts: Column, higher_is_better: bool) -> Column:
     """1..5 from quintile cut points (an array of four values)."""
     above = sum(F.when(value > F.element_at(cuts, i), 1).otherwise(0) for i in range(1, 5))
@@ -145,12 +156,11 @@ def rfm_segments(purchases: DataFrame, as_of=None) -> DataFrame:
         F.percentile_approx("frequency", probs, 1000).alias("f"),
         F.percentile_approx(F.col("monetary").cast("double"), probs, 1000).alias("m"),
     )
-    cut = scalars(cuts)
-    r_cut, f_cut, m_cut = cut["r"], cut["f"], cut["m"]
+    r_cut, f_cut, m_cut = F.col("_g.r"), F.col("_g.f"), F.col("_g.m")
     r = F.coalesce(_score(F.col("recency_days"), r_cut, higher_is_better=False), F.lit(1))
     f = _score(F.col("frequency"), f_cut, higher_is_better=True)
     m = F.coalesce(_score(F.col("monetary").cast("double"), m_cut, higher_is_better=True), F.lit(1))
-    scored = base.select("*", r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
+    scored = attach(base, cuts).select(*base.columns, r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
     rc, fc, mc = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = None
     for name, rule in SEGMENT_RULES:
@@ -239,7 +249,8 @@ def repeat_purchase_model(purchases: DataFrame, as_of=None, observe_months: int
     A logistic regression is fitted on customers whose label is known and
     applied to all known customers with a dated order.
     """
-    data = _materialize(repeat_purchase_features(purchases, as_of, observe_months))
+    day = _fixed_as_of(purchases, as_of)
+    data = _materialize(repeat_purchase_features(purchases, day, observe_months))
     train = data.where(F.col("label").isNotNull())
     fitted = _logistic(REPEAT_FEATURES, "label").fit(train)
     scored = fitted.transform(data)
@@ -285,7 +296,7 @@ def churn_risk_model(purchases: DataFrame, as_of=None, horizon_days: int = 90) -
     up to ``as_of``.  The fitted model scores every customer with features as
     of ``as_of`` (default: the latest order date not in the future).
     """
-    day = _as_of(purchases, as_of)
+    day = _fixed_as_of(purchases, as_of)
     cutoff = F.date_sub(day, horizon_days)
     past = churn_features(purchases, cutoff)
     came_back = (

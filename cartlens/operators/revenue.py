@@ -209,9 +209,12 @@ def city_revenue_share(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(money(F.sum("revenue")).alias("revenue"))
     )
-    total = per_city.agg(F.sum("revenue").alias("t")).select("t").scalar()
+    # The total is taken over the per-city rows (one per city, a small table)
+    # with a window, so the orders are not aggregated a second time for it.
+    total = F.sum("revenue").over(Window.partitionBy())
     return (
-        per_city.select("city", "revenue", percent(F.col("revenue"), total).alias("revenue_percent"))
+        per_city.select("city", "revenue", total.alias("_total"))
+        .select("city", "revenue", percent(F.col("revenue"), F.col("_total")).alias("revenue_percent"))
         .orderBy(F.col("revenue").desc_nulls_first(), F.col("city").asc_nulls_last())
     )
 

@@ -15,27 +15,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cartlens.functions import sqltext as q
-from cartlens.functions.exact import money, percent, scalars
+from cartlens.functions.exact import attach, money, percent
 from cartlens.operators.rollups import customer_rollup
 from cartlens.operators.running import running_totals
+from cartlens.plans.storage import materialize
 
 BAND = DecimalType(30, 2)
 
 
-def above_mean_idle(cr: DataFrame, as_of=None, inactive_days: int = 60):
-    """Condition column: revenue above the mean group revenue and idle too long.
+def with_at_risk(cr: DataFrame, as_of=None, inactive_days: int = 60) -> DataFrame:
+    """Add ``_idle`` (days since the last dated order) and ``_at_risk`` to a customer rollup.
 
-    ``cr`` is a customer rollup.  The mean is over groups with a non-NULL
-    revenue; ``revenue > sum / count`` is tested as ``revenue * count > sum``
-    so no division is rounded.  ``as_of`` is a date, a ``YYYY-MM-DD`` string or
-    None for the current date.
+    At risk means revenue above the mean group revenue and idle for more than
+    ``inactive_days``.  The mean is over groups with a non-NULL revenue;
+    ``revenue > sum / count`` is tested as ``revenue * count > sum`` so no
+    division is rounded.  ``as_of`` is a date, a ``YYYY-MM-DD`` string or None
+    for the current date.
     """
-    totals = scalars(cr.agg(F.sum("revenue").alias("s"), F.count("revenue").alias("c")))
-    s, c = totals["s"], totals["c"]
+    totals = cr.agg(F.sum("revenue").alias("s"), F.count("revenue").alias("c"))
     day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     idle = F.datediff(day, F.col("last_date"))
-    cond = (F.col("revenue") * c > s) & (idle > inactive_days)
-    return F.coalesce(cond, F.lit(False)), idle
+    above = F.col("revenue") * F.col("_g.c") > F.col("_g.s")
+    return (
+        attach(cr, totals)
+        .withColumn("_idle", idle)
+        .withColumn("_at_risk", F.coalesce(above & (F.col("_idle") > inactive_days), F.lit(False)))
+        .drop("_g")
+    )
 
 
 def high_value_at_risk(purchases: DataFrame, as_of=None, inactive_days: int = 60) -> DataFrame:
@@ -44,12 +50,11 @@ def high_value_at_risk(purchases: DataFrame, as_of=None, inactive_days: int = 60
     Days are counted from the latest dated order to ``as_of`` (default today);
     groups without a dated order never qualify.
     """
-    cr = customer_rollup(purchases)
-    cond, idle = above_mean_idle(cr, as_of, inactive_days)
-    return cr.where(cond).select(
+    flagged = with_at_risk(materialize(customer_rollup(purchases)), as_of, inactive_days)
+    return flagged.where(F.col("_at_risk")).select(
         "customer_id",
         F.col("revenue").alias("lifetime_revenue"),
-        idle.cast("int").alias("days_since_last_order"),
+        F.col("_idle").cast("int").alias("days_since_last_order"),
     )
 
 
@@ -73,11 +78,19 @@ def revenue_concentration(purchases: DataFrame, top_n: int = 10) -> DataFrame:
     (``orderBy().limit()``) instead of ranking every customer in one task.
     Column names keep "top_10" whatever ``top_n`` is.
     """
-    cr = customer_rollup(purchases).select("revenue")
+    return concentration(materialize(customer_rollup(purchases).select("revenue")), top_n)
+
+
+def concentration(cr: DataFrame, top_n: int = 10) -> DataFrame:
+    """``revenue_concentration`` over a customer rollup (one revenue per group).
+
+    The rollup feeds both the cut and the sums, so callers pass a
+    materialized one.
+    """
     cut = cr.orderBy(F.col("revenue").desc_nulls_first()).limit(top_n).agg(F.min("revenue").alias("t"))
-    t = cut.select("t").scalar()
+    t = F.col("_g.t")
     included = F.col("revenue").isNull() | (t.isNotNull() & (F.col("revenue") >= t))
-    return cr.agg(
+    return attach(cr, cut).agg(
         money(F.sum(F.when(included, F.col("revenue")))).alias("top_10_revenue"),
         money(F.sum("revenue")).alias("total_revenue"),
     ).select(
@@ -112,14 +125,16 @@ def revenue_pareto(purchases: DataFrame, band_width) -> DataFrame:
         .groupBy((revenue - F.pmod(revenue, width)).cast(BAND).alias("band_floor"))
         .agg(F.count(F.lit(1)).alias("customers"), money(F.sum("revenue")).alias("revenue"))
     )
-    totals = scalars(bands.agg(F.sum("customers").alias("n"), F.sum("revenue").alias("r")))
-    n, r = totals["n"], totals["r"]
+    n, r = F.col("_g.n"), F.col("_g.r")
     cum = running_totals(
         bands,
         [F.col("band_floor").desc()],
         {"_cum_customers": F.col("customers"), "_cum_revenue": F.col("revenue")},
     )
-    return cum.select(
+    # Totals are the sums over all bands; taking them from the (checkpointed)
+    # bands avoids a second pass over the orders.
+    totals = cum.agg(F.sum("customers").alias("n"), F.sum("revenue").alias("r"))
+    return attach(cum, totals).select(
         "band_floor",
         "customers",
         "revenue",
@@ -158,18 +173,19 @@ def pareto_customer_cutoff(purchases: DataFrame, share=Decimal("0.80")) -> DataF
     """
     share_lit = F.lit(Decimal(str(share))).cast("decimal(10,6)")
     cr = customer_rollup(purchases).where(F.col("revenue").isNotNull()).select("customer_id", "revenue")
-    totals = scalars(cr.agg(F.sum("revenue").alias("r"), F.count(F.lit(1)).alias("n")))
-    total, n = totals["r"], totals["n"]
+    total, n = F.col("_g.r"), F.col("_g.n")
     cum = running_totals(
         cr,
         [F.col("revenue").desc(), F.col("customer_id").asc_nulls_last()],
         {"_k": F.lit(1).cast("long"), "_top": F.col("revenue")},
     )
+    # Totals come from the checkpointed rows, not from a second pass over the orders.
+    totals = cum.agg(F.sum("revenue").alias("r"), F.count(F.lit(1)).alias("n"))
     reached = (total > 0) & (F.col("_top") >= share_lit * total)
-    best = cum.where(reached).agg(
+    best = attach(cum, totals).where(reached).agg(
         F.min("_k").alias("customers_needed"), F.min_by("_top", F.col("_k")).alias("_top")
     )
-    return best.select(
+    return attach(best, totals).select(
         "customers_needed",
         n.alias("total_customers"),
         percent(F.col("customers_needed"), n).alias("customer_percent"),

@@ -47,6 +47,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+def materialize(df):
+    """Write ``df`` once as a reliable checkpoint and return the written copy.
+
+    Used where one intermediate feeds both a global figure and the per-row
+    result: without it Spark would compute the intermediate (and scan its
+    source) once for each.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the shared root for one job run."""
     return f"{checkpoint_root(spark)}/cartlens/{name}-{uuid.uuid4().hex}"

@@ -78,8 +78,14 @@ class TableStore:
         return f"{self.root}/_loads/{table}/{batch}/{part}"
 
     def append_batch(self, table: str, batch: str, rows: DataFrame) -> None:
-        """Write ``rows`` as batch ``batch`` of ``table``, replacing any earlier attempt."""
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}/load-{batch}")
+        """Write ``rows`` as batch ``batch`` of ``table``.
+
+        A batch whose write already committed is left alone; an attempt that
+        stopped half-way (no commit marker) is replaced.
+        """
+        folder = f"{self.path(table)}/load-{batch}"
+        if not committed(self.spark, folder):
+            rows.write.mode("overwrite").parquet(folder)
 
     def write_table(self, table: str, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``."""
