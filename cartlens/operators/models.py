@@ -20,7 +20,7 @@ from cartlens.functions.dates import month_of
 from cartlens.functions.exact import attach
 from cartlens.operators.retention import first_spend_profile
 from cartlens.operators.rollups import customer_month_detail, customer_profile, customer_rollup
-from cartlens.plans.storage import ensure_checkpoint_dir
+from cartlens.plans.storage import ensure_checkpoint_dir, materialize
 
 
 def _xy(purchases: DataFrame) -> DataFrame:
@@ -144,11 +144,15 @@ def rfm_segments(purchases: DataFrame, as_of=None) -> DataFrame:
     order score 1 on recency.  A NULL revenue scores 1 on spend.
     """
     day = _as_of(purchases, as_of)
-    base = customer_rollup(purchases.where(F.col("customer_id").isNotNull())).select(
-        "customer_id",
-        F.datediff(day, F.col("last_date")).alias("recency_days"),
-        F.col("n_orders").alias("frequency"),
-        F.col("revenue").alias("monetary"),
+    # The per-customer base feeds both the cut points and the scores, so it
+    # is written once rather than aggregated from the orders twice.
+    base = materialize(
+        customer_rollup(purchases.where(F.col("customer_id").isNotNull())).select(
+            "customer_id",
+            F.datediff(day, F.col("last_date")).alias("recency_days"),
+            F.col("n_orders").alias("frequency"),
+            F.col("revenue").alias("monetary"),
+        )
     )
     probs = F.array(*[F.lit(p) for p in (0.2, 0.4, 0.6, 0.8)])
     cuts = base.agg(

@@ -150,3 +150,10 @@ def test_rfm_scores_cover_customers(spark):
     assert len(rows) == n
     assert all(1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 and 1 <= r.m_score <= 5 for r in rows)
     assert {r.segment for r in rows} <= {name for name, _ in models.SEGMENT_RULES} | {"needs_attention"}
+
+
+def test_heavy_hitters_exact_path_for_tiny_threshold(spark):
+    rows = [(i, i % 50, None, None, None) for i in range(5000)] + [(9000 + i, None, None, None, None) for i in range(3)]
+    df = spark.createDataFrame(rows, PURCHASES)
+    got = {r.customer_id: r.estimated_orders for r in approx.heavy_hitter_customers(df, 0.0001).collect()}
+    assert got == {**{c: 100 for c in range(50)}, None: 3}
