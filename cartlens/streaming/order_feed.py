@@ -1,24 +1,29 @@
 """The raw order feed read as a stream: first-arrival records per order id,
 monthly revenue and per-customer activity kept up to date as records arrive.
 
-Each micro-batch is handled by ``foreachBatch`` and written to folders named
-after the batch id, always replacing that folder.  Structured Streaming replays
-a batch after a failure with the same id and the same records, and the
-handler reads only state written by earlier batches, so a replay rewrites the
-same files: a restart neither loses nor repeats records.
+The winning record per order id (earliest received_at, then smallest
+ingest_id) lives in Spark's streaming state store, so each micro-batch looks up
+only its own ids.  Changed winners are handled by ``foreachBatch`` and written
+to folders named after the batch id, always replacing that folder: Structured
+Streaming replays a batch after a failure with the same id, records and state,
+and the handler reads only results of earlier batches, so a replay rewrites the
+same files and a restart neither loses nor repeats records.
 
 State under the state root::
 
-    _checkpoint/           the stream's offsets and commits
-    rejected/batch=<n>/    records set aside, with their reason
+    _checkpoint/winners/   offsets, commits and the state store of winners
+    _checkpoint/rejected/  progress of the rejected-record sink
+    rejected/              records set aside, with their reason (file sink)
+    updates/batch=<n>/     ids updated in the batch, with their winner
     first/batch=<n>/       records that became the first of their order id
     monthly/batch=<n>/     signed changes to monthly orders and revenue
     customers/batch=<n>/   new rows of changed customers (an upsert log)
 
-A record replaces an earlier winner only when it arrived earlier (received_at,
-then ingest_id), which happens when batches are not in arrival order; the
-replaced record is then subtracted again, so results do not depend on how the
-feed is split into batches.  Nothing is dropped for arriving late.
+A record replaces an earlier winner only when it arrived earlier, which
+happens when files are not read in arrival order; the replaced record is then
+subtracted again, so results do not depend on how the feed is split into
+batches.  Nothing is dropped for arriving late, so the state keeps one entry
+per order id (use the RocksDB state store provider for large histories).
 """
 
 from __future__ import annotations
@@ -66,35 +71,71 @@ class OrderFeedState:
     def _write(self, df: DataFrame, name: str, batch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.part(name)}/batch={batch}")
 
-    # -- the batch handler -------------------------------------------------
+    # -- the stream ------------------------------------------------------------
 
-    def handle(self, records: DataFrame, batch: int) -> None:
-        typed = conform_order_feed(records)
-        self._write(typed.where(F.col("reject_reason").isNotNull()), "rejected", batch)
-        valid = typed.where(F.col("reject_reason").isNull())
-        cand = _flatten(valid.groupBy("order_id").agg(F.min(_winner_struct()).alias("w")), "w")
+    def run(self, source: DataFrame) -> None:
+        """Process everything available in ``source`` (a streaming DataFrame), then stop.
 
-        earlier = self._before("first", batch)
-        if earlier is None:
-            changes = cand
-            replaced = cand.limit(0)
-        else:
-            prev = _flatten(
-                earlier.join(cand.select("order_id"), "order_id", "left_semi")
-                .groupBy("order_id")
-                .agg(F.min(_winner_struct()).alias("w")),
-                "w",
-            )
-            pair = cand.alias("c").join(prev.alias("p"), "order_id", "left")
-            new_key = F.struct(F.col("c.received_at"), F.col("c.ingest_id"))
-            old_key = F.struct(F.col("p.received_at"), F.col("p.ingest_id"))
-            wins = F.col("p.ingest_id").isNull() | (new_key < old_key)
-            changes = pair.where(wins).select("order_id", *[F.col(f"c.{c}").alias(c) for c in _WINNER])
-            replaced = pair.where(wins & F.col("p.ingest_id").isNotNull()).select(
-                "order_id", *[F.col(f"p.{c}").alias(c) for c in _WINNER]
+        Two queries read the source.  One appends the rejected records to a
+        file sink.  The other keeps, per order id, the winning record in
+        Spark's state store (a ``min`` over arrival order, plus the first and
+        last batch time the id was seen) and hands each batch's updated ids
+        to ``apply_updates``.  Both record their progress in checkpoints under
+        the state root, so a restart continues where the last one stopped.
+        """
+        typed = conform_order_feed(source)
+        rejected = (
+            typed.where(F.col("reject_reason").isNotNull())
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{self.checkpoint()}/rejected")
+            .trigger(availableNow=True)
+            .start(self.part("rejected"))
+        )
+        # current_timestamp() is the micro-batch time recorded in the offset
+        # log, so a replayed batch sees the same value.
+        seen = F.current_timestamp()
+        winners = (
+            typed.where(F.col("reject_reason").isNull())
+            .withColumn("_seen", seen)
+            .groupBy("order_id")
+            .agg(
+                F.min(F.struct(*[F.col(c) for c in _WINNER], F.col("_seen"))).alias("w"),
+                F.min("_seen").alias("first_seen"),
+                F.max("_seen").alias("last_seen"),
             )
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda updates, batch: self.apply_updates(updates, batch))
+            .option("checkpointLocation", f"{self.checkpoint()}/winners")
+            .trigger(availableNow=True)
+            .start()
+        )
+        rejected.awaitTermination()
+        winners.awaitTermination()
+
+    def apply_updates(self, updates: DataFrame, batch: int) -> None:
+        """Turn one micro-batch of updated order ids into changes of the results.
+
+        Every id in ``updates`` received records in this batch, so its
+        ``last_seen`` is this batch's time.  Its winner changed exactly when
+        the winning record arrived in this batch.  Only an id that existed
+        before and got a new winner (an earlier record arriving after a later
+        one) needs its previous winner, read from the first-record log; the
+        common case touches nothing but the batch.  Batch times are assumed
+        to increase, as the wall clock does.
+        """
+        self._write(updates, "updates", batch)
+        u = self.spark.read.parquet(f"{self.part('updates')}/batch={batch}")
+        from_batch = F.col("w._seen") == F.col("last_seen")
+        changes = u.where(from_batch).select("order_id", *[F.col(f"w.{c}").alias(c) for c in _WINNER])
         self._write(changes, "first", batch)
-        changes = self.spark.read.parquet(f"{self.part('first')}/batch={batch}")
+        changes = self.spark.read.parquet(f"{self.part('first')}/batch={batch}").drop("batch")
+
+        improved = u.where(from_batch & (F.col("first_seen") < F.col("last_seen"))).select("order_id")
+        earlier = self._before("first", batch)
+        if earlier is not None and improved.limit(1).count() > 0:
+            replaced = first_records(earlier.join(improved, "order_id", "left_semi"))
+        else:
+            replaced = changes.limit(0)
 
         signed = changes.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
         self._write(self._monthly_delta(signed), "monthly", batch)
@@ -179,19 +220,6 @@ class OrderFeedState:
             "last_order_date",
         )
 
-    # -- running the stream -----------------------------------------------
-
-    def run(self, source: DataFrame):
-        """Process everything available in ``source`` (a streaming DataFrame), then stop."""
-        query = (
-            source.writeStream.foreachBatch(lambda df, batch: self.handle(df, batch))
-            .option("checkpointLocation", self.checkpoint())
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        return query
-
     # -- results -----------------------------------------------------------
 
     def first_records(self) -> DataFrame:
@@ -201,7 +229,8 @@ class OrderFeedState:
         )
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(self.part("rejected")).drop("batch")
+        """Records set aside, typed as far as possible, with their reason."""
+        return self.spark.read.parquet(self.part("rejected"))
 
     def monthly_revenue(self) -> DataFrame:
         """Orders and revenue per calendar month of the first records."""

@@ -78,11 +78,21 @@ def test_restart_continues_without_repeats(spark):
         assert_same(df, con, of.STREAM_SQL[key])
 
 
-def test_replayed_batch_rewrites_same_rows(spark):
-    folder = data_dir("sf0.001")
-    state = of.OrderFeedState(spark, tempfile.mkdtemp(prefix="stream-state-"))
-    feed = spark.read.parquet(f"{folder}/order_feed.parquet")
-    state.handle(feed, 0)
-    once = sorted(map(repr, state.customer_activity().collect()))
-    state.handle(feed, 0)
-    assert sorted(map(repr, state.customer_activity().collect())) == once
+def test_replayed_batch_gives_same_results(spark):
+    folder = data_dir("odd")
+    split = _split_feed(folder, 3, "hash(ingest_id)")
+    state_root = tempfile.mkdtemp(prefix="stream-state-")
+    state = of.OrderFeedState(spark, state_root)
+    state.run(of.feed_stream(spark, split, max_files_per_trigger=1))
+    before = {k: sorted(map(repr, df.collect())) for k, df in _results(state).items()}
+    # Simulate a stop after the last batch wrote its results but before it
+    # was committed: the restart must replay that batch without changing them.
+    commits = os.path.join(state_root, "_checkpoint", "winners", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    state.run(of.feed_stream(spark, split, max_files_per_trigger=1))
+    after = {k: sorted(map(repr, df.collect())) for k, df in _results(state).items()}
+    assert after == before
