@@ -8,7 +8,7 @@ rounded once, half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -248,3 +248,75 @@ SELECT s.city, {q.month('p.order_date')} AS month, CAST(count(*) AS BIGINT) AS o
 FROM purchases p JOIN shoppers s ON p.customer_id = s.customer_id
 GROUP BY 1, 2
 """
+
+
+# Spellings of the four payment methods, keyed by the lower-case letters of
+# the value (spaces, dots and case removed).
+PAYMENT_SPELLINGS = {
+    "upi": "UPI",
+    "card": "Card",
+    "creditcard": "Card",
+    "debitcard": "Card",
+    "wallet": "Wallet",
+    "cod": "COD",
+    "cashondelivery": "COD",
+}
+
+
+def payment_method_of(raw: Column) -> Column:
+    """Fold a payment method as typed into UPI, Card, Wallet or COD.
+
+    Missing or empty values become 'unknown'; anything else 'other', so
+    unrecognised spellings stay visible instead of being dropped.
+    """
+    letters = F.lower(F.regexp_replace(raw, "[^A-Za-z]", ""))
+    folded = None
+    for spelling, method in PAYMENT_SPELLINGS.items():
+        cond = letters == F.lit(spelling)
+        folded = F.when(cond, F.lit(method)) if folded is None else folded.when(cond, F.lit(method))
+    return F.when(raw.isNull() | (letters == ""), F.lit("unknown")).otherwise(folded.otherwise(F.lit("other")))
+
+
+def payment_method_mix(purchases: DataFrame) -> DataFrame:
+    """Order rows and revenue per payment method, with their shares of all orders.
+
+    Methods are folded from their typed spellings (see ``payment_method_of``).
+    The totals are taken over the per-method rows (at most six) with a window.
+    """
+    per_method = purchases.groupBy(payment_method_of(F.col("payment_method")).alias("payment_method")).agg(
+        F.count(F.lit(1)).alias("orders"), money(F.sum("order_amount")).alias("revenue")
+    )
+    everything = Window.partitionBy()
+    return (
+        per_method.select(
+            "*",
+            F.sum("orders").over(everything).alias("_orders"),
+            F.sum("revenue").over(everything).alias("_revenue"),
+        )
+        .select(
+            "payment_method",
+            "orders",
+            "revenue",
+            percent(F.col("orders"), F.col("_orders")).alias("order_percent"),
+            percent(F.col("revenue"), F.col("_revenue")).alias("revenue_percent"),
+        )
+        .orderBy(F.col("orders").desc(), "payment_method")
+    )
+
+
+_FOLD_SQL = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in PAYMENT_SPELLINGS.items())
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH f AS (
+  SELECT CASE WHEN payment_method IS NULL OR lower(regexp_replace(payment_method, '[^A-Za-z]', '', 'g')) = ''
+              THEN 'unknown'
+              ELSE coalesce(CASE lower(regexp_replace(payment_method, '[^A-Za-z]', '', 'g')) {_FOLD_SQL} END, 'other')
+         END AS payment_method, order_amount
+  FROM purchases
+), m AS (SELECT payment_method, count(*) AS orders, sum(order_amount) AS revenue FROM f GROUP BY 1),
+t AS (SELECT sum(orders) AS o, sum(revenue) AS r FROM m)
+SELECT payment_method, CAST(orders AS BIGINT) AS orders, CAST(revenue AS DECIMAL(20,2)) AS revenue,
+       {q.rounded('10000 * orders', 't.o')} AS order_percent,
+       {q.pct('revenue', 't.r')} AS revenue_percent
+FROM m, t
+"""

@@ -210,6 +210,10 @@ def signup_to_first_order(spark: SparkSession, root: str) -> DataFrame:
     return aq.signup_to_first_order(t.purchases(spark, root), t.shoppers(spark, root))
 
 
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return rv.payment_method_mix(t.purchases(spark, root))
+
+
 # DuckDB SQL stating what each analysis returns, over views named after the
 # tables.  Used by the tests to check the Spark results independently.
 ANALYSIS_SQL = {
@@ -251,4 +255,5 @@ ANALYSIS_SQL = {
     "customer_scorecard": da.CUSTOMER_SCORECARD_SQL,
     "new_vs_returning_monthly_revenue": aq.NEW_VS_RETURNING_MONTHLY_REVENUE_SQL,
     "signup_to_first_order": aq.SIGNUP_TO_FIRST_ORDER_SQL,
+    "payment_method_mix": rv.PAYMENT_METHOD_MIX_SQL,
 }

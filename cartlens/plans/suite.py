@@ -78,6 +78,7 @@ def suite(facts: DataFrame, purchases: DataFrame, shoppers: DataFrame, lines: Da
         "rfm_segments": lambda: md.rfm_segments(facts, as_of or md.latest_past_date(purchases)),
         "new_vs_returning_monthly_revenue": lambda: aq.new_vs_returning_monthly_revenue(facts),
         "signup_to_first_order": lambda: aq.signup_to_first_order(facts, shoppers),
+        "payment_method_mix": lambda: rv.payment_method_mix(purchases),
     }
 
 

@@ -13,7 +13,13 @@ from cartlens.sources import tables as t
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
-RAW_ONLY = {"approx_order_amount_quantiles", "heavy_hitter_customers", "category_revenue", "category_monthly_revenue"}
+RAW_ONLY = {
+    "approx_order_amount_quantiles",
+    "heavy_hitter_customers",
+    "category_revenue",
+    "category_monthly_revenue",
+    "payment_method_mix",
+}
 APPROXIMATE = {"approx_monthly_active_customers"}
 
 
