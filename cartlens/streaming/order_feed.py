@@ -17,7 +17,7 @@ State under the state root::
     updates/batch=<n>/     ids updated in the batch, with their winner
     first/batch=<n>/       records that became the first of their order id
     monthly/batch=<n>/     signed changes to monthly orders and revenue
-    customers/batch=<n>/   new rows of changed customers (an upsert log)
+    customers/batch=<n>/   per-customer changes: deltas, or a reset after a replacement
 
 A record replaces an earlier winner only when it arrived earlier, which
 happens when files are not read in arrival order; the replaced record is then
@@ -28,7 +28,7 @@ per order id (use the RocksDB state store provider for large histories).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -151,55 +151,37 @@ class OrderFeedState:
         )
 
     def _customer_rows(self, signed: DataFrame, replaced: DataFrame, batch: int) -> DataFrame:
-        """New rows of every customer this batch changed.
+        """Rows for every customer this batch changed, tagged 'delta' or 'reset'.
 
-        Additions update the previous row (counts and revenue add, the last
-        date takes the later one).  A customer who lost a replaced record is
-        recomputed from the first-record log instead, as a maximum cannot be
-        taken back.
+        Added records give delta rows (orders, amounts and revenue add up, the
+        last date takes the later one), computed from the batch alone.  A
+        customer who lost a replaced record gets a 'reset' row rebuilt from
+        the first-record log instead, as a maximum cannot be taken back; that
+        happens only for records read out of arrival order.
         """
-        s = F.col("_sign")
         touched = signed.where(F.col("customer_id").isNotNull())
         lost = replaced.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        delta = touched.join(lost, "customer_id", "left_anti").groupBy("customer_id").agg(
-            F.sum(s).alias("orders"),
-            F.count("order_amount").alias("n_amounts"),
-            F.sum("order_amount").alias("revenue"),
-            F.max("order_date").alias("last_order_date"),
-        )
-        earlier = self._before("customers", batch)
-        cols = ["customer_id", "orders", "n_amounts", "revenue", "last_order_date"]
-        if earlier is None:
-            updated = delta
-        else:
-            latest = (
-                earlier.join(delta.select("customer_id"), "customer_id", "left_semi")
-                .groupBy("customer_id")
-                .agg(F.max_by(F.struct(*[F.col(c) for c in cols[1:]]), F.col("batch")).alias("r"))
-                .select("customer_id", *[F.col(f"r.{c}").alias(c) for c in cols[1:]])
-            )
-            j = delta.alias("d").join(latest.alias("o"), "customer_id", "left")
-            updated = j.select(
-                "customer_id",
-                (F.col("d.orders") + F.coalesce(F.col("o.orders"), F.lit(0))).alias("orders"),
-                (F.col("d.n_amounts") + F.coalesce(F.col("o.n_amounts"), F.lit(0))).alias("n_amounts"),
-                _add_nullable(F.col("d.revenue"), F.col("o.revenue")).alias("revenue"),
-                F.greatest(F.col("d.last_order_date"), F.col("o.last_order_date")).alias("last_order_date"),
+        delta = (
+            touched.join(lost, "customer_id", "left_anti")
+            .groupBy("customer_id")
+            .agg(
+                F.sum("_sign").alias("orders"),
+                F.count("order_amount").alias("n_amounts"),
+                F.sum("order_amount").cast(DecimalType(20, 2)).alias("revenue"),
+                F.max("order_date").alias("last_order_date"),
             )
-        if lost.limit(1).count() > 0:
-            rebuilt = self._recompute(lost, batch)
-        else:
-            rebuilt = updated.limit(0)
-        money = DecimalType(20, 2)
-        return updated.select(*cols).withColumn("revenue", F.col("revenue").cast(money)).unionByName(
-            rebuilt.withColumn("revenue", F.col("revenue").cast(money))
+            .withColumn("kind", F.lit("delta"))
         )
+        if lost.limit(1).count() == 0:
+            return delta
+        reset = self._recompute(lost, batch).withColumn("kind", F.lit("reset"))
+        return delta.unionByName(reset.withColumn("revenue", F.col("revenue").cast(DecimalType(20, 2))))
 
     def _recompute(self, customers: DataFrame, batch: int) -> DataFrame:
         """Rows of ``customers`` rebuilt from all first records up to ``batch``.
 
         A customer left with no order gets a row with zero orders, which
-        hides the earlier row.
+        hides the customer from the activity table.
         """
         winners = first_records(self.spark.read.parquet(self.part("first")).where(F.col("batch") <= batch))
         totals = (
@@ -246,22 +228,29 @@ class OrderFeedState:
         )
 
     def customer_activity(self) -> DataFrame:
-        """Latest row of every customer: orders, revenue, last order date."""
+        """Orders, revenue and last order date of every customer with a first record.
+
+        Merges the customer log: a customer's latest 'reset' row, if any,
+        plus the delta rows of later batches.
+        """
         rows = self.spark.read.parquet(self.part("customers"))
-        cols = ["orders", "revenue", "last_order_date"]
+        reset_at = F.max(F.when(F.col("kind") == "reset", F.col("batch"))).over(Window.partitionBy("customer_id"))
+        keep = F.when(F.col("kind") == "reset", F.col("batch") == F.col("_reset")).otherwise(
+            F.col("_reset").isNull() | (F.col("batch") > F.col("_reset"))
+        )
         return (
-            rows.groupBy("customer_id")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("r"))
-            .select("customer_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+            rows.withColumn("_reset", reset_at)
+            .where(keep)
+            .groupBy("customer_id")
+            .agg(
+                F.sum("orders").alias("orders"),
+                F.sum("revenue").cast(DecimalType(20, 2)).alias("revenue"),
+                F.max("last_order_date").alias("last_order_date"),
+            )
             .where(F.col("orders") > 0)
         )
 
 
-def _add_nullable(a: F.Column, b: F.Column) -> F.Column:
-    """Sum of two nullable amounts: NULL only when both are NULL."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
 def first_records(log: DataFrame) -> DataFrame:
     """The earliest record per order id over a log of first-record changes."""
     return _flatten(log.groupBy("order_id").agg(F.min(_winner_struct()).alias("w")), "w")
