@@ -111,19 +111,24 @@ def load_shoppers(spark: SparkSession, shopper_feed: DataFrame, store: TableStor
     batch = batch or batch_id(shopper_feed)
 
     def decided():
-        typed = ig.conform_shopper_feed(shopper_feed)
-        stored = _keys_present(store.read("shoppers"), typed, "customer_id")
-        with_stored = ig.left_join_keyed(typed, stored, "customer_id")
-        return decide(
-            with_stored,
-            "customer_id",
-            ["customer_name", "signup_date", "city"],
-            [("key_exists", F.coalesce(F.col("_stored"), F.lit(False)))],
-        ).drop("_stored")
+        return decide_shoppers(shopper_feed, store.read("shoppers"))
 
     return _run_load(spark, store, "shoppers", batch, decided, SHOPPER_COLUMNS)
 
 
+def decide_shoppers(shopper_feed: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Typed signup records with the load's decision (see ``decide``), writing nothing."""
+    typed = ig.conform_shopper_feed(shopper_feed)
+    stored = _keys_present(shoppers, typed, "customer_id")
+    with_stored = ig.left_join_keyed(typed, stored, "customer_id")
+    return decide(
+        with_stored,
+        "customer_id",
+        ["customer_name", "signup_date", "city"],
+        [("key_exists", F.coalesce(F.col("_stored"), F.lit(False)))],
+    ).drop("_stored")
+
+
 def load_order_feed(spark: SparkSession, order_feed: DataFrame, store: TableStore, batch: str | None = None) -> LoadResult:
     """Validate raw orders and append the new ones to purchases; quarantine the rest.
 
@@ -135,24 +140,50 @@ def load_order_feed(spark: SparkSession, order_feed: DataFrame, store: TableStor
     'unknown_customer', 'key_conflict'.
     """
     batch = batch or batch_id(order_feed)
-    columns = ig.PURCHASE_COLUMNS
 
     def decided():
-        typed = ig.conform_order_feed(order_feed)
-        stored = _keys_present(store.read("purchases"), typed, "order_id")
-        known = _keys_present(store.read("shoppers"), typed, "customer_id").withColumnRenamed("_stored", "_known")
-        marked = ig.left_join_keyed(ig.left_join_keyed(typed, stored, "order_id"), known, "customer_id")
-        return decide(
-            marked,
-            "order_id",
-            ["customer_id", "order_date", "order_amount", "payment_method"],
-            [
-                ("key_exists", F.coalesce(F.col("_stored"), F.lit(False))),
-                ("unknown_customer", F.col("customer_id").isNotNull() & F.col("_known").isNull()),
-            ],
-        ).drop("_stored", "_known")
-
-    return _run_load(spark, store, "purchases", batch, decided, columns)
+        return decide_orders(order_feed, store.read("purchases"), store.read("shoppers"))
+
+    return _run_load(spark, store, "purchases", batch, decided, ig.PURCHASE_COLUMNS)
+
+
+def decide_orders(order_feed: DataFrame, purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Typed order records with the load's decision (see ``decide``), writing nothing.
+
+    ``shoppers`` are the known customers: the stored shoppers after the
+    signup load.
+    """
+    typed = ig.conform_order_feed(order_feed)
+    stored = _keys_present(purchases, typed, "order_id")
+    known = _keys_present(shoppers, typed, "customer_id").withColumnRenamed("_stored", "_known")
+    marked = ig.left_join_keyed(ig.left_join_keyed(typed, stored, "order_id"), known, "customer_id")
+    return decide(
+        marked,
+        "order_id",
+        ["customer_id", "order_date", "order_amount", "payment_method"],
+        [
+            ("key_exists", F.coalesce(F.col("_stored"), F.lit(False))),
+            ("unknown_customer", F.col("customer_id").isNotNull() & F.col("_known").isNull()),
+        ],
+    ).drop("_stored", "_known")
+
+
+def feed_load_summary(shopper_feed: DataFrame, order_feed: DataFrame, shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What loading both feeds would do, without writing: records per table and decision.
+
+    The signup load runs first in this preview as in the real loads, so the
+    customers it would accept count as known for the orders.  Decisions are
+    'accepted', 'repeat' (a later identical copy, dropped) or a quarantine
+    reason.
+    """
+    signups = decide_shoppers(shopper_feed, shoppers)
+    accepted = signups.where(F.col("decision") == "accepted").select("customer_id")
+    orders = decide_orders(order_feed, purchases, shoppers.select("customer_id").unionByName(accepted))
+    counts = [
+        d.groupBy("decision").agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("table_name"), "decision", "records")
+        for name, d in (("shoppers", signups), ("purchases", orders))
+    ]
+    return counts[0].unionByName(counts[1]).orderBy("table_name", F.col("records").desc(), "decision")
 
 
 def batch_violations(typed_batch: DataFrame, store: TableStore, table: str = "purchases") -> DataFrame:
@@ -305,3 +336,56 @@ def refresh_customer_rollup(spark: SparkSession, accepted: DataFrame, store: Tab
     if not committed(spark, folder):
         customer_rollup(accepted).select(*CUSTOMER_ROLLUP_COLUMNS).write.mode("overwrite").parquet(folder)
     return read_customer_rollup(store)
+
+
+# DuckDB SQL for the load decisions, over views named after the tables:
+# common table expressions for the records each load accepts, and the
+# statement of ``feed_load_summary``.
+ACCEPTED_SHOPPERS_CTE = f"""
+t AS ({ig.CONFORM_SHOPPER_FEED_SQL}),
+k AS (SELECT customer_id, count(DISTINCT hash(customer_name, signup_date, city)) AS variants
+      FROM t WHERE customer_id IS NOT NULL GROUP BY customer_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY received_at, ingest_id) AS rn FROM t),
+accepted_shoppers AS (
+  SELECT r.customer_id, r.customer_name, r.signup_date, r.city
+  FROM r JOIN k ON r.customer_id = k.customer_id
+  WHERE r.reject_reason IS NULL AND k.variants = 1 AND r.rn = 1
+    AND r.customer_id NOT IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL)
+)"""
+
+ACCEPTED_ORDERS_CTE = f"""{ACCEPTED_SHOPPERS_CTE},
+known AS (SELECT customer_id FROM shoppers UNION SELECT customer_id FROM accepted_shoppers),
+o AS ({ig.CONFORM_ORDER_FEED_SQL}),
+ok AS (SELECT order_id, count(DISTINCT hash(customer_id, order_date, order_amount, payment_method)) AS variants
+       FROM o WHERE order_id IS NOT NULL GROUP BY order_id),
+orr AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY received_at, ingest_id) AS rn FROM o),
+accepted_orders AS (
+  SELECT orr.order_id, orr.customer_id, orr.order_date, orr.order_amount, orr.payment_method
+  FROM orr JOIN ok ON orr.order_id = ok.order_id
+  WHERE orr.reject_reason IS NULL AND ok.variants = 1 AND orr.rn = 1
+    AND orr.order_id NOT IN (SELECT order_id FROM purchases WHERE order_id IS NOT NULL)
+    AND (orr.customer_id IS NULL OR orr.customer_id IN (SELECT customer_id FROM known WHERE customer_id IS NOT NULL))
+)"""
+
+FEED_LOAD_SUMMARY_SQL = f"""WITH {ACCEPTED_ORDERS_CTE},
+sd AS (
+  SELECT CASE WHEN r.reject_reason IS NOT NULL THEN r.reject_reason
+              WHEN r.customer_id IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL) THEN 'key_exists'
+              WHEN k.variants > 1 THEN 'key_conflict'
+              WHEN r.rn = 1 THEN 'accepted' ELSE 'repeat' END AS decision
+  FROM r LEFT JOIN k ON r.customer_id = k.customer_id
+),
+od AS (
+  SELECT CASE WHEN orr.reject_reason IS NOT NULL THEN orr.reject_reason
+              WHEN orr.order_id IN (SELECT order_id FROM purchases WHERE order_id IS NOT NULL) THEN 'key_exists'
+              WHEN orr.customer_id IS NOT NULL
+                   AND orr.customer_id NOT IN (SELECT customer_id FROM known WHERE customer_id IS NOT NULL)
+                THEN 'unknown_customer'
+              WHEN ok.variants > 1 THEN 'key_conflict'
+              WHEN orr.rn = 1 THEN 'accepted' ELSE 'repeat' END AS decision
+  FROM orr LEFT JOIN ok ON orr.order_id = ok.order_id
+)
+SELECT 'shoppers' AS table_name, decision, CAST(count(*) AS BIGINT) AS records FROM sd GROUP BY decision
+UNION ALL
+SELECT 'purchases', decision, CAST(count(*) AS BIGINT) FROM od GROUP BY decision
+"""

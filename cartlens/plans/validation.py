@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.plans import integrity as ig
+from cartlens.plans.loading import FEED_LOAD_SUMMARY_SQL
+from cartlens.plans.loading import feed_load_summary as summary
 from cartlens.plans.storage import run_folder
 from cartlens.sources import tables as t
 
@@ -41,6 +43,11 @@ def orphan_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
     return ig.orphan_purchase_lines(t.purchase_lines(spark, root), t.purchases(spark, root))
 
 
+def feed_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Records per table and load decision if both feeds under ``root`` were loaded now."""
+    return summary(t.shopper_feed(spark, root), t.order_feed(spark, root), t.shoppers(spark, root), t.purchases(spark, root))
+
+
 def clean_purchases(spark: SparkSession, root: str, conflict_path: str | None = None) -> DataFrame:
     """Clean purchases; conflicting rows are written to ``conflict_path``.
 
@@ -61,4 +68,5 @@ VALIDATION_SQL = {
     "orphan_purchases": ig.ORPHAN_PURCHASES_SQL,
     "orphan_purchase_lines": ig.ORPHAN_PURCHASE_LINES_SQL,
     "clean_purchases": ig.CLEAN_PURCHASES_SQL,
+    "feed_load_summary": FEED_LOAD_SUMMARY_SQL,
 }
