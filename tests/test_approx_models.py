@@ -157,3 +157,32 @@ def test_heavy_hitters_exact_path_for_tiny_threshold(spark):
     df = spark.createDataFrame(rows, PURCHASES)
     got = {r.customer_id: r.estimated_orders for r in approx.heavy_hitter_customers(df, 0.0001).collect()}
     assert got == {**{c: 100 for c in range(50)}, None: 3}
+
+
+def test_rfm_against_brute_force(spark):
+    folder = data_dir("sf0.01")
+    as_of = dt.date(2024, 7, 1)
+    rows = {r.customer_id: r for r in models.rfm_segments(
+        spark.read.parquet(f"{folder}/purchases.parquet"), as_of
+    ).collect()}
+    want = duck(folder).execute(
+        """SELECT customer_id, DATE '2024-07-01' - max(order_date), count(*), sum(order_amount)
+           FROM purchases WHERE customer_id IS NOT NULL GROUP BY 1"""
+    ).fetchall()
+    assert len(rows) == len(want)
+    for cid, rec, freq, money in want:
+        r = rows[cid]
+        assert (r.recency_days, r.frequency, r.monetary) == (rec, freq, money)
+    ordered = sorted(rows.values(), key=lambda r: r.frequency)
+    assert all(a.f_score <= b.f_score for a, b in zip(ordered, ordered[1:]))
+    dated = sorted((r for r in rows.values() if r.recency_days is not None), key=lambda r: r.recency_days)
+    assert all(a.r_score >= b.r_score for a, b in zip(dated, dated[1:]))
+    valued = [r for r in rows.values() if r.monetary is not None]
+    shares = [sum(r.m_score == s for r in valued) / len(valued) for s in range(1, 6)]
+    assert all(abs(x - 0.2) < 0.02 for x in shares)
+    for r in rows.values():
+        expected = next(
+            (name for name, rule in models.SEGMENT_RULES if rule(r.r_score, r.f_score, r.m_score)),
+            "needs_attention",
+        )
+        assert r.segment == expected
