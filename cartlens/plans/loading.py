@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.rollups import CUSTOMER_ROLLUP_COLUMNS, customer_rollup
 from cartlens.plans import integrity as ig
+from cartlens.plans.storage import materialize
 from cartlens.plans.store import TableStore, batch_id, committed
 from cartlens.sources.schemas import KEYS, REFERENCES, SCHEMAS, SHOPPERS, TEXT_LIMITS
 
@@ -176,7 +177,9 @@ def feed_load_summary(shopper_feed: DataFrame, order_feed: DataFrame, shoppers:
     'accepted', 'repeat' (a later identical copy, dropped) or a quarantine
     reason.
     """
-    signups = decide_shoppers(shopper_feed, shoppers)
+    # Feed-sized and used twice (counted, and as newly known customers), so
+    # written once instead of looking up the stored shoppers twice.
+    signups = materialize(decide_shoppers(shopper_feed, shoppers))
     accepted = signups.where(F.col("decision") == "accepted").select("customer_id")
     orders = decide_orders(order_feed, purchases, shoppers.select("customer_id").unionByName(accepted))
     counts = [

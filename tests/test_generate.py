@@ -52,3 +52,15 @@ def test_customers_and_orders(spark):
     for label, share in generate.PAYMENT_SHARES:
         assert abs(pay.get(label, 0.0) - share) < 0.01, label
     orders.unpersist()
+
+
+def test_line_ids_round_trip(spark):
+    orders = spark.range(1, 2001, numPartitions=4).select(F.col("id").alias("order_id"))
+    lines = generate.generate_order_lines(orders, seed=3).collect()
+    by_order = {}
+    for r in lines:
+        order_id, position = divmod(r.order_item_id - 1, 3)
+        assert order_id + 1 == r.order_id
+        by_order.setdefault(r.order_id, []).append(position + 1)
+    assert set(by_order) == set(range(1, 2001))
+    assert all(sorted(p) == list(range(1, len(p) + 1)) for p in by_order.values())
