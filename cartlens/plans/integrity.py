@@ -217,12 +217,14 @@ GROUP BY order_id HAVING count(*) > 1 OR order_id IS NULL
 def order_feed_key_violations(order_feed: DataFrame, purchases: DataFrame) -> DataFrame:
     """Typed feed keys that are missing, repeated in the feed, or already stored.
 
-    Feed keys are counted first (one row per key), so the comparison with the
-    stored orders joins one row per key on each side.
+    Feed keys are counted first (one row per key).  The stored order ids are
+    first cut down to the feed's keys with a semi join, so the big table is
+    filtered rather than de-duplicated in full.
     """
     keys = order_feed.select(parse_long(clean_text(F.col("order_id"))).alias("order_id"))
     counts = keys.groupBy("order_id").agg(F.count(F.lit(1)).alias("feed_count"))
-    stored = purchases.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    asked = counts.where(F.col("order_id").isNotNull()).select("order_id")
+    stored = purchases.select("order_id").join(asked, "order_id", "left_semi").distinct()
     flagged = counts.join(stored.withColumn("in_store", F.lit(True)), "order_id", "left").select(
         "order_id", "feed_count", F.coalesce(F.col("in_store"), F.lit(False)).alias("in_store")
     )
