@@ -2,11 +2,11 @@
 reloads, and the stored per-customer summary.
 
 Every load is safe to rerun.  A batch is named after its content; the job
-first records its decision (accepted rows and quarantine) under the store's
-ledger, then appends the recorded rows to a folder named after the batch.  A
-rerun after success reuses the recorded decision and rewrites the same folder
-with the same rows; a rerun after a stop either finds no decision (and the
-table untouched) or finds it complete.  So no row is ever added twice.
+first commits its decision (accepted rows and quarantine) to the store's
+ledger, then appends the committed rows as that batch of the table.  A rerun
+reuses a committed decision and skips an append already committed; a rerun
+after a stop finds either no decision (and the table untouched) or the
+decision complete.  So no row is ever added twice, and no file is removed.
 
 Plain Parquet has no multi-table transactions: ``replace_dataset`` validates
 everything before writing anything, but a failure half-way through its writes
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cartlens.operators.rollups import CUSTOMER_ROLLUP_COLUMNS, customer_rollup
 from cartlens.plans import integrity as ig
 from cartlens.plans.storage import materialize
-from cartlens.plans.store import TableStore, batch_id, committed
+from cartlens.plans.store import TableStore, batch_id
 from cartlens.sources.schemas import KEYS, REFERENCES, SCHEMAS, SHOPPERS, TEXT_LIMITS
 
 SHOPPER_COLUMNS = [f.name for f in SHOPPERS.fields]
@@ -81,24 +81,22 @@ def _run_load(
     decided_fn,
     columns: list[str],
 ) -> LoadResult:
-    accepted_path = store.ledger(table, batch, "accepted")
-    quarantine_path = store.ledger(table, batch, "quarantine")
-    if not committed(spark, accepted_path):
-        # The decision joins the feed with the stored tables; it is written
-        # once and both outputs are split from the written copy.
-        decided_path = store.ledger(table, batch, "decided")
-        decided_fn().write.mode("overwrite").parquet(decided_path)
-        decided = spark.read.parquet(decided_path)
+    part = f"b{batch}"
+    ledger = store.ledger
+    if not ledger.has(f"{table}-accepted", part):
+        # The decision joins the feed with the stored tables; it is committed
+        # once and both outputs are split from the committed copy.
+        if not ledger.has(f"{table}-decided", part):
+            ledger.write(f"{table}-decided", part, decided_fn())
+        decided = ledger.read_part(f"{table}-decided", part)
         quarantined = decided.where(~F.col("decision").isin("accepted", "repeat"))
-        quarantined.withColumnRenamed("decision", "reason").drop("reject_reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
-        decided.where(F.col("decision") == "accepted").select(*columns).write.mode("overwrite").parquet(
-            accepted_path
+        ledger.write(
+            f"{table}-quarantine", part, quarantined.withColumnRenamed("decision", "reason").drop("reject_reason")
         )
-    accepted = spark.read.schema(SCHEMAS[table]).parquet(accepted_path)
+        ledger.write(f"{table}-accepted", part, decided.where(F.col("decision") == "accepted").select(*columns))
+    accepted = ledger.read_part(f"{table}-accepted", part, SCHEMAS[table])
     store.append_batch(table, batch, accepted)
-    return LoadResult(batch, accepted, spark.read.parquet(quarantine_path))
+    return LoadResult(batch, accepted, ledger.read_part(f"{table}-quarantine", part))
 
 
 def load_shoppers(spark: SparkSession, shopper_feed: DataFrame, store: TableStore, batch: str | None = None) -> LoadResult:
@@ -243,9 +241,8 @@ def append_rows(
     violations = batch_violations(typed_batch, store, table)
     refused = violations.limit(1).count() > 0
     if refused:
-        path = store.ledger(table, batch, "violations")
-        violations.write.mode("overwrite").parquet(path)
-        violations = spark.read.parquet(path)
+        store.ledger.write(f"{table}-violations", f"b{batch}", violations)
+        violations = store.ledger.read_part(f"{table}-violations", f"b{batch}")
     else:
         store.append_batch(table, batch, typed_batch.select(*[f.name for f in SCHEMAS[table].fields]))
     return AppendResult(not refused, store.read(table), violations)
@@ -331,13 +328,11 @@ def read_customer_rollup(store: TableStore) -> DataFrame:
 def refresh_customer_rollup(spark: SparkSession, accepted: DataFrame, store: TableStore, batch: str) -> DataFrame:
     """Merge the orders of an accepted batch into the stored summary.
 
-    The batch's own per-customer summary is written once, in a folder named
-    after the batch; applying the same batch again finds it committed and
+    The batch's own per-customer summary is committed once as that batch of
+    the summary table; applying the same batch again finds it committed and
     adds nothing.  Customers the batch does not touch keep their rows.
     """
-    folder = f"{store.path('customer_rollup')}/load-{batch}"
-    if not committed(spark, folder):
-        customer_rollup(accepted).select(*CUSTOMER_ROLLUP_COLUMNS).write.mode("overwrite").parquet(folder)
+    store.append_batch("customer_rollup", batch, customer_rollup(accepted).select(*CUSTOMER_ROLLUP_COLUMNS))
     return read_customer_rollup(store)
 
 

@@ -1,25 +1,36 @@
-"""A folder of Parquet tables that jobs append to, with a ledger of applied batches.
+"""Folders of Parquet data that jobs add to without ever removing files.
 
-Layout under the store root::
+Every write goes to a new attempt folder and becomes visible only when a row
+naming it is appended to a commit log; readers use committed attempts only.
+A write that stops half-way leaves an attempt nobody reads, and repeating a
+write whose commit is recorded is skipped, so retries never add a row twice
+and nothing written earlier is deleted or overwritten.
 
-    <table>.parquet/                 files of the table (any depth)
-    <table>.parquet/load-<batch>/    rows appended by one batch
-    _loads/<table>/<batch>/          what a batch decided: accepted rows, quarantine
+``CommitLog`` is that protocol for named datasets split into parts (a batch,
+a generation).  ``TableStore`` keeps the shop tables on it: each table has a
+current generation (a base written by ``write_table``) plus the batches
+appended to that generation.  Replacing a table starts a new generation; the
+old files stay on disk but are no longer read.
 
-Tables are read recursively, so appended batches are part of the table as
-soon as their write commits; folders starting with ``_`` or ``.`` (Spark's
-temporary output) are never read.  Every write of a batch goes to a folder
-named after the batch and replaces it, so repeating a write after a stop
-yields the same files, never a second copy.
+Layout under a root::
+
+    <name>/part=<part>/attempt=<attempt>/   data of one write
+    _commits/                                the commit log (append-only)
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlens.sources.schemas import SCHEMAS
-from cartlens.sources.tables import table_path
+from cartlens.sources.tables import read_table
+
+_COMMITS = "name string, part string, attempt string"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -36,9 +47,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+def new_id(prefix: str) -> str:
+    """A fresh name that sorts after every earlier one from the same clock."""
+    return f"{prefix}{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
 def batch_id(df: DataFrame, key: str = "ingest_id") -> str:
@@ -57,48 +68,105 @@ def batch_id(df: DataFrame, key: str = "ingest_id") -> str:
     return f"{row['lo']}-{row['hi']}-{row['n']}-{(row['h'] or 0) & ((1 << 64) - 1):x}"
 
 
-class TableStore:
-    """The shop tables under one root folder."""
+class CommitLog:
+    """Named datasets in parts, each part written once and committed by a log row."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str) -> str:
-        return table_path(self.root, table)
+    def _log_path(self) -> str:
+        return f"{self.root}/_commits"
 
-    def read(self, table: str) -> DataFrame:
-        schema = SCHEMAS.get(table)
-        reader = self.spark.read.option("recursiveFileLookup", "true")
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+    def commits(self, name: str) -> DataFrame:
+        """The committed attempt of every part of ``name`` (the latest, if repeated)."""
+        if not path_exists(self.spark, self._log_path()):
+            return self.spark.createDataFrame([], "part string, attempt string")
+        log = self.spark.read.schema(_COMMITS).parquet(self._log_path())
+        return log.where(F.col("name") == name).groupBy("part").agg(F.max("attempt").alias("attempt"))
 
-    def ledger(self, table: str, batch: str, part: str) -> str:
-        return f"{self.root}/_loads/{table}/{batch}/{part}"
+    def has(self, name: str, part: str) -> bool:
+        return self.commits(name).where(F.col("part") == part).limit(1).count() > 0
 
-    def append_batch(self, table: str, batch: str, rows: DataFrame) -> None:
-        """Write ``rows`` as batch ``batch`` of ``table``.
+    def write(self, name: str, part: str, rows: DataFrame) -> None:
+        """Write ``rows`` as ``part`` of ``name`` in a new attempt, then commit it."""
+        attempt = new_id("a")
+        rows.write.parquet(f"{self.root}/{name}/part={part}/attempt={attempt}")
+        self.spark.createDataFrame([(name, part, attempt)], _COMMITS).coalesce(1).write.mode("append").parquet(
+            self._log_path()
+        )
+
+    def read(self, name: str, schema: StructType | None = None, parts: DataFrame | None = None) -> DataFrame | None:
+        """Committed rows of ``name`` with a ``part`` column, or None if nothing is committed.
 
-        A batch whose write already committed is left alone; an attempt that
-        stopped half-way (no commit marker) is replaced.
+        ``parts`` (a DataFrame with a ``part`` column) limits the parts read.
         """
-        folder = f"{self.path(table)}/load-{batch}"
-        if not committed(self.spark, folder):
-            rows.write.mode("overwrite").parquet(folder)
+        folder = f"{self.root}/{name}"
+        commits = self.commits(name)
+        if parts is not None:
+            commits = commits.join(parts, "part", "left_semi")
+        if not path_exists(self.spark, folder) or commits.limit(1).count() == 0:
+            return None
+        reader = self.spark.read.option("basePath", folder)
+        if schema is not None:
+            reader = reader.schema(StructType(schema.fields + StructType.fromDDL("part string, attempt string").fields))
+        rows = reader.parquet(folder)
+        return rows.join(commits, ["part", "attempt"], "left_semi").drop("attempt")
+
+    def read_part(self, name: str, part: str, schema: StructType | None = None) -> DataFrame | None:
+        """Committed rows of one part (without the ``part`` column), or None."""
+        one = self.spark.createDataFrame([(part,)], "part string")
+        rows = self.read(name, schema, one)
+        return None if rows is None else rows.drop("part")
+
+
+class TableStore:
+    """The shop tables under one root, kept on a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, f"{self.root}/tables")
+        self.ledger = CommitLog(spark, f"{self.root}/ledger")
+
+    def _generation(self, table: str) -> str | None:
+        bases = self.log.commits(table).where(F.col("part").startswith("base-"))
+        latest = bases.agg(F.max("part").alias("p")).first()["p"]
+        return None if latest is None else latest.removeprefix("base-")
+
+    def _current_parts(self, table: str) -> DataFrame:
+        gen = self._generation(table)
+        parts = self.log.commits(table).select("part")
+        return parts.where((F.col("part") == f"base-{gen}") | F.col("part").startswith(f"{gen}-load-"))
+
+    def read(self, table: str) -> DataFrame:
+        """The current generation of ``table``: its base plus the batches appended to it."""
+        schema = SCHEMAS.get(table)
+        rows = self.log.read(table, schema, self._current_parts(table))
+        if rows is None:
+            if schema is None:
+                raise ValueError(f"table {table} has no committed data")
+            return self.spark.createDataFrame([], schema)
+        return rows.drop("part")
 
     def write_table(self, table: str, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows``."""
-        rows.write.mode("overwrite").parquet(self.path(table))
+        """Start a new generation of ``table`` holding exactly ``rows``."""
+        self.log.write(table, f"base-{new_id('g')}", rows)
+
+    def has_batch(self, table: str, batch: str) -> bool:
+        return self.log.has(table, f"{self._generation(table)}-load-{batch}")
+
+    def append_batch(self, table: str, batch: str, rows: DataFrame) -> None:
+        """Append ``rows`` as batch ``batch`` of the current generation, once."""
+        if not self.has_batch(table, batch):
+            self.log.write(table, f"{self._generation(table)}-load-{batch}", rows)
 
     def has(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+        return self._generation(table) is not None
 
 
 def copy_tables(spark: SparkSession, source_root: str, store_root: str, tables: list[str]) -> TableStore:
     """Write the given tables of a dataset root into a store (a full copy)."""
-    from cartlens.sources.tables import read_table
-
     store = TableStore(spark, store_root)
     for name in tables:
         store.write_table(name, read_table(spark, source_root, name))

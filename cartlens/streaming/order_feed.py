@@ -3,21 +3,23 @@ monthly revenue and per-customer activity kept up to date as records arrive.
 
 The winning record per order id (earliest received_at, then smallest
 ingest_id) lives in Spark's streaming state store, so each micro-batch looks up
-only its own ids.  Changed winners are handled by ``foreachBatch`` and written
-to folders named after the batch id, always replacing that folder: Structured
-Streaming replays a batch after a failure with the same id, records and state,
-and the handler reads only results of earlier batches, so a replay rewrites the
-same files and a restart neither loses nor repeats records.
+only its own ids.  Changed winners are handled by ``foreachBatch``, whose outputs
+are committed per batch id on a commit log (see ``plans.store``): Structured
+Streaming replays a batch after a failure with the same id, records and
+state, the handler reads only results of earlier batches, and a replay reuses
+whatever the batch already committed, so a restart neither loses nor repeats
+records and no file is ever removed.
 
 State under the state root::
 
     _checkpoint/winners/   offsets, commits and the state store of winners
     _checkpoint/rejected/  progress of the rejected-record sink
     rejected/              records set aside, with their reason (file sink)
-    updates/batch=<n>/     ids updated in the batch, with their winner
-    first/batch=<n>/       records that became the first of their order id
-    monthly/batch=<n>/     signed changes to monthly orders and revenue
-    customers/batch=<n>/   per-customer changes: deltas, or a reset after a replacement
+    results/updates/       per batch: ids updated in the batch, with their winner
+    results/first/         per batch: records that became the first of their order id
+    results/monthly/       per batch: signed changes to monthly orders and revenue
+    results/customers/     per batch: customer deltas, or a reset after a replacement
+    results/_commits/      which attempt of each batch output is the committed one
 
 A record replaces an earlier winner only when it arrived earlier, which
 happens when files are not read in arrival order; the replaced record is then
@@ -34,7 +36,7 @@ from pyspark.sql.types import DecimalType
 
 from cartlens.functions.dates import month_of
 from cartlens.plans.integrity import conform_order_feed
-from cartlens.plans.store import is_directory, path_exists
+from cartlens.plans.store import CommitLog, is_directory
 from cartlens.sources.schemas import ORDER_FEED
 
 RECORD = ["customer_id", "order_date", "order_amount", "payment_method"]
@@ -55,6 +57,7 @@ class OrderFeedState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, f"{self.root}/results")
 
     def part(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -62,14 +65,25 @@ class OrderFeedState:
     def checkpoint(self) -> str:
         return self.part("_checkpoint")
 
+    @staticmethod
+    def _part(batch: int) -> str:
+        return f"b{batch:012d}"
+
     def _before(self, name: str, batch: int) -> DataFrame | None:
-        """Rows of ``name`` written by batches before ``batch`` (None if none)."""
-        if not path_exists(self.spark, self.part(name)):
-            return None
-        return self.spark.read.parquet(self.part(name)).where(F.col("batch") < batch)
+        """Rows of ``name`` committed by batches before ``batch`` (None if none)."""
+        rows = self.log.read(name)
+        return None if rows is None else rows.where(F.col("part") < self._part(batch))
 
-    def _write(self, df: DataFrame, name: str, batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.part(name)}/batch={batch}")
+    def _write(self, df: DataFrame, name: str, batch: int, always: bool = False) -> DataFrame:
+        """Commit ``df`` as batch ``batch`` of ``name``; return the committed rows.
+
+        A replayed batch finds its earlier commit and reuses it, unless
+        ``always`` asks to write regardless (the rows are then the same).
+        """
+        part = self._part(batch)
+        if always or not self.log.has(name, part):
+            self.log.write(name, part, df)
+        return self.log.read_part(name, part)
 
     # -- the stream ------------------------------------------------------------
 
@@ -123,12 +137,12 @@ class OrderFeedState:
         common case touches nothing but the batch.  Batch times are assumed
         to increase, as the wall clock does.
         """
-        self._write(updates, "updates", batch)
-        u = self.spark.read.parquet(f"{self.part('updates')}/batch={batch}")
+        # The batch's own rows are always written: Spark requires a handler to
+        # consume every partition of a stateful batch, replays included.
+        u = self._write(updates, "updates", batch, always=True)
         from_batch = F.col("w._seen") == F.col("last_seen")
         changes = u.where(from_batch).select("order_id", *[F.col(f"w.{c}").alias(c) for c in _WINNER])
-        self._write(changes, "first", batch)
-        changes = self.spark.read.parquet(f"{self.part('first')}/batch={batch}").drop("batch")
+        changes = self._write(changes, "first", batch)
 
         improved = u.where(from_batch & (F.col("first_seen") < F.col("last_seen"))).select("order_id")
         earlier = self._before("first", batch)
@@ -183,7 +197,7 @@ class OrderFeedState:
         A customer left with no order gets a row with zero orders, which
         hides the customer from the activity table.
         """
-        winners = first_records(self.spark.read.parquet(self.part("first")).where(F.col("batch") <= batch))
+        winners = first_records(self.log.read("first").where(F.col("part") <= self._part(batch)))
         totals = (
             winners.join(customers, "customer_id", "left_semi")
             .groupBy("customer_id")
@@ -206,7 +220,7 @@ class OrderFeedState:
 
     def first_records(self) -> DataFrame:
         """One typed record per order id: the earliest to arrive."""
-        return first_records(self.spark.read.parquet(self.part("first"))).select(
+        return first_records(self.log.read("first")).select(
             "order_id", *RECORD, "received_at"
         )
 
@@ -216,7 +230,7 @@ class OrderFeedState:
 
     def monthly_revenue(self) -> DataFrame:
         """Orders and revenue per calendar month of the first records."""
-        d = self.spark.read.parquet(self.part("monthly"))
+        d = self.log.read("monthly")
         return (
             d.groupBy("month")
             .agg(
@@ -233,10 +247,10 @@ class OrderFeedState:
         Merges the customer log: a customer's latest 'reset' row, if any,
         plus the delta rows of later batches.
         """
-        rows = self.spark.read.parquet(self.part("customers"))
-        reset_at = F.max(F.when(F.col("kind") == "reset", F.col("batch"))).over(Window.partitionBy("customer_id"))
-        keep = F.when(F.col("kind") == "reset", F.col("batch") == F.col("_reset")).otherwise(
-            F.col("_reset").isNull() | (F.col("batch") > F.col("_reset"))
+        rows = self.log.read("customers")
+        reset_at = F.max(F.when(F.col("kind") == "reset", F.col("part"))).over(Window.partitionBy("customer_id"))
+        keep = F.when(F.col("kind") == "reset", F.col("part") == F.col("_reset")).otherwise(
+            F.col("_reset").isNull() | (F.col("part") > F.col("_reset"))
         )
         return (
             rows.withColumn("_reset", reset_at)
