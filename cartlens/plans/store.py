@@ -69,24 +69,39 @@ def batch_id(df: DataFrame, key: str = "ingest_id") -> str:
 
 
 class CommitLog:
-    """Named datasets in parts, each part written once and committed by a log row."""
+    """Named datasets in parts, each part written once and committed by a log row.
+
+    The log is small metadata (one row per write), so it is read once into
+    the driver and kept current with this instance's own commits; data is
+    then read from exactly the committed attempt folders.  One writer per
+    root at a time is assumed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[tuple[str, str, str]] | None = None
 
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self, name: str) -> DataFrame:
-        """The committed attempt of every part of ``name`` (the latest, if repeated)."""
-        if not path_exists(self.spark, self._log_path()):
-            return self.spark.createDataFrame([], "part string, attempt string")
-        log = self.spark.read.schema(_COMMITS).parquet(self._log_path())
-        return log.where(F.col("name") == name).groupBy("part").agg(F.max("attempt").alias("attempt"))
+    def _log(self) -> list[tuple[str, str, str]]:
+        if self._entries is None:
+            path = self._log_path()
+            rows = self.spark.read.schema(_COMMITS).parquet(path).collect() if path_exists(self.spark, path) else []
+            self._entries = [(r["name"], r["part"], r["attempt"]) for r in rows]
+        return self._entries
+
+    def committed(self, name: str) -> dict[str, str]:
+        """Committed attempt of every part of ``name`` (the latest, if repeated)."""
+        out: dict[str, str] = {}
+        for n, part, attempt in self._log():
+            if n == name and attempt > out.get(part, ""):
+                out[part] = attempt
+        return out
 
     def has(self, name: str, part: str) -> bool:
-        return self.commits(name).where(F.col("part") == part).limit(1).count() > 0
+        return part in self.committed(name)
 
     def write(self, name: str, part: str, rows: DataFrame) -> None:
         """Write ``rows`` as ``part`` of ``name`` in a new attempt, then commit it."""
@@ -95,28 +110,26 @@ class CommitLog:
         self.spark.createDataFrame([(name, part, attempt)], _COMMITS).coalesce(1).write.mode("append").parquet(
             self._log_path()
         )
+        self._log().append((name, part, attempt))
 
-    def read(self, name: str, schema: StructType | None = None, parts: DataFrame | None = None) -> DataFrame | None:
+    def read(self, name: str, schema: StructType | None = None, parts=None) -> DataFrame | None:
         """Committed rows of ``name`` with a ``part`` column, or None if nothing is committed.
 
-        ``parts`` (a DataFrame with a ``part`` column) limits the parts read.
+        ``parts`` (a collection of part names) limits the parts read.
         """
         folder = f"{self.root}/{name}"
-        commits = self.commits(name)
-        if parts is not None:
-            commits = commits.join(parts, "part", "left_semi")
-        if not path_exists(self.spark, folder) or commits.limit(1).count() == 0:
+        chosen = {p: a for p, a in self.committed(name).items() if parts is None or p in parts}
+        if not chosen:
             return None
+        paths = [f"{folder}/part={p}/attempt={a}" for p, a in sorted(chosen.items())]
         reader = self.spark.read.option("basePath", folder)
         if schema is not None:
             reader = reader.schema(StructType(schema.fields + StructType.fromDDL("part string, attempt string").fields))
-        rows = reader.parquet(folder)
-        return rows.join(commits, ["part", "attempt"], "left_semi").drop("attempt")
+        return reader.parquet(*paths).drop("attempt")
 
     def read_part(self, name: str, part: str, schema: StructType | None = None) -> DataFrame | None:
         """Committed rows of one part (without the ``part`` column), or None."""
-        one = self.spark.createDataFrame([(part,)], "part string")
-        rows = self.read(name, schema, one)
+        rows = self.read(name, schema, {part})
         return None if rows is None else rows.drop("part")
 
 
@@ -130,19 +143,15 @@ class TableStore:
         self.ledger = CommitLog(spark, f"{self.root}/ledger")
 
     def _generation(self, table: str) -> str | None:
-        bases = self.log.commits(table).where(F.col("part").startswith("base-"))
-        latest = bases.agg(F.max("part").alias("p")).first()["p"]
-        return None if latest is None else latest.removeprefix("base-")
-
-    def _current_parts(self, table: str) -> DataFrame:
-        gen = self._generation(table)
-        parts = self.log.commits(table).select("part")
-        return parts.where((F.col("part") == f"base-{gen}") | F.col("part").startswith(f"{gen}-load-"))
+        bases = [p for p in self.log.committed(table) if p.startswith("base-")]
+        return max(bases).removeprefix("base-") if bases else None
 
     def read(self, table: str) -> DataFrame:
         """The current generation of ``table``: its base plus the batches appended to it."""
         schema = SCHEMAS.get(table)
-        rows = self.log.read(table, schema, self._current_parts(table))
+        gen = self._generation(table)
+        parts = {p for p in self.log.committed(table) if p == f"base-{gen}" or p.startswith(f"{gen}-load-")}
+        rows = self.log.read(table, schema, parts) if gen is not None else None
         if rows is None:
             if schema is None:
                 raise ValueError(f"table {table} has no committed data")
