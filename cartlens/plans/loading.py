@@ -329,10 +329,24 @@ def refresh_customer_rollup(spark: SparkSession, accepted: DataFrame, store: Tab
     """Merge the orders of an accepted batch into the stored summary.
 
     The batch's own per-customer summary is committed once as that batch of
-    the summary table; applying the same batch again finds it committed and
+    the summary table, and the batch is then recorded as applied in the
+    ledger; applying the same batch again, before or after a compaction,
     adds nothing.  Customers the batch does not touch keep their rows.
     """
-    store.append_batch("customer_rollup", batch, customer_rollup(accepted).select(*CUSTOMER_ROLLUP_COLUMNS))
+    applied = ("customer_rollup-applied", f"b{batch}")
+    if not store.ledger.has(*applied):
+        store.append_batch("customer_rollup", batch, customer_rollup(accepted).select(*CUSTOMER_ROLLUP_COLUMNS))
+        store.ledger.write(*applied, spark.createDataFrame([(batch,)], "batch string"))
+    return read_customer_rollup(store)
+
+
+def compact_customer_rollup(store: TableStore) -> DataFrame:
+    """Fold the summary's base and applied batches into a new base generation.
+
+    Later reads then scan one row per customer instead of merging every
+    batch; the earlier files stay on disk, unread.
+    """
+    store.write_table("customer_rollup", read_customer_rollup(store))
     return read_customer_rollup(store)
 
 

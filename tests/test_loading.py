@@ -128,3 +128,36 @@ def test_append_rows_checks_line_references(spark):
     assert not result.accepted
     assert [(r.order_item_id, r.violation) for r in result.violations.collect()] == [(101, "unknown_order")]
     assert store.read("purchase_lines").count() == 12
+
+
+def test_uncommitted_attempts_are_ignored_and_generations_replace(spark):
+    from cartlens.plans.store import CommitLog
+
+    root = tempfile.mkdtemp(prefix="log-")
+    log = CommitLog(spark, root)
+    rows = spark.createDataFrame([(1,), (2,)], "x long")
+    log.write("t", "p1", rows)
+    # An attempt written without a commit, as a stopped job would leave it.
+    rows.write.parquet(f"{root}/t/part=p1/attempt=a99999999999999999999zzzz")
+    rows.write.parquet(f"{root}/t/part=p2/attempt=a1")
+    assert sorted(r.x for r in CommitLog(spark, root).read("t").collect()) == [1, 2]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    seed = seed_tables(spark)
+    store.write_table("shoppers", seed["shoppers"])
+    store.write_table("shoppers", seed["shoppers"].limit(3))
+    assert store.read("shoppers").count() == 3
+
+
+def test_rollup_batch_applies_once_across_compaction(spark):
+    seed = seed_tables(spark)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    base = seed["purchases"].where("order_id <= 106")
+    batch = seed["purchases"].where("order_id > 106")
+    loading.write_customer_rollup(base, store)
+    first = sorted(map(repr, loading.refresh_customer_rollup(spark, batch, store, "b1").collect()))
+    compacted = sorted(map(repr, loading.compact_customer_rollup(store).collect()))
+    again = sorted(map(repr, loading.refresh_customer_rollup(spark, batch, store, "b1").collect()))
+    from cartlens.operators.rollups import customer_rollup
+
+    want = sorted(map(repr, customer_rollup(seed["purchases"]).collect()))
+    assert first == compacted == again == want
