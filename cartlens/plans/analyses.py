@@ -2,7 +2,7 @@
 analysis.  Each function takes ``(spark, root)`` and returns a lazy DataFrame,
 so it can be collected, written or composed further.
 
-Parameters default to the values of the original analyses (tiers at 1,000 and
+Parameters default to the standard report values (tiers at 1,000 and
 3,000, 60 idle days, top 10, a 5-point retention uplift).
 """
 

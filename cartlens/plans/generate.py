@@ -165,7 +165,7 @@ def seed_and_generate_dataset(
     """Run the whole data script against a store.
 
     Inserts the hand-written starter rows, empties all three tables (the
-    starter rows are discarded, as in the original script), then generates
+    starter rows are discarded, as the script always did), then generates
     customers, orders and order lines.  Returns each table's final row count.
     """
     for name, df in seed_tables(spark).items():
