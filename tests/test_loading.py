@@ -7,6 +7,8 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from cartlens.plans import integrity as ig
 from cartlens.plans import loading
 from cartlens.plans.generate import seed_tables
@@ -161,3 +163,26 @@ def test_rollup_batch_applies_once_across_compaction(spark):
 
     want = sorted(map(repr, customer_rollup(seed["purchases"]).collect()))
     assert first == compacted == again == want
+
+
+def test_dry_run_predicts_the_loads(spark):
+    import os
+
+    from cartlens.plans.store import copy_tables
+    from cartlens.sources import tables as t
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    predicted = {
+        (r.table_name, r.decision): r.records
+        for r in loading.feed_load_summary(
+            t.shopper_feed(spark, folder), t.order_feed(spark, folder), t.shoppers(spark, folder), t.purchases(spark, folder)
+        ).collect()
+    }
+    store = copy_tables(spark, folder, tempfile.mkdtemp(prefix="store-"), ["shoppers", "purchases"])
+    signups = loading.load_shoppers(spark, t.shopper_feed(spark, folder), store)
+    orders = loading.load_order_feed(spark, t.order_feed(spark, folder), store)
+    for table, result in (("shoppers", signups), ("purchases", orders)):
+        assert result.accepted.count() == predicted.get((table, "accepted"), 0)
+        reasons = {r.reason: r.n for r in result.quarantine.groupBy("reason").agg(F.count("*").alias("n")).collect()}
+        want = {d: n for (tb, d), n in predicted.items() if tb == table and d not in ("accepted", "repeat")}
+        assert reasons == want
