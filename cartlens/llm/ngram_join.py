@@ -5,7 +5,7 @@ part of their sets is at least a given share of the union.  The join never
 compares all pairs, and loses none that is linked:
 
 1. Of each set, only the rarest n-grams are looked up: so many that a linked
-   document must hold one of them.  Documents that share one there are possible
+   document must hold some of them.  Documents that share enough there are possible
    partners; most documents have none and need no further work.
 2. Possible partners are partitioned into groups around their most common
    n-gram, in blocks of bounded size.  A block keeps its token-group matrix:
@@ -59,7 +59,8 @@ def ngram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         grams = mix(grams)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if b - a >= words:
-                yield np.unique(grams[a : b - words + 1])
+                own = np.sort(grams[a : b - words + 1])
+                yield own[np.append(True, own[1:] != own[:-1])]
             elif b > a:
                 yield mix((hashes[a:b] * weights[: b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:
@@ -67,7 +68,7 @@ def ngram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def _set_id(grams: np.ndarray) -> np.uint64:
-    return mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams)))[0]
+    return mix(grams.sum(keepdims=True) + np.uint64(len(grams)))[0]
 
 
 def _needed(size, similarity: int):
@@ -75,6 +76,14 @@ def _needed(size, similarity: int):
     return (similarity * size + 99) // 100
 
 
+def _looked_up(size):
+    """How many of the rarest n-grams linked sets have in common at least, of those looked up.
+
+    Looking up a few more than one has to tells chance partners from linked ones.
+    """
+    return 1 + size // 32
+
+
 def _distinct_sets(batches, words: int) -> Iterator[tuple[np.uint64, np.ndarray]]:
     """The non-empty sets of a partition, equal ones once."""
     seen = set()
@@ -164,7 +173,7 @@ def _shared_tokens(
 
     def rarest(grams: np.ndarray) -> np.ndarray:
         size = len(grams)
-        take = size - _needed(size, similarity) + 1
+        take = size - _needed(size, similarity) + _looked_up(size)
         hits = np.flatnonzero(maybe[grams & np.uint64(len(maybe) - 1)])
         if len(hits) and len(often):
             bucket, low = _split(grams[hits], buckets)
@@ -288,11 +297,35 @@ def _ask_blocks(similarity: int) -> Callable[[pa.Table], pa.Table]:
     return links
 
 
+def _possible_partners(shared: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Drop sets that share too few n-grams for any link, then n-grams left with one set.
+
+    A partner has at least ``similarity`` percent of a set's size, so ``least`` n-grams
+    looked up are common to both.
+    """
+    least = F.lit(1) + F.floor(F.floor((F.col("size") * similarity + 99) / 100) / 32)
+    sizes = sets.select("set_id", F.col("n").alias("size"))
+    kept = (
+        shared.groupBy("set_id")
+        .agg(F.count("*").alias("common"))
+        .join(sizes, "set_id")
+        .select("set_id", "common", least.alias("least"))
+        .where("common >= least")
+    )
+    kept = materialize(shared.select("token", "set_id").join(kept.drop("common"), "set_id"))
+    counts = kept.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    return kept.join(counts, "token")
+
+
 def _link_sets(shared: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
     """Rows (node, root): sets connected by links with a set of a smaller number."""
     # Groups of similar sets: those with the same most common n-gram, in blocks.
-    group = shared.groupBy("set_id").agg(F.max(F.struct("n", "token"))["token"].alias("group_id"))
-    group = materialize(group)
+    group = materialize(
+        shared.groupBy("set_id")
+        .agg(F.max(F.struct("n", "token"))["token"].alias("group_id"), F.count("*").alias("common"), F.max("least").alias("least"))
+        .where("common >= least")
+        .select("set_id", "group_id")
+    )
     sizes = materialize(group.groupBy("group_id").agg(F.count("*").alias("size"), F.min("set_id").alias("pivot")))
     blocks = F.ceil(F.col("size") / BLOCK)
     members = materialize(
@@ -351,28 +384,30 @@ def _link_sets(shared: DataFrame, texts: DataFrame, words: int, similarity: int)
     )
     members = materialize(members)
 
-    # Links between blocks: a set asks the other blocks that share one of its rarest
-    # n-grams and hold a member there of a larger connected group than its own.
+    # Links between blocks: a set asks the other blocks that share enough of its rarest
+    # n-grams with members of larger connected groups than its own.
     counted = materialize(members.groupBy("root").agg(F.count("*").alias("connected")))
     placed = materialize(
         attach(members, counted, "root", "connected", "set_id")
         .select("set_id", "group_id", "block", F.struct("connected", "root").alias("rank"))
-        .join(shared.select("token", "set_id"), "set_id")
+        .join(shared.select("token", "set_id", "least"), "set_id")
     )
     holding = placed.groupBy("token", "group_id", "block").agg(
-        F.max("rank").alias("largest"), F.min("rank").alias("smallest")
+        F.max("rank").alias("largest")
     )
     several = holding.groupBy("token").agg(F.max("largest").alias("top"), F.count("*").alias("blocks"))
     asking = (
         placed.join(several.where("blocks > 1"), "token")
         .where("rank < top")
-        .select("token", "set_id", "rank", F.col("group_id").alias("own_group"), F.col("block").alias("own_block"))
+        .select("token", "set_id", "least", "rank", F.col("group_id").alias("own_group"), F.col("block").alias("own_block"))
     )
     asked = materialize(
         asking.join(holding, "token")
         .where("largest > rank and not (group_id = own_group and block = own_block)")
-        .select("set_id", "group_id", "block", F.col("rank.root").alias("root"))
-        .distinct()
+        .groupBy("set_id", "group_id", "block", F.col("rank.root").alias("root"))
+        .agg(F.count("*").alias("common"), F.max("least").alias("least"))
+        .where("common >= least")
+        .drop("common", "least")
     )
     parts = asked.groupBy("group_id", "block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     queries = asked.join(parts, ["group_id", "block"]).select(
@@ -435,6 +470,7 @@ def near_duplicates(
     texts = rows.select("text")
     frequent = _frequent_tokens(texts, words, buckets)
     shared = materialize(_shared_tokens(texts, words, similarity, buckets, frequent))
+    shared = materialize(_possible_partners(shared, sets, similarity))
     roots = _link_sets(shared, texts, words, similarity).withColumnRenamed("node", "set_id")
 
     placed = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

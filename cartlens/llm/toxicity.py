@@ -19,7 +19,7 @@ from cartlens.llm.words import NON_LETTERS, text_slices, word_hashes
 #: Slots that words are hashed to.
 SLOTS = 1 << 20
 #: Labelled documents the model is fitted on, at most: those with the smallest hashed ids.
-FIT_ROWS = 20_000
+FIT_ROWS = 10_000
 #: A toxic document that is missed counts as so many clean ones that are accused.
 MISS_COST = 5.0
 #: Bytes of one text that fitting looks at. Scoring always reads whole texts.
