@@ -42,7 +42,7 @@ BLOCK = 2048
 #: N-grams in one partition of the look-up, on average.
 BUCKET_TOKENS = 1 << 20
 #: Look-up entries a task keeps before it hands them on.
-_FLUSH = 1 << 20
+_FLUSH = 1 << 19
 _MEMBER_BITS = 23
 
 

@@ -9,7 +9,9 @@ sequences with equal room, so both are handled in bulk.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,21 @@ REMEMBERED_WORDS = 400_000
 PACKED_TOGETHER = 100_000
 
 
+#: A full stop or comma after a word is a token of its own, so it can be told apart first.
+_ENDING = re.compile(rb"(?<=[a-z0-9])[.,](?=[ \n]|$)")
+
+
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that never joins text across white space.
+    """Token ids of texts by a tokenizer that lower-cases, and splits at white space and punctuation.
 
     Each distinct word is tokenized once; texts are put together from those ids.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -43,30 +52,40 @@ class WordTokenizer:
         self.lengths = np.zeros(0, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
-        lengths = np.array([len(x) for x in ids], np.int64)
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words)), strict=True))
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = [i for i, text in enumerate(texts) if text.isalpha()]
+        # Words of letters go in one text; each ends with the one token that closes a word.
+        joined = self.tokenizer.encode_batch_fast([" ".join(texts[i] for i in plain)], add_special_tokens=False)
+        ids = np.array(joined[0].ids, np.uint32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(plain):
+            plain, ids, ends = [], ids[:0], ends[:0]
+        rest = sorted(set(range(len(words))).difference(plain))
+        found = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
+        parts = [np.array(x.ids, np.uint32) for x in found]
+        lengths = np.concatenate([np.diff(ends, prepend=0), np.array([len(x) for x in parts], np.int64)])
+        order = (words[i] for i in [*plain, *rest])
+        self.codes.update(zip(order, range(len(self.codes), len(self.codes) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in ids)])
+        self.ids = np.concatenate([self.ids, ids, *parts])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each UTF-8 text."""
         if len(self.codes) > REMEMBERED_WORDS:
             self.forget()
-        words = [text.split() for text in texts]
+        # Special tokens are written <|...|> and case matters in them.
+        words = [(text if b"<|" in text else _ENDING.sub(rb" \g<0>", text.lower())).split() for text in texts]
         new = set().union(*words).difference(self.codes)
         if new:
             self._learn(sorted(new))
-        out = []
-        for own in words:
-            codes = np.fromiter(map(self.codes.__getitem__, own), np.int64, len(own))
-            lengths = self.lengths[codes]
-            ends = np.cumsum(lengths)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self.ids[np.repeat(self.starts[codes] - ends + lengths, lengths) + np.arange(total)])
-        return out
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64)
+        lengths = self.lengths[codes]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[codes] - ends + lengths, lengths)
+        places += np.arange(len(places))
+        bounds = np.append(0, ends)[np.cumsum([len(own) for own in words])]
+        return np.split(self.ids[places], bounds[:-1]) if texts else []
 
 
 def token_pieces(
@@ -76,7 +95,7 @@ def token_pieces(
 
     Returns one row per piece: the id, ``piece`` (from 0), ``start`` (ids of the text before
     it), ``length`` and ``ids`` (little-endian unsigned 32-bit).  A null or empty text is its
-    end id alone.  ``tokenizer_file`` must split at white space and exist on every worker.
+    end id alone.  ``tokenizer_file`` must lower-case, split words as ``WordTokenizer`` does, and exist on every worker.
     """
 
     def pieces(batches):

@@ -7,6 +7,7 @@ insult next to a mention of a group can count more than both on their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,15 +27,13 @@ MISS_COST = 5.0
 FIT_BYTES = 1 << 20
 
 
-def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word slots of each text and their rows, in the order of rows."""
-    slots, rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for first, _, data, offsets in text_slices(texts):
-        hashes, row = word_hashes(data, offsets, NON_LETTERS)
-        both = np.unique((row << 20) | (hashes & np.uint64(SLOTS - 1)).astype(np.int64))
-        slots.append(both & (SLOTS - 1))
-        rows.append((both >> 20) + first)
-    return np.concatenate(slots), np.concatenate(rows)
+def word_slots(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For runs of texts: how many, their distinct word slots, and the text of each slot."""
+    for first, end, data, offsets in text_slices(texts):
+        hashes, rows = word_hashes(data, offsets, NON_LETTERS)
+        both = np.sort((rows << 20) | (hashes & np.uint64(SLOTS - 1)).astype(np.int64))
+        both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+        yield end - first, both & (SLOTS - 1), both >> 20
 
 
 @dataclass
@@ -114,10 +113,11 @@ class FactorizationMachine:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Score of each text: 0.5 where accusing and clearing it cost the same on average."""
-        slots, rows = word_slots(texts)
-        known = self.scale[slots] > 0
-        margin, _ = self._margins(slots[known], rows[known], len(texts))
-        return 1 / (1 + np.exp(-margin) / MISS_COST)
+        margins = [np.zeros(0)]
+        for n, slots, rows in word_slots(texts):
+            known = self.scale[slots] > 0
+            margins.append(self._margins(slots[known], rows[known], n)[0])
+        return 1 / (1 + np.exp(-np.concatenate(margins)) / MISS_COST)
 
 
 def held_out(id_col: str = "doc_id"):
@@ -141,9 +141,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def features(batches):
         for batch in batches:
-            slots, row = word_slots(batch.column("_text"))
-            bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            parts = [slots[a:b].astype(np.int32).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            parts = []
+            for n, slots, rows in word_slots(batch.column("_text")):
+                own = np.split(slots.astype(np.int32), np.searchsorted(rows, np.arange(1, n)))
+                parts += [x.tobytes() for x in own]
             yield pa.RecordBatch.from_pydict({"_id": batch.column("_id"), "_label": batch.column("_label"), "_slots": pa.array(parts, pa.binary())})
 
     found = (
