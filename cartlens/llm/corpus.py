@@ -10,12 +10,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.llm.exact_dedup import exact_duplicates
+from cartlens.llm.main_text import extract_main_text
 from cartlens.llm.mixing import mix_sources
+from cartlens.llm.neighbours import nearest_neighbours
 from cartlens.llm.ngram_join import near_duplicates
 from cartlens.llm.packing import packed_documents
+from cartlens.llm.secrets import secret_summary
+from cartlens.llm.token_counts import token_counts
 from cartlens.llm.toxicity import toxicity_scores
+from cartlens.llm.url_filter import judge_urls
+
+#: Hosts and starts of paths that are decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +59,29 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as tokens in training sequences of at most 2048."""
     return packed_documents(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), capacity=2048)
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest_neighbours(table(spark, root, "embeddings"), k=20, every=20)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    pages = extract_main_text(table(spark, root, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary of 32,000 pieces."""
+    return token_counts(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to keep, by their addresses."""
+    return judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_summary(table(spark, root, "documents"))
