@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from cartlens.llm.words import text_slices
 from cartlens.plans.storage import materialize
 
-#: Words whose ids a task remembers before it starts afresh.
+#: Words whose ids a worker remembers; beyond, it keeps the half it met first, where common words are.
 REMEMBERED_WORDS = 400_000
 #: Pieces packed together by one task, on average. Each task may leave one sequence part empty.
 PACKED_TOGETHER = 100_000
@@ -43,14 +44,17 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
         self.codes: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
+    def _forget(self) -> None:
+        kept = REMEMBERED_WORDS // 2
+        self.codes = {word: code for word, code in self.codes.items() if code < kept}
+        self.starts, self.lengths = self.starts[:kept], self.lengths[:kept]
+        self.ids = self.ids[: int(self.starts[-1] + self.lengths[-1])]
+
     def _learn(self, words: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
         plain = [i for i, text in enumerate(texts) if text.isalpha()]
@@ -73,13 +77,15 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each UTF-8 text."""
         if len(self.codes) > REMEMBERED_WORDS:
-            self.forget()
+            self._forget()
         # Special tokens are written <|...|> and case matters in them.
         words = [(text if b"<|" in text else _ENDING.sub(rb" \g<0>", text.lower())).split() for text in texts]
-        new = set().union(*words).difference(self.codes)
-        if new:
-            self._learn(sorted(new))
-        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64)
+        flat = list(chain.from_iterable(words))
+        codes = list(map(self.codes.get, flat))
+        if None in codes:
+            self._learn(sorted({word for word, code in zip(flat, codes, strict=True) if code is None}))
+            codes = [self.codes[word] if code is None else code for word, code in zip(flat, codes, strict=True)]
+        codes = np.array(codes, np.int64)
         lengths = self.lengths[codes]
         ends = np.cumsum(lengths)
         places = np.repeat(self.starts[codes] - ends + lengths, lengths)
@@ -88,6 +94,12 @@ class WordTokenizer:
         return np.split(self.ids[places], bounds[:-1]) if texts else []
 
 
+@lru_cache(1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with its words for the later tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -99,7 +111,7 @@ def token_pieces(
     """
 
     def pieces(batches):
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file)
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
                 raw = data.tobytes()

@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable
+from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -18,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose counts a task remembers before it starts afresh.
+#: Words whose counts a worker remembers; beyond, it keeps the half it met first, where common words are.
 REMEMBERED_WORDS = 400_000
 #: White space besides the ASCII characters that split words.
 _OTHER_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -81,13 +83,19 @@ class UnigramCounter:
         """Pieces of a UTF-8 text."""
         words = text.split()
         if len(self.counts) > REMEMBERED_WORDS:
-            self.counts.clear()
+            self.counts = dict(islice(self.counts.items(), REMEMBERED_WORDS // 2))
         for word in set(words).difference(self.counts):
             parts = _OTHER_SPACE.split(word.decode("utf-8", "replace"))
             self.counts[word] = sum(self.count_word(part) for part in parts if part)
         return sum(map(self.counts.__getitem__, words))
 
 
+@lru_cache(1)
+def unigram_counter(model_file: str) -> UnigramCounter:
+    """The counter of a vocabulary file, kept with its words for the later tasks of a Python worker."""
+    return UnigramCounter(ranked_vocabulary(model_file))
+
+
 def token_counts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id and ``n_tokens`` of the whole text (0 for null or blank).
 
@@ -95,7 +103,7 @@ def token_counts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     """
 
     def count(batches):
-        counter = UnigramCounter(ranked_vocabulary(model_file))
+        counter = unigram_counter(model_file)
         for batch in batches:
             counts = [counter.count(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_pydict({id_col: batch.column(0), "n_tokens": pa.array(counts, pa.int64())})
