@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.plans.storage import materialize
@@ -22,6 +22,8 @@ from cartlens.plans.storage import materialize
 MAX_PATTERNS = 100_000
 #: Ranges of the seeded order in which sums are taken before single documents are.
 RANGES = 4096
+#: How often the choice goes on after a document that was too large for what was left.
+ROUNDS = 3
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> np.ndarray:
@@ -97,56 +99,64 @@ def choose_documents(docs: DataFrame, quotas: DataFrame, copies: int, seed: int,
 
     ``docs`` has columns ``group``, ``size`` and the id; ``quotas`` has one row per
     ``group`` and its ``quota``, with at most ``MAX_PATTERNS`` groups.  Every document
-    is taken as often as all can be, and those first in the order once more.  Words
-    are summed over ranges of the order first; only the range where a quota ends is
-    looked at by document.  Then one more document may change sides to close the gap.
+    is taken as often as all can be; some are taken once more, to fill what is left.  A
+    document too large for the gap that is left ends a round, and the next round goes on
+    with those that still fit.
     """
     order = F.xxhash64(F.lit(seed), F.col(id_col), F.col("size"))
-    ranged = docs.withColumn("_order", order).withColumn("_range", F.pmod(F.shiftright("_order", 20), F.lit(RANGES)))
-    ranges = ranged.groupBy("group", "_range").agg(F.sum("size").alias("words"))
-    before = "sum(words) over (partition by group order by _range rows between unbounded preceding and 1 preceding)"
-    placed = materialize(
-        ranges.withColumn("before", F.coalesce(F.expr(before), F.lit(0)))
-        .withColumn("all", F.expr("sum(words) over (partition by group)"))
-        .join(F.broadcast(quotas), "group")
-        # Copies that everyone gets, and words to take once more.
-        .withColumn("base", F.when(F.col("all") > 0, F.least(F.floor(F.col("quota") / F.col("all")), F.lit(copies))).otherwise(0))
-        .withColumn("extra", F.when(F.col("base") < copies, F.col("quota") - F.col("base") * F.col("all")).otherwise(0.0))
+    words = docs.groupBy("group").agg(F.sum("size").alias("words")).join(F.broadcast(quotas), "group")
+    base = F.when(F.col("words") > 0, F.least(F.floor(F.col("quota") / F.col("words")), F.lit(copies))).otherwise(0)
+    gaps = materialize(
+        words.withColumn("base", base).withColumn(
+            "gap", F.when(F.col("base") < copies, F.col("quota") - F.col("base") * F.col("words")).otherwise(0.0)
+        )
     )
-    cut = materialize(
-        placed.where("before < extra and before + words >= extra")
-        .groupBy("group")
-        .agg(F.min("_range").alias("cut"), F.min("before").alias("before"), F.min("extra").alias("extra"), F.min("base").alias("base"))
-    )
-    # Groups without a cut take no document once more.
-    whole = placed.groupBy("group").agg(F.min("base").alias("base"))
-    cuts = whole.join(cut.drop("base"), "group", "left")
-    marked = ranged.join(F.broadcast(cuts), "group")
-    running = (
-        "before + sum(size) over (partition by group order by _order, `{0}` rows between unbounded preceding and current row)"
-    ).format(id_col)
-    edge = materialize(
-        marked.where("_range = cut").withColumn("_sum", F.expr(running)).select("group", "_order", id_col, "size", "_sum", "extra")
-    )
-    last = edge.where("_sum <= extra").groupBy("group").agg(
-        F.max(F.struct("_order", F.col(id_col).alias("id"))).alias("last"), F.max("_sum").alias("reached")
+    # Documents that matter much for a gap go first, so that small ones can even it out.
+    place = F.when(F.col("size") * 20 > F.col("gap"), 0).otherwise(1 + F.pmod(F.shiftright(order, 20), F.lit(RANGES)))
+    chosen = docs.join(F.broadcast(gaps), "group").select(
+        *docs.columns, "base", order.alias("_order"), place.alias("_range"), F.lit(0).alias("_more")
     )
-    cuts = materialize(cuts.join(last, "group", "left").withColumn("reached", F.coalesce("reached", "before")))
-    inside = (F.col("_range") < F.col("cut")) | (
-        (F.col("_range") == F.col("cut"))
-        & F.coalesce(F.struct("_order", F.col(id_col).alias("id")) <= F.col("last"), F.lit(False))
-    )
-    chosen = ranged.join(F.broadcast(cuts), "group").withColumn("_in", F.coalesce(inside, F.lit(False)))
-    gap = F.abs(F.col("extra") - F.col("reached") - F.col("size"))
-    closing = materialize(
-        chosen.where(~F.col("_in") & (gap < F.col("extra") - F.col("reached")))
+    gaps = gaps.select("group", "gap")
+    for _ in range(ROUNDS):
+        chosen, gaps = _fill(chosen, gaps, id_col)
+    return chosen.withColumn("copies", (F.col("base") + F.col("_more")).cast("int"))
+
+
+def _fill(docs: DataFrame, gaps: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """One round: mark documents in order until the next would exceed its group's gap.
+
+    Words are summed over ranges of the order first; only the range where a gap is
+    filled is looked at by document.
+    """
+    fits = (F.col("_more") == 0) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    open_ = docs.join(F.broadcast(gaps), "group").where(fits)
+    upto = Window.partitionBy("group").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    cuts = (
+        open_.groupBy("group", "_range", "gap")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("upto", F.sum("words").over(upto))
+        .where("upto > gap")
         .groupBy("group")
-        .agg(F.min(F.struct(gap.alias("gap"), F.col("_order").alias("o"), F.col(id_col).alias("id"))).alias("one"))
+        .agg(F.min(F.struct(F.col("_range").alias("cut"), (F.col("upto") - F.col("words")).alias("before"))).alias("c"))
+        .select("group", "c.*")
     )
-    one = F.struct(gap, F.col("_order"), F.col(id_col)) == F.struct("one.gap", "one.o", "one.id")
-    return chosen.join(F.broadcast(closing), "group", "left").withColumn(
-        "copies", (F.col("base") + (F.col("_in") | F.coalesce(one, F.lit(False))).cast("long")).cast("int")
+    cuts = materialize(cuts)
+    by_order = Window.partitionBy("group").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, 0)
+    last = (
+        open_.join(F.broadcast(cuts), "group")
+        .where("_range = cut")
+        .withColumn("upto", F.col("before") + F.sum("size").over(by_order))
+        .where("upto <= gap")
+        .groupBy("group")
+        .agg(F.max(F.struct("_order", F.col(id_col).alias("id"))).alias("last"))
     )
+    ends = materialize(gaps.join(cuts, "group", "left").join(last, "group", "left"))
+    within = F.struct("_order", F.col(id_col).alias("id")) <= F.col("last")
+    now = fits & (F.col("cut").isNull() | (F.col("_range") < F.col("cut")) | ((F.col("_range") == F.col("cut")) & F.coalesce(within, F.lit(False))))
+    marked = materialize(docs.join(F.broadcast(ends), "group").withColumn("_now", now))
+    taken = marked.where("_now").groupBy("group").agg(F.sum("size").alias("taken"))
+    left = gaps.join(taken, "group", "left").select("group", (F.col("gap") - F.coalesce("taken", F.lit(0))).alias("gap"))
+    return marked.withColumn("_more", F.col("_more") + F.col("_now").cast("int")).select(docs.columns), materialize(left)
 
 
 def word_count(text: Column) -> Column:

@@ -134,7 +134,7 @@ def nearest_neighbours(
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = table.select(F.col(id_col).cast("long").alias("vec_id"), values.alias("vector")).where(usable & F.col("vec_id").isNotNull())
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).toArrow().column("vector").to_pylist()
-    size = max(map(len, sample), default=0)
+    size = max(map(len, sample), default=1)
     vectors = np.array([x for x in sample if len(x) == size], float).reshape(-1, size)
     parts = max(1, min(parts, len(vectors) // (4 * k)))
     router, visits = learn_partitions(vectors, k, parts) if parts > 1 else (None, 1)
