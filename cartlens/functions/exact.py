@@ -66,6 +66,14 @@ def mean(total: Column, count: Column) -> Column:
     return round_ratio(total, count)
 
 
+def exact_decimal(value, digits: int, scale: int) -> Column:
+    """``value`` as a DECIMAL(digits, scale) literal; an error if that would drop a digit."""
+    number = Decimal(str(value))
+    if number != round(number, scale) or abs(number) >= Decimal(10) ** (digits - scale):
+        raise ValueError(f"{value} does not fit {digits} digits with {scale} decimal places")
+    return F.lit(number).cast(DecimalType(digits, scale))
+
+
 def money(c: Column) -> Column:
     """Cast a decimal sum to the money type DECIMAL(20,2)."""
     return c.cast(MONEY)

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def clean_text(c: Column) -> Column:

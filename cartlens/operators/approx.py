@@ -9,11 +9,11 @@ distinct counts, the Greenwald-Khanna style summary behind
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.dates import month_of
-from cartlens.functions.exact import attach
+from cartlens.functions.exact import attach, exact_decimal
 from cartlens.operators.rollups import is_month_detail
 from cartlens.plans.storage import materialize
 
@@ -62,42 +62,15 @@ def approx_order_amount_quantiles(
 def heavy_hitter_customers(purchases: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Customer groups holding at least ``threshold`` of all order rows.
 
-    Pass one: a frequent-items summary (support ``threshold / 2``) yields a
-    candidate list that contains every group above the threshold and has at
-    most ``2 / threshold`` entries.  Pass two: every order row is tagged
-    against a broadcast of that bounded list and counted by candidate, with
-    all other customers in one bucket and the NULL customer in another, so
-    the row total comes from the same pass.  Reported counts are exact.
+    Orders are counted exactly per customer (the NULL customer is one group), in
+    one pass with partial sums per task.  The threshold is compared as a decimal,
+    so a group that holds exactly that share is reported.
     """
-    known = purchases.where(F.col("customer_id").isNotNull()).select("customer_id")
-    support = threshold / 2
-    if support >= 1e-4:
-        candidates = (
-            known.stat.freqItems(["customer_id"], support)
-            .select(F.explode("customer_id_freqItems").alias("customer_id"))
-            .distinct()
-            .withColumn("_candidate", F.lit(True))
-        )
-        tagged = purchases.select("customer_id").join(F.broadcast(candidates), "customer_id", "left")
-        key = F.when(F.col("_candidate"), F.col("customer_id"))
-    else:
-        tagged = purchases.select("customer_id")
-        key = F.col("customer_id")
-    counts = tagged.groupBy(
-        key.alias("_key"), F.col("customer_id").isNull().alias("_null")
-    ).agg(F.count(F.lit(1)).alias("estimated_orders"))
-    if support >= 1e-4:
-        # One row per candidate plus two buckets: a small table, so the total
-        # is a window over it.
-        counted = counts.select("*", F.sum("estimated_orders").over(Window.partitionBy()).alias("_n"))
-    else:
-        # One row per customer: written once, the total attached as a scalar.
-        counts = materialize(counts)
-        counted = attach(counts, counts.agg(F.sum("estimated_orders").alias("n"))).withColumn("_n", F.col("_g.n"))
-    reported = F.col("_key").isNotNull() | F.col("_null")
+    counts = materialize(purchases.groupBy("customer_id").agg(F.count(F.lit(1)).alias("estimated_orders")))
+    total = counts.agg(F.sum("estimated_orders").cast("decimal(20,0)").alias("n"))
     return (
-        counted
-        .where(reported & (F.col("estimated_orders") >= F.lit(threshold) * F.col("_n")))
-        .select(F.col("_key").alias("customer_id"), "estimated_orders")
+        attach(counts, total)
+        .where(F.col("estimated_orders") >= exact_decimal(threshold, 12, 10) * F.col("_g.n"))
+        .select("customer_id", "estimated_orders")
         .orderBy(F.col("estimated_orders").desc(), F.col("customer_id").asc_nulls_last())
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.dates import month_of
 from cartlens.functions.exact import attach
 from cartlens.operators.retention import first_spend_profile
-from cartlens.operators.rollups import customer_month_detail, customer_profile, customer_rollup
+from cartlens.operators.rollups import customer_month_detail, customer_profile, customer_rollup, is_month_detail
 from cartlens.plans.storage import ensure_checkpoint_dir, materialize
 
 
@@ -105,6 +105,12 @@ def _as_of(purchases: DataFrame, as_of) -> Column:
     return latest_past_date(purchases) if as_of is None else F.lit(as_of).cast("date")
 
 
+def _known_until(purchases: DataFrame, day: Column) -> DataFrame:
+    """Rows of known customers up to ``day``; undated ones stay."""
+    date = F.col("last_date" if is_month_detail(purchases) else "order_date")
+    return purchases.where(F.col("customer_id").isNotNull() & (date.isNull() | (date <= day)))
+
+
 def _fixed_as_of(purchases: DataFrame, as_of) -> Column:
     """The reference date as a literal, resolved once (for jobs that run eagerly).
 
@@ -147,7 +153,7 @@ def rfm_segments(purchases: DataFrame, as_of=None) -> DataFrame:
     # The per-customer base feeds both the cut points and the scores, so it
     # is written once rather than aggregated from the orders twice.
     base = materialize(
-        customer_rollup(purchases.where(F.col("customer_id").isNotNull())).select(
+        customer_rollup(_known_until(purchases, day)).select(
             "customer_id",
             F.datediff(day, F.col("last_date")).alias("recency_days"),
             F.col("n_orders").alias("frequency"),
@@ -202,6 +208,13 @@ def _probability() -> Column:
     return vector_to_array(F.col("_prob")).getItem(1)
 
 
+def _scored(features: list[str], train: DataFrame, rows: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` scored by a model fitted on ``train``; NULL scores when there is nothing to learn from."""
+    if train.isEmpty():
+        return rows, F.lit(None).cast("double")
+    return _logistic(features, "label").fit(train).transform(rows), _probability()
+
+
 REPEAT_FEATURES = [
     "first_month_spend_log",
     "first_month_orders",
@@ -216,11 +229,12 @@ def repeat_purchase_features(purchases: DataFrame, as_of=None, observe_months: i
 
     Features: log spend, orders and span of active days in the first calendar
     month, the day of month and weekday of the first order.  The label is 1
-    when the customer ordered in a later month; it is NULL (not yet known)
-    when the first month is less than ``observe_months`` before ``as_of``.
+    when the customer ordered in one of the ``observe_months`` months after; it
+    is NULL (not yet known) until those months are over at ``as_of``.  Later
+    orders are not looked at.
     """
-    known = purchases.where(F.col("customer_id").isNotNull())
-    detail = customer_month_detail(known)
+    day = _as_of(purchases, as_of)
+    detail = customer_month_detail(_known_until(purchases, day))
     profile = customer_profile(detail).where(F.col("first_date").isNotNull())
     first = detail.join(
         profile.select("customer_id", F.col("first_month").alias("month")), ["customer_id", "month"]
@@ -229,10 +243,16 @@ def repeat_purchase_features(purchases: DataFrame, as_of=None, observe_months: i
         F.col("n_orders").alias("first_month_orders"),
         (F.datediff("last_date", "first_date") + 1).alias("first_month_active_days"),
     )
-    day = _as_of(purchases, as_of)
-    observed = F.col("first_month") <= F.add_months(month_of(day), -observe_months)
-    later = month_of(F.col("last_date")) > F.col("first_month")
-    return profile.join(first, "customer_id").select(
+    # The label looks as far ahead for old customers as for recent ones.
+    observed = F.col("first_month") < F.add_months(month_of(day), -observe_months)
+    again = (
+        detail.join(profile.select("customer_id", "first_month"), "customer_id")
+        .where((F.col("month") > F.col("first_month")) & (F.col("month") <= F.add_months("first_month", observe_months)))
+        .select("customer_id", F.lit(True).alias("_again"))
+        .distinct()
+    )
+    later = F.coalesce(F.col("_again"), F.lit(False))
+    return profile.join(first, "customer_id").join(again, "customer_id", "left").select(
         "customer_id",
         "first_month",
         "first_month_spend",
@@ -256,15 +276,14 @@ def repeat_purchase_model(purchases: DataFrame, as_of=None, observe_months: int
     day = _fixed_as_of(purchases, as_of)
     data = _materialize(repeat_purchase_features(purchases, day, observe_months))
     train = data.where(F.col("label").isNotNull())
-    fitted = _logistic(REPEAT_FEATURES, "label").fit(train)
-    scored = fitted.transform(data)
+    scored, chance = _scored(REPEAT_FEATURES, train, data)
     return scored.select(
         "customer_id",
         "first_month",
         "first_month_spend",
         F.col("first_month_orders").cast("long").alias("first_month_orders"),
         F.col("label").cast("int").alias("ordered_again"),
-        _probability().alias("repeat_probability"),
+        chance.alias("repeat_probability"),
     )
 
 
@@ -314,14 +333,13 @@ def churn_risk_model(purchases: DataFrame, as_of=None, horizon_days: int = 90) -
     train = _materialize(
         past.join(came_back, "customer_id", "left").withColumn("label", F.when(F.col("_back"), 0.0).otherwise(1.0))
     )
-    fitted = _logistic(CHURN_FEATURES, "label").fit(train)
     now = _materialize(churn_features(purchases, day))
-    scored = fitted.transform(now)
+    scored, chance = _scored(CHURN_FEATURES, train, now)
     return scored.select(
         "customer_id",
         F.col("recency_days").cast("int").alias("recency_days"),
         F.col("n_orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
         F.col("tenure_days").cast("int").alias("tenure_days"),
-        _probability().alias("churn_probability"),
+        chance.alias("churn_probability"),
     )

@@ -14,8 +14,9 @@ from pyspark.sql.types import DecimalType
 
 from cartlens.functions import sqltext as q
 from cartlens.functions.dates import month_of
-from cartlens.functions.exact import mean, money, percent
+from cartlens.functions.exact import attach, mean, money, percent
 from cartlens.operators.rollups import customer_month_detail, customer_rollup, grand_totals, month_totals
+from cartlens.plans.storage import materialize
 
 LINE_REVENUE = DecimalType(30, 2)
 
@@ -209,12 +210,12 @@ def city_revenue_share(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(money(F.sum("revenue")).alias("revenue"))
     )
-    # The total is taken over the per-city rows (one per city, a small table)
-    # with a window, so the orders are not aggregated a second time for it.
-    total = F.sum("revenue").over(Window.partitionBy())
+    # City is free text, so there may be many: the rows are written once and
+    # their total attached as one scalar, not gathered in one task.
+    per_city = materialize(per_city)
     return (
-        per_city.select("city", "revenue", total.alias("_total"))
-        .select("city", "revenue", percent(F.col("revenue"), F.col("_total")).alias("revenue_percent"))
+        attach(per_city, per_city.agg(F.sum("revenue").alias("total")))
+        .select("city", "revenue", percent(F.col("revenue"), F.col("_g.total")).alias("revenue_percent"))
         .orderBy(F.col("revenue").desc_nulls_first(), F.col("city").asc_nulls_last())
     )
 
@@ -274,7 +275,7 @@ def payment_method_of(raw: Column) -> Column:
     for spelling, method in PAYMENT_SPELLINGS.items():
         cond = letters == F.lit(spelling)
         folded = F.when(cond, F.lit(method)) if folded is None else folded.when(cond, F.lit(method))
-    return F.when(raw.isNull() | (letters == ""), F.lit("unknown")).otherwise(folded.otherwise(F.lit("other")))
+    return F.when(raw.isNull() | (F.trim(raw) == ""), F.lit("unknown")).otherwise(folded.otherwise(F.lit("other")))
 
 
 def payment_method_mix(purchases: DataFrame) -> DataFrame:
@@ -308,7 +309,7 @@ _FOLD_SQL = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in PAYMENT_SPELLINGS.item
 
 PAYMENT_METHOD_MIX_SQL = f"""
 WITH f AS (
-  SELECT CASE WHEN payment_method IS NULL OR lower(regexp_replace(payment_method, '[^A-Za-z]', '', 'g')) = ''
+  SELECT CASE WHEN payment_method IS NULL OR trim(payment_method) = ''
               THEN 'unknown'
               ELSE coalesce(CASE lower(regexp_replace(payment_method, '[^A-Za-z]', '', 'g')) {_FOLD_SQL} END, 'other')
          END AS payment_method, order_amount

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cartlens.functions import sqltext as q
-from cartlens.functions.exact import attach, money, percent
+from cartlens.functions.exact import attach, exact_decimal, money, percent
 from cartlens.operators.rollups import customer_rollup
 from cartlens.operators.running import running_totals
 from cartlens.plans.storage import materialize
@@ -117,7 +117,7 @@ def revenue_pareto(purchases: DataFrame, band_width) -> DataFrame:
     ``floor(revenue / band_width) * band_width`` (negative revenues fall in
     negative bands).  Shares accumulate from the richest band down.
     """
-    width = F.lit(Decimal(str(band_width))).cast("decimal(20,2)")
+    width = exact_decimal(band_width, 20, 2)
     revenue = F.col("revenue")
     bands = (
         customer_rollup(purchases)
@@ -171,7 +171,7 @@ def pareto_customer_cutoff(purchases: DataFrame, share=Decimal("0.80")) -> DataF
     (see ``running_totals``); k is the first position whose running revenue is
     at least ``share x total``.  NULL when the total is not positive.
     """
-    share_lit = F.lit(Decimal(str(share))).cast("decimal(10,6)")
+    share_lit = exact_decimal(share, 10, 6)
     cr = customer_rollup(purchases).where(F.col("revenue").isNotNull()).select("customer_id", "revenue")
     total, n = F.col("_g.r"), F.col("_g.n")
     cum = running_totals(

@@ -62,7 +62,7 @@ def decide(typed: DataFrame, key: str, values: list[str], checks: list[tuple[str
     per_key = (
         typed.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.min(arrival).alias("_first"))
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.min(F.when(F.col("reject_reason").isNull(), arrival)).alias("_first"))
     )
     joined = ig.left_join_keyed(typed, per_key, key)
     reason = F.col("reject_reason")
@@ -271,7 +271,9 @@ def table_violations(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             too_long = cond if too_long is None else (too_long | cond)
         misfit = None
         for field in SCHEMAS[name].fields:
-            cond = F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull()
+            stored = F.col(field.name).try_cast(field.dataType)
+            back = stored.try_cast(df.schema[field.name].dataType)
+            cond = F.col(field.name).isNotNull() & ~back.eqNullSafe(F.col(field.name))
             misfit = cond if misfit is None else (misfit | cond)
         checks.append(df.where(too_long).select(F.lit("too_long").alias("rule")))
         checks.append(df.where(misfit).select(F.lit("type").alias("rule")))
@@ -286,7 +288,8 @@ def replace_dataset(spark: SparkSession, tables: dict[str, DataFrame], store: Ta
     """Empty and reload shoppers, purchases and purchase_lines together, or not at all.
 
     All three are validated first; only if none breaks a rule are they
-    written, parents first.  Returns one row per table: the offered row count
+    written, parents first.  Columns offered in another type are cast to the
+    declared one, and a value that the cast would change refuses the reload.  Returns one row per table: the offered row count
     and whether it was replaced.
     """
     order = ["shoppers", "purchases", "purchase_lines"]
@@ -295,7 +298,7 @@ def replace_dataset(spark: SparkSession, tables: dict[str, DataFrame], store: Ta
     ok = all(violations[name].limit(1).count() == 0 for name in order)
     if ok:
         for name in order:
-            store.write_table(name, tables[name].select(*[f.name for f in SCHEMAS[name].fields]))
+            store.write_table(name, tables[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]))
     return spark.createDataFrame(
         [(name, counts[name], ok) for name in order],
         "table_name string, row_count long, replaced boolean",
@@ -357,7 +360,7 @@ ACCEPTED_SHOPPERS_CTE = f"""
 t AS ({ig.CONFORM_SHOPPER_FEED_SQL}),
 k AS (SELECT customer_id, count(DISTINCT hash(customer_name, signup_date, city)) AS variants
       FROM t WHERE customer_id IS NOT NULL GROUP BY customer_id),
-r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY received_at, ingest_id) AS rn FROM t),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY reject_reason IS NOT NULL, received_at, ingest_id) AS rn FROM t),
 accepted_shoppers AS (
   SELECT r.customer_id, r.customer_name, r.signup_date, r.city
   FROM r JOIN k ON r.customer_id = k.customer_id
@@ -370,7 +373,7 @@ known AS (SELECT customer_id FROM shoppers UNION SELECT customer_id FROM accepte
 o AS ({ig.CONFORM_ORDER_FEED_SQL}),
 ok AS (SELECT order_id, count(DISTINCT hash(customer_id, order_date, order_amount, payment_method)) AS variants
        FROM o WHERE order_id IS NOT NULL GROUP BY order_id),
-orr AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY received_at, ingest_id) AS rn FROM o),
+orr AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY reject_reason IS NOT NULL, received_at, ingest_id) AS rn FROM o),
 accepted_orders AS (
   SELECT orr.order_id, orr.customer_id, orr.order_date, orr.order_amount, orr.payment_method
   FROM orr JOIN ok ON orr.order_id = ok.order_id

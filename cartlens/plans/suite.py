@@ -76,6 +76,8 @@ def suite(facts: DataFrame, purchases: DataFrame, shoppers: DataFrame, lines: Da
         "first_spend_ltv_correlation": lambda: md.first_spend_ltv_correlation(facts),
         "ltv_first_month_regression": lambda: md.ltv_first_month_regression(facts),
         "rfm_segments": lambda: md.rfm_segments(facts, as_of or md.latest_past_date(purchases)),
+        "repeat_purchase_model": lambda: md.repeat_purchase_model(purchases, as_of),
+        "churn_risk_model": lambda: md.churn_risk_model(purchases, as_of),
         "new_vs_returning_monthly_revenue": lambda: aq.new_vs_returning_monthly_revenue(facts),
         "signup_to_first_order": lambda: aq.signup_to_first_order(facts, shoppers),
         "payment_method_mix": lambda: rv.payment_method_mix(purchases),

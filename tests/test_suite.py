@@ -19,6 +19,8 @@ RAW_ONLY = {
     "category_revenue",
     "category_monthly_revenue",
     "payment_method_mix",
+    "repeat_purchase_model",
+    "churn_risk_model",
 }
 APPROXIMATE = {"approx_monthly_active_customers"}
 
