@@ -167,7 +167,8 @@ def test_rfm_against_brute_force(spark):
     ).collect()}
     want = duck(folder).execute(
         """SELECT customer_id, DATE '2024-07-01' - max(order_date), count(*), sum(order_amount)
-           FROM purchases WHERE customer_id IS NOT NULL GROUP BY 1"""
+           FROM purchases WHERE customer_id IS NOT NULL
+             AND (order_date IS NULL OR order_date <= DATE '2024-07-01') GROUP BY 1"""
     ).fetchall()
     assert len(rows) == len(want)
     for cid, rec, freq, money in want:
