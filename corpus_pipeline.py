@@ -26,9 +26,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of identical texts."""
-    copies = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(materialize(copies), "doc_id", "left_anti").select(docs.columns)
+    """One document of every group of identical texts; of rows that repeat id and text, any one."""
+    groups = (
+        exact_duplicates(docs)
+        .where("group_size > 1")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
+        .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
+    )
+    copies = materialize(groups.where("not _kept or _rows > 1"))
+    hashed = docs.withColumn("_text_sha", F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = F.expr("doc_id <=> _id and _text_sha = _sha")
+    rest = hashed.join(copies, same, "left_anti")
+    repeated = copies.where("_kept")
+    if not repeated.isEmpty():
+        rest = rest.union(hashed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text_sha"]))
+    return rest.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

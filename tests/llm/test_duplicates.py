@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cartlens.llm import ngram_join
 from cartlens.llm.components import connected_components
 from cartlens.llm.exact_dedup import CountingQuotientFilter, exact_duplicates
@@ -88,3 +89,12 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(links).collect()}
     assert got == {**{i: 0 for i in range(1, 41)}, 101: 100}
+
+
+def test_exact_copies_leave_one_row_each(spark):
+    rows = [(1, "a b"), (2, "a b"), (2, "a b"), (2, "c"), (3, None), (None, ""), (None, "d"), (4, "c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=repr) == sorted(
+        [(2, "a b"), (2, "c"), (3, None), (None, "d"), (4, "c d")], key=repr
+    )
