@@ -299,17 +299,13 @@ def split_consistent(df: DataFrame, key: str, columns: list[str]) -> tuple[DataF
     """Split rows by key into one copy per consistent key and the conflicting rows.
 
     A key is consistent when all its rows are identical in ``columns`` (NULL
-    equal to NULL): the smallest and the largest row, compared as structs, are
-    then equal.  Both are partial aggregates, so a key with many rows costs no
-    more than one with few.
+    equal to NULL), so that one distinct row is left of them.  Repeats collapse
+    before the shuffle, so a key with many rows costs no more than one with few.
     """
-    row = F.struct(*[F.col(c) for c in columns])
-    per_key = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    kept = per_key.where(same).select("_lo.*")
-    bad_keys = per_key.where(~same).select(F.col(key).alias("_bad_key"))
-    conflicts = df.join(bad_keys, df[key].eqNullSafe(bad_keys["_bad_key"]), "left_semi")
-    return kept, conflicts
+    rows = df.select(*columns).distinct()
+    bad_keys = rows.groupBy(F.col(key).alias("_bad_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    bad = F.col(key).eqNullSafe(F.col("_bad_key"))
+    return rows.join(bad_keys, bad, "left_anti"), df.join(bad_keys, bad, "left_semi")
 
 
 def clean_purchases(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,20 +1,21 @@
 """Loading the raw feeds into the stored tables, all-or-nothing appends, full
 reloads, and the stored per-customer summary.
 
-Every load is safe to rerun.  A batch is named after its content; the job
+Every load is safe to rerun.  A batch is named after its content; for the
+table's current generation (a reload starts a new one) the job
 first commits its decision (accepted rows and quarantine) to the store's
 ledger, then appends the committed rows as that batch of the table.  A rerun
 reuses a committed decision and skips an append already committed; a rerun
 after a stop finds either no decision (and the table untouched) or the
 decision complete.  So no row is ever added twice, and no file is removed.
 
-Plain Parquet has no multi-table transactions: ``replace_dataset`` validates
-everything before writing anything, but a failure half-way through its writes
-(parents first) can leave a newer parent next to an older child.
+``replace_dataset`` validates everything before writing anything and commits its
+three tables in one log file, so a failure leaves all of them as they were.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,7 +82,10 @@ def _run_load(
     decided_fn,
     columns: list[str],
 ) -> LoadResult:
-    part = f"b{batch}"
+    if not store.has(table):
+        store.write_table(table, spark.createDataFrame([], SCHEMAS[table]))
+    # A decision holds for the rows it was checked against: a reloaded table gets its own.
+    part = f"{store.generation(table)}-b{batch}"
     ledger = store.ledger
     if not ledger.has(f"{table}-accepted", part):
         # The decision joins the feed with the stored tables; it is committed
@@ -288,26 +292,33 @@ def replace_dataset(spark: SparkSession, tables: dict[str, DataFrame], store: Ta
     """Empty and reload shoppers, purchases and purchase_lines together, or not at all.
 
     All three are validated first; only if none breaks a rule are they
-    written, parents first.  Columns offered in another type are cast to the
-    declared one, and a value that the cast would change refuses the reload.  Returns one row per table: the offered row count
-    and whether it was replaced.
+    written, parents first, and then committed together.  Columns offered in
+    another type are cast to the declared one, and a value that the cast would
+    change refuses the reload.  Returns one row per table: the offered row
+    count and whether it was replaced.
     """
     order = ["shoppers", "purchases", "purchase_lines"]
     violations = table_violations(tables)
     counts = {name: tables[name].count() for name in order}
     ok = all(violations[name].limit(1).count() == 0 for name in order)
     if ok:
-        for name in order:
-            store.write_table(name, tables[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]))
+        store.write_tables(
+            {name: tables[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) for name in order}
+        )
     return spark.createDataFrame(
         [(name, counts[name], ok) for name in order],
         "table_name string, row_count long, replaced boolean",
     )
 
 
-def write_customer_rollup(purchases: DataFrame, store: TableStore) -> DataFrame:
-    """Write the per-customer summary as the base of the stored summary table."""
-    store.write_table("customer_rollup", customer_rollup(purchases).select(*CUSTOMER_ROLLUP_COLUMNS))
+def write_customer_rollup(purchases: DataFrame, store: TableStore, batches: Sequence[str] = ()) -> DataFrame:
+    """Write the per-customer summary as the base of the stored summary table.
+
+    ``batches`` names the loaded batches that ``purchases`` already holds (for the
+    stored table, ``store.batches("purchases")``); refreshing with them adds nothing.
+    """
+    summary = customer_rollup(purchases).select(*CUSTOMER_ROLLUP_COLUMNS)
+    store.write_tables({"customer_rollup": summary}, {"customer_rollup": list(batches)})
     return read_customer_rollup(store)
 
 
@@ -332,14 +343,11 @@ def refresh_customer_rollup(spark: SparkSession, accepted: DataFrame, store: Tab
     """Merge the orders of an accepted batch into the stored summary.
 
     The batch's own per-customer summary is committed once as that batch of
-    the summary table, and the batch is then recorded as applied in the
-    ledger; applying the same batch again, before or after a compaction,
-    adds nothing.  Customers the batch does not touch keep their rows.
+    the summary table, and a compaction keeps the names of the batches it folds
+    in, so applying the same batch again adds nothing.  Customers the batch does
+    not touch keep their rows.
     """
-    applied = ("customer_rollup-applied", f"b{batch}")
-    if not store.ledger.has(*applied):
-        store.append_batch("customer_rollup", batch, customer_rollup(accepted).select(*CUSTOMER_ROLLUP_COLUMNS))
-        store.ledger.write(*applied, spark.createDataFrame([(batch,)], "batch string"))
+    store.append_batch("customer_rollup", batch, customer_rollup(accepted).select(*CUSTOMER_ROLLUP_COLUMNS))
     return read_customer_rollup(store)
 
 
@@ -349,7 +357,7 @@ def compact_customer_rollup(store: TableStore) -> DataFrame:
     Later reads then scan one row per customer instead of merging every
     batch; the earlier files stay on disk, unread.
     """
-    store.write_table("customer_rollup", read_customer_rollup(store))
+    store.write_tables({"customer_rollup": read_customer_rollup(store)}, {"customer_rollup": store.batches("customer_rollup")})
     return read_customer_rollup(store)
 
 

@@ -10,7 +10,8 @@ and nothing written earlier is deleted or overwritten.
 a generation).  ``TableStore`` keeps the shop tables on it: each table has a
 current generation (a base written by ``write_table``) plus the batches
 appended to that generation.  Replacing a table starts a new generation; the
-old files stay on disk but are no longer read.
+old files stay on disk but are no longer read.  A generation can also start from
+Parquet data that lies elsewhere, which is read in place and never copied.
 
 Layout under a root::
 
@@ -22,15 +23,18 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.sources.schemas import SCHEMAS
-from cartlens.sources.tables import read_table
+from cartlens.sources.tables import table_path
 
 _COMMITS = "name string, part string, attempt string"
+#: Marks a log row whose data lies at the path that follows, outside the root.
+_IN_PLACE = "at="
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -105,12 +109,25 @@ class CommitLog:
 
     def write(self, name: str, part: str, rows: DataFrame) -> None:
         """Write ``rows`` as ``part`` of ``name`` in a new attempt, then commit it."""
-        attempt = new_id("a")
-        rows.write.parquet(f"{self.root}/{name}/part={part}/attempt={attempt}")
-        self.spark.createDataFrame([(name, part, attempt)], _COMMITS).coalesce(1).write.mode("append").parquet(
-            self._log_path()
-        )
-        self._log().append((name, part, attempt))
+        self.write_together([(name, part, rows)])
+
+    def write_together(self, writes: list[tuple[str, str, DataFrame]]) -> None:
+        """Write several (name, part, rows) in this order, then commit all in one log file or none."""
+        entries = []
+        for name, part, rows in writes:
+            attempt = new_id("a")
+            rows.write.parquet(f"{self.root}/{name}/part={part}/attempt={attempt}")
+            entries.append((name, part, attempt))
+        self._commit(entries)
+
+    def adopt(self, name: str, part: str, path: str) -> None:
+        """Commit the Parquet data at ``path`` as ``part`` of ``name``, read in place."""
+        self._commit([(name, part, _IN_PLACE + path)])
+
+    def _commit(self, entries: list[tuple[str, str, str]]) -> None:
+        known = self._log()
+        self.spark.createDataFrame(entries, _COMMITS).coalesce(1).write.mode("append").parquet(self._log_path())
+        known.extend(entries)
 
     def read(self, name: str, schema: StructType | None = None, parts=None) -> DataFrame | None:
         """Committed rows of ``name`` with a ``part`` column, or None if nothing is committed.
@@ -121,11 +138,18 @@ class CommitLog:
         chosen = {p: a for p, a in self.committed(name).items() if parts is None or p in parts}
         if not chosen:
             return None
-        paths = [f"{folder}/part={p}/attempt={a}" for p, a in sorted(chosen.items())]
-        reader = self.spark.read.option("basePath", folder)
-        if schema is not None:
-            reader = reader.schema(StructType(schema.fields + StructType.fromDDL("part string, attempt string").fields))
-        return reader.parquet(*paths).drop("attempt")
+        found = []
+        paths = [f"{folder}/part={p}/attempt={a}" for p, a in sorted(chosen.items()) if not a.startswith(_IN_PLACE)]
+        if paths:
+            reader = self.spark.read.option("basePath", folder)
+            if schema is not None:
+                reader = reader.schema(StructType(schema.fields + StructType.fromDDL("part string, attempt string").fields))
+            found.append(reader.parquet(*paths).drop("attempt"))
+        for p, a in chosen.items():
+            if a.startswith(_IN_PLACE):
+                reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+                found.append(reader.parquet(a.removeprefix(_IN_PLACE)).withColumn("part", F.lit(p)))
+        return reduce(DataFrame.unionByName, found)
 
     def read_part(self, name: str, part: str, schema: StructType | None = None) -> DataFrame | None:
         """Committed rows of one part (without the ``part`` column), or None."""
@@ -142,14 +166,15 @@ class TableStore:
         self.log = CommitLog(spark, f"{self.root}/tables")
         self.ledger = CommitLog(spark, f"{self.root}/ledger")
 
-    def _generation(self, table: str) -> str | None:
+    def generation(self, table: str) -> str | None:
+        """Name of the current generation of ``table``, or None if it was never written."""
         bases = [p for p in self.log.committed(table) if p.startswith("base-")]
         return max(bases).removeprefix("base-") if bases else None
 
     def read(self, table: str) -> DataFrame:
         """The current generation of ``table``: its base plus the batches appended to it."""
         schema = SCHEMAS.get(table)
-        gen = self._generation(table)
+        gen = self.generation(table)
         parts = {p for p in self.log.committed(table) if p == f"base-{gen}" or p.startswith(f"{gen}-load-")}
         rows = self.log.read(table, schema, parts) if gen is not None else None
         if rows is None:
@@ -160,23 +185,49 @@ class TableStore:
 
     def write_table(self, table: str, rows: DataFrame) -> None:
         """Start a new generation of ``table`` holding exactly ``rows``."""
-        self.log.write(table, f"base-{new_id('g')}", rows)
+        self.write_tables({table: rows})
+
+    def write_tables(self, tables: dict[str, DataFrame], folded: dict[str, list[str]] | None = None) -> None:
+        """Start new generations of several tables, written in this order and all committed at once.
+
+        ``folded`` names, per table, the batches whose rows its new base already holds.
+        """
+        gen = new_id("g")
+        writes = [(name, f"base-{gen}", rows) for name, rows in tables.items()]
+        for name, batches in (folded or {}).items():
+            names = self.spark.createDataFrame([(b,) for b in batches], "batch string")
+            writes.append((f"{name}-folded", gen, names))
+        self.log.write_together(writes)
+
+    def adopt_table(self, table: str, path: str) -> None:
+        """Start a new generation of ``table`` from the Parquet data at ``path``, without a copy."""
+        self.log.adopt(table, f"base-{new_id('g')}", path)
+
+    def batches(self, table: str) -> list[str]:
+        """Names of the batches that the current generation holds, folded ones included."""
+        gen = self.generation(table)
+        start = f"{gen}-load-"
+        added = [p.removeprefix(start) for p in self.log.committed(table) if p.startswith(start)]
+        folded = self.log.read_part(f"{table}-folded", gen) if gen else None
+        return added + ([r["batch"] for r in folded.collect()] if folded is not None else [])
 
     def has_batch(self, table: str, batch: str) -> bool:
-        return self.log.has(table, f"{self._generation(table)}-load-{batch}")
+        return batch in self.batches(table)
 
     def append_batch(self, table: str, batch: str, rows: DataFrame) -> None:
         """Append ``rows`` as batch ``batch`` of the current generation, once."""
+        if not self.has(table):
+            self.write_table(table, rows.limit(0))
         if not self.has_batch(table, batch):
-            self.log.write(table, f"{self._generation(table)}-load-{batch}", rows)
+            self.log.write(table, f"{self.generation(table)}-load-{batch}", rows)
 
     def has(self, table: str) -> bool:
-        return self._generation(table) is not None
+        return self.generation(table) is not None
 
 
-def copy_tables(spark: SparkSession, source_root: str, store_root: str, tables: list[str]) -> TableStore:
-    """Write the given tables of a dataset root into a store (a full copy)."""
+def adopt_tables(spark: SparkSession, source_root: str, store_root: str, tables: list[str]) -> TableStore:
+    """A store whose tables start from those of a dataset root, read in place; only new rows are written."""
     store = TableStore(spark, store_root)
     for name in tables:
-        store.write_table(name, read_table(spark, source_root, name))
+        store.adopt_table(name, table_path(source_root, name))
     return store

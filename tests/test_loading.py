@@ -4,15 +4,17 @@ made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartlens.plans import integrity as ig
 from cartlens.plans import loading
 from cartlens.plans.generate import seed_tables
-from cartlens.plans.store import TableStore
+from cartlens.plans.store import TableStore, adopt_tables
 from cartlens.sources.schemas import ORDER_FEED, PURCHASES, SHOPPER_FEED
 
 T = dt.datetime(2024, 6, 1, 12, 0, 0)
@@ -166,9 +168,6 @@ def test_rollup_batch_applies_once_across_compaction(spark):
 
 
 def test_dry_run_predicts_the_loads(spark):
-    import os
-
-    from cartlens.plans.store import copy_tables
     from cartlens.sources import tables as t
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -178,7 +177,7 @@ def test_dry_run_predicts_the_loads(spark):
             t.shopper_feed(spark, folder), t.order_feed(spark, folder), t.shoppers(spark, folder), t.purchases(spark, folder)
         ).collect()
     }
-    store = copy_tables(spark, folder, tempfile.mkdtemp(prefix="store-"), ["shoppers", "purchases"])
+    store = adopt_tables(spark, folder, tempfile.mkdtemp(prefix="store-"), ["shoppers", "purchases"])
     signups = loading.load_shoppers(spark, t.shopper_feed(spark, folder), store)
     orders = loading.load_order_feed(spark, t.order_feed(spark, folder), store)
     for table, result in (("shoppers", signups), ("purchases", orders)):
@@ -186,3 +185,63 @@ def test_dry_run_predicts_the_loads(spark):
         reasons = {r.reason: r.n for r in result.quarantine.groupBy("reason").agg(F.count("*").alias("n")).collect()}
         want = {d: n for (tb, d), n in predicted.items() if tb == table and d not in ("accepted", "repeat")}
         assert reasons == want
+
+
+# Made-up order records for the tests below: one new order of a seeded customer.
+NEW_ORDER = [("900", "1", "2023-05-01", "25.00", "UPI")]
+
+
+def test_load_after_a_reload_stores_each_order_once(spark):
+    seed = seed_tables(spark)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.write_tables(seed)
+    feed = _feed(spark, NEW_ORDER)
+    assert loading.load_order_feed(spark, feed, store).accepted.count() == 1
+    reload = dict(seed, purchases=store.read("purchases"))
+    assert all(r.replaced for r in loading.replace_dataset(spark, reload, store).collect())
+    assert loading.load_order_feed(spark, feed, store).accepted.count() == 0
+    assert store.read("purchases").count() == 13
+    # Reloaded without the order, the table takes it again.
+    loading.replace_dataset(spark, seed, store)
+    loading.load_order_feed(spark, feed, store)
+    assert store.read("purchases").where("order_id = 900").count() == 1
+
+
+def test_failed_reload_leaves_all_tables(spark):
+    seed = seed_tables(spark)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.write_tables(seed)
+    fails = seed["purchase_lines"].withColumn("price", F.expr("if(order_item_id > 0, raise_error('stop'), price)"))
+    smaller = {"shoppers": seed["shoppers"].limit(1), "purchases": seed["purchases"].limit(1), "purchase_lines": fails}
+    with pytest.raises(Exception, match="stop"):
+        store.write_tables(smaller)
+    for again in (store, TableStore(spark, store.root)):
+        assert [again.read(name).count() for name in seed] == [df.count() for df in seed.values()]
+
+
+def test_refresh_after_a_stop_and_compaction(spark, monkeypatch):
+    seed = seed_tables(spark)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    loading.write_customer_rollup(seed["purchases"].where("order_id <= 106"), store)
+    batch = seed["purchases"].where("order_id > 106")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loading, "read_customer_rollup", lambda store: 1 / 0)  # stops right after the append
+        with pytest.raises(ZeroDivisionError):
+            loading.refresh_customer_rollup(spark, batch, store, "b1")
+    store = TableStore(spark, store.root)
+    loading.compact_customer_rollup(store)
+    loading.compact_customer_rollup(store)
+    again = loading.refresh_customer_rollup(spark, batch, store, "b1")
+    assert again.agg(F.sum("n_orders")).first()[0] == 12
+
+
+def test_adopted_tables_are_read_in_place(spark):
+    seed = seed_tables(spark)
+    root = tempfile.mkdtemp(prefix="given-")
+    for name, df in seed.items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    store = adopt_tables(spark, root, tempfile.mkdtemp(prefix="store-"), list(seed))
+    loading.load_order_feed(spark, _feed(spark, NEW_ORDER), store)
+    assert TableStore(spark, store.root).read("purchases").count() == 13
+    assert spark.read.parquet(f"{root}/purchases.parquet").count() == 12
+    assert [p for p in os.listdir(f"{store.root}/tables/purchases") if p.startswith("part=base")] == []
