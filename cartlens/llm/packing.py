@@ -9,6 +9,7 @@ sequences with equal room, so both are handled in bulk.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Sequence
 from functools import lru_cache
@@ -97,6 +98,8 @@ class WordTokenizer:
 @lru_cache(1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, kept with its words for the later tasks of a Python worker."""
+    # Spark runs a task per core already; threads of its own would only cost memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path)
 
 
