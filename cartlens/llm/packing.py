@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -21,17 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartlens.llm.words import text_slices
+from cartlens.llm.words import SLICE_BYTES, text_slices
 from cartlens.plans.storage import materialize
 
 #: Words whose ids a worker remembers; beyond, it keeps the half it met first, where common words are.
 REMEMBERED_WORDS = 400_000
+#: New words given to the tokenizer at once; it takes about three kilobytes for each.
+LEARNED_TOGETHER = 8192
 #: Pieces packed together by one task, on average. Each task may leave one sequence part empty.
 PACKED_TOGETHER = 100_000
 
 
 #: A full stop or comma after a word is a token of its own, so it can be told apart first.
 _ENDING = re.compile(rb"(?<=[a-z0-9])[.,](?=[ \n]|$)")
+_WHITE_SPACE = re.compile(rb"[ \t-\r]")
+
+
+def _runs(text: bytes) -> Iterator[bytes]:
+    """A text cut at white space into runs of bounded size; a longer word stays whole."""
+    start = 0
+    while cut := _WHITE_SPACE.search(text, start + SLICE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 class WordTokenizer:
@@ -76,7 +88,12 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, ids, *parts])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ids of each UTF-8 text."""
+        """Ids of each UTF-8 text. A long text is split run by run, as its words take many times its size."""
+        if max(map(len, texts), default=0) <= SLICE_BYTES:
+            return self._encode(texts)
+        return [np.concatenate([self._encode([run])[0] for run in _runs(text)]) for text in texts]
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.codes) > REMEMBERED_WORDS:
             self._forget()
         # Special tokens are written <|...|> and case matters in them.
@@ -84,7 +101,9 @@ class WordTokenizer:
         flat = list(chain.from_iterable(words))
         codes = list(map(self.codes.get, flat))
         if None in codes:
-            self._learn(sorted({word for word, code in zip(flat, codes, strict=True) if code is None}))
+            new = sorted({word for word, code in zip(flat, codes, strict=True) if code is None})
+            for at in range(0, len(new), LEARNED_TOGETHER):
+                self._learn(new[at : at + LEARNED_TOGETHER])
             codes = [self.codes[word] if code is None else code for word, code in zip(flat, codes, strict=True)]
         codes = np.array(codes, np.int64)
         lengths = self.lengths[codes]
