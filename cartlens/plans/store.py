@@ -51,6 +51,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return [f.getPath().getName() for f in found if f.isDirectory()]
+
+
 def new_id(prefix: str) -> str:
     """A fresh name that sorts after every earlier one from the same clock."""
     return f"{prefix}{time.time_ns():020d}{uuid.uuid4().hex[:8]}"

@@ -1,46 +1,52 @@
 """The raw order feed read as a stream: first-arrival records per order id,
 monthly revenue and per-customer activity kept up to date as records arrive.
 
-The winning record per order id (earliest received_at, then smallest
-ingest_id) lives in Spark's streaming state store, so each micro-batch looks up
-only its own ids.  Changed winners are handled by ``foreachBatch``, whose outputs
-are committed per batch id on a commit log (see ``plans.store``): Structured
-Streaming replays a batch after a failure with the same id, records and
-state, the handler reads only results of earlier batches, and a replay reuses
-whatever the batch already committed, so a restart neither loses nor repeats
-records and no file is ever removed.
+Every micro-batch is compared with the stored first records of its own order
+ids.  A record that is the first of its id, or arrived before the stored one,
+changes the results: months and customers are live tables, rewritten with the
+changes of each batch.  All results of a batch are committed at once under its
+number (see ``plans.store``), and a batch that Structured Streaming replays after
+a failure finds its commit and changes nothing.  No clock is read, and results do
+not depend on how the feed is split into batches.
 
 State under the state root::
 
-    _checkpoint/winners/   offsets, commits and the state store of winners
-    _checkpoint/rejected/  progress of the rejected-record sink
-    rejected/              records set aside, with their reason (file sink)
-    results/updates/       per batch: ids updated in the batch, with their winner
-    results/first/         per batch: records that became the first of their order id
-    results/monthly/       per batch: signed changes to monthly orders and revenue
-    results/customers/     per batch: customer deltas, or a reset after a replacement
-    results/_commits/      which attempt of each batch output is the committed one
-
-A record replaces an earlier winner only when it arrived earlier, which
-happens when files are not read in arrival order; the replaced record is then
-subtracted again, so results do not depend on how the feed is split into
-batches.  Nothing is dropped for arriving late, so the state keeps one entry
-per order id (use the RocksDB state store provider for large histories).
+    _checkpoint/accepted/    progress of the accepted records
+    _checkpoint/rejected/    progress of the rejected-record sink
+    rejected/                records set aside, with their reason (file sink)
+    results/epoch-<n>/       results of ``EPOCH`` batches, with a commit log of their own
+        first/               per batch: records that became the first of their order id
+        monthly/             orders and revenue per month, after each batch
+        customers/           activity per customer, after each batch
+
+An epoch starts from the folded first records of the one before, so neither the log nor
+the number of folders that are read grows with the number of batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import StructType
 
 from cartlens.functions.dates import month_of
 from cartlens.plans.integrity import conform_order_feed
-from cartlens.plans.store import CommitLog, is_directory
+from cartlens.plans.storage import materialize, run_folder
+from cartlens.plans.store import CommitLog, is_directory, subfolders
 from cartlens.sources.schemas import ORDER_FEED
+from cartlens.sources.tables import table_path
 
+#: Batches after which the first records are folded into one part and a new log begins.
+EPOCH = 64
 RECORD = ["customer_id", "order_date", "order_amount", "payment_method"]
 _WINNER = ["received_at", "ingest_id", *RECORD]
+_MONEY = "decimal(20,2)"
+_SCHEMAS = {
+    "first": "order_id long, received_at timestamp, ingest_id long, customer_id long, order_date date, "
+    "order_amount decimal(10,2), payment_method string",
+    "monthly": f"month date, orders long, amounts long, revenue {_MONEY}",
+    "customers": f"customer_id long, orders long, revenue {_MONEY}, last_order_date date",
+}
 
 
 def _winner_struct() -> F.Column:
@@ -51,39 +57,47 @@ def _flatten(df: DataFrame, col: str) -> DataFrame:
     return df.select("order_id", *[F.col(f"{col}.{c}").alias(c) for c in _WINNER])
 
 
+def _activity(records: DataFrame) -> DataFrame:
+    """Orders, revenue and last order date of every customer in ``records``."""
+    return (
+        records.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("order_amount").cast(_MONEY).alias("revenue"),
+            F.max("order_date").alias("last_order_date"),
+        )
+    )
+
+
 class OrderFeedState:
     """Folders holding the stream's results; also the batch handler."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = CommitLog(spark, f"{self.root}/results")
 
     def part(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def checkpoint(self) -> str:
-        return self.part("_checkpoint")
-
-    @staticmethod
-    def _part(batch: int) -> str:
-        return f"b{batch:012d}"
-
-    def _before(self, name: str, batch: int) -> DataFrame | None:
-        """Rows of ``name`` committed by batches before ``batch`` (None if none)."""
-        rows = self.log.read(name)
-        return None if rows is None else rows.where(F.col("part") < self._part(batch))
-
-    def _write(self, df: DataFrame, name: str, batch: int, always: bool = False) -> DataFrame:
-        """Commit ``df`` as batch ``batch`` of ``name``; return the committed rows.
-
-        A replayed batch finds its earlier commit and reuses it, unless
-        ``always`` asks to write regardless (the rows are then the same).
-        """
-        part = self._part(batch)
-        if always or not self.log.has(name, part):
-            self.log.write(name, part, df)
-        return self.log.read_part(name, part)
+    def _log(self, epoch: int) -> CommitLog:
+        return CommitLog(self.spark, self.part(f"results/epoch-{epoch:09d}"))
+
+    def _latest(self) -> CommitLog | None:
+        """The log of the newest epoch in which a batch was committed."""
+        for name in sorted(subfolders(self.spark, self.part("results")), reverse=True):
+            log = CommitLog(self.spark, self.part(f"results/{name}"))
+            if log.committed("monthly"):
+                return log
+        return None
+
+    def _read(self, log: CommitLog | None, name: str) -> DataFrame:
+        """All parts of the first records, or a live table as the latest batch left it."""
+        schema = StructType.fromDDL(_SCHEMAS[name])
+        if log is None:
+            return self.spark.createDataFrame([], schema)
+        parts = None if name == "first" else {max(log.committed(name))}
+        return log.read(name, schema, parts).drop("part")
 
     # -- the stream ------------------------------------------------------------
 
@@ -91,183 +105,127 @@ class OrderFeedState:
         """Process everything available in ``source`` (a streaming DataFrame), then stop.
 
         Two queries read the source.  One appends the rejected records to a
-        file sink.  The other keeps, per order id, the winning record in
-        Spark's state store (a ``min`` over arrival order, plus the first and
-        last batch time the id was seen) and hands each batch's updated ids
-        to ``apply_updates``.  Both record their progress in checkpoints under
+        file sink, the other hands each batch of accepted records to
+        ``apply_batch``.  Both record their progress in checkpoints under
         the state root, so a restart continues where the last one stopped.
         """
         typed = conform_order_feed(source)
         rejected = (
             typed.where(F.col("reject_reason").isNotNull())
             .writeStream.format("parquet")
-            .option("checkpointLocation", f"{self.checkpoint()}/rejected")
+            .option("checkpointLocation", self.part("_checkpoint/rejected"))
             .trigger(availableNow=True)
             .start(self.part("rejected"))
         )
-        # current_timestamp() is the micro-batch time recorded in the offset
-        # log, so a replayed batch sees the same value.
-        seen = F.current_timestamp()
-        winners = (
+        accepted = (
             typed.where(F.col("reject_reason").isNull())
-            .withColumn("_seen", seen)
-            .groupBy("order_id")
-            .agg(
-                F.min(F.struct(*[F.col(c) for c in _WINNER], F.col("_seen"))).alias("w"),
-                F.min("_seen").alias("first_seen"),
-                F.max("_seen").alias("last_seen"),
-            )
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda updates, batch: self.apply_updates(updates, batch))
-            .option("checkpointLocation", f"{self.checkpoint()}/winners")
+            .select("order_id", *_WINNER)
+            .writeStream.foreachBatch(self.apply_batch)
+            .option("checkpointLocation", self.part("_checkpoint/accepted"))
             .trigger(availableNow=True)
             .start()
         )
         rejected.awaitTermination()
-        winners.awaitTermination()
-
-    def apply_updates(self, updates: DataFrame, batch: int) -> None:
-        """Turn one micro-batch of updated order ids into changes of the results.
-
-        Every id in ``updates`` received records in this batch, so its
-        ``last_seen`` is this batch's time.  Its winner changed exactly when
-        the winning record arrived in this batch.  Only an id that existed
-        before and got a new winner (an earlier record arriving after a later
-        one) needs its previous winner, read from the first-record log; the
-        common case touches nothing but the batch.  Batch times are assumed
-        to increase, as the wall clock does.
-        """
-        # The batch's own rows are always written: Spark requires a handler to
-        # consume every partition of a stateful batch, replays included.
-        u = self._write(updates, "updates", batch, always=True)
-        from_batch = F.col("w._seen") == F.col("last_seen")
-        changes = u.where(from_batch).select("order_id", *[F.col(f"w.{c}").alias(c) for c in _WINNER])
-        changes = self._write(changes, "first", batch)
-
-        improved = u.where(from_batch & (F.col("first_seen") < F.col("last_seen"))).select("order_id")
-        earlier = self._before("first", batch)
-        if earlier is not None and improved.limit(1).count() > 0:
-            replaced = first_records(earlier.join(improved, "order_id", "left_semi"))
-        else:
-            replaced = changes.limit(0)
-
-        signed = changes.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
-        self._write(self._monthly_delta(signed), "monthly", batch)
-        self._write(self._customer_rows(signed, replaced, batch), "customers", batch)
-
-    @staticmethod
-    def _monthly_delta(signed: DataFrame) -> DataFrame:
-        s = F.col("_sign")
-        return signed.groupBy(month_of(F.col("order_date")).alias("month")).agg(
-            F.sum(s).alias("d_orders"),
-            F.sum(F.when(F.col("order_amount").isNotNull(), s).otherwise(0)).alias("d_amounts"),
-            F.sum(F.col("order_amount") * s).alias("d_revenue"),
+        accepted.awaitTermination()
+
+    def apply_batch(self, accepted: DataFrame, batch: int) -> None:
+        """Bring the results up to date with one batch of accepted records."""
+        log, part = self._log(batch // EPOCH), f"b{batch:012d}"
+        if log.has("first", part):
+            return
+        before = self._latest()
+        stored = self._read(before, "first")
+
+        arrived = materialize(first_records(accepted))
+        # New orders have ids close together: the range lets the scan skip most stored records.
+        low, high = arrived.agg(F.min("order_id"), F.max("order_id")).first()
+        known = stored.where(F.col("order_id").between(low, high)).join(arrived.select("order_id"), "order_id", "left_semi")
+        known = first_records(known).select("order_id", _winner_struct().alias("old"))
+        changed = materialize(
+            arrived.select("order_id", _winner_struct().alias("new"))
+            .join(known, "order_id", "left")
+            .where("old IS NULL OR new < old")
         )
+        new, replaced = _flatten(changed, "new"), _flatten(changed.where("old IS NOT NULL"), "old")
 
-    def _customer_rows(self, signed: DataFrame, replaced: DataFrame, batch: int) -> DataFrame:
-        """Rows for every customer this batch changed, tagged 'delta' or 'reset'.
+        writes = [
+            ("first", part, new),
+            ("monthly", part, self._monthly(self._read(before, "monthly"), new, replaced)),
+            ("customers", part, self._customers(self._read(before, "customers"), stored, new, replaced)),
+        ]
+        if before is not None and before.root != log.root:
+            writes.append(("first", "before", first_records(stored)))
+        log.write_together(writes)
 
-        Added records give delta rows (orders, amounts and revenue add up, the
-        last date takes the later one), computed from the batch alone.  A
-        customer who lost a replaced record gets a 'reset' row rebuilt from
-        the first-record log instead, as a maximum cannot be taken back; that
-        happens only for records read out of arrival order.
-        """
-        touched = signed.where(F.col("customer_id").isNotNull())
-        lost = replaced.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        delta = (
-            touched.join(lost, "customer_id", "left_anti")
-            .groupBy("customer_id")
-            .agg(
-                F.sum("_sign").alias("orders"),
-                F.count("order_amount").alias("n_amounts"),
-                F.sum("order_amount").cast(DecimalType(20, 2)).alias("revenue"),
-                F.max("order_date").alias("last_order_date"),
+    @staticmethod
+    def _monthly(months: DataFrame, new: DataFrame, replaced: DataFrame) -> DataFrame:
+        """``months`` with new records added and replaced ones taken out."""
+        sign = F.col("_sign")
+        changes = (
+            new.withColumn("_sign", F.lit(1))
+            .unionByName(replaced.withColumn("_sign", F.lit(-1)))
+            .select(
+                month_of(F.col("order_date")).alias("month"),
+                sign.cast("long").alias("orders"),
+                F.when(F.col("order_amount").isNotNull(), sign).otherwise(0).cast("long").alias("amounts"),
+                (F.col("order_amount") * sign).cast(_MONEY).alias("revenue"),
             )
-            .withColumn("kind", F.lit("delta"))
         )
-        if lost.limit(1).count() == 0:
-            return delta
-        reset = self._recompute(lost, batch).withColumn("kind", F.lit("reset"))
-        return delta.unionByName(reset.withColumn("revenue", F.col("revenue").cast(DecimalType(20, 2))))
+        sums = [F.sum(c).cast(kind).alias(c) for c, kind in (("orders", "long"), ("amounts", "long"), ("revenue", _MONEY))]
+        return months.unionByName(changes).groupBy("month").agg(*sums).where("orders > 0")
 
-    def _recompute(self, customers: DataFrame, batch: int) -> DataFrame:
-        """Rows of ``customers`` rebuilt from all first records up to ``batch``.
+    @staticmethod
+    def _customers(customers: DataFrame, stored: DataFrame, new: DataFrame, replaced: DataFrame) -> DataFrame:
+        """``customers`` with new records added.
 
-        A customer left with no order gets a row with zero orders, which
-        hides the customer from the activity table.
+        Who lost a replaced record is counted again from all first records, as a
+        latest date cannot be taken back; that happens only for records read out of
+        arrival order.
         """
-        winners = first_records(self.log.read("first").where(F.col("part") <= self._part(batch)))
-        totals = (
-            winners.join(customers, "customer_id", "left_semi")
+        added = _activity(new)
+        lost = replaced.where("customer_id IS NOT NULL").select("customer_id").distinct()
+        again = None
+        if not lost.isEmpty():
+            again = _activity(first_records(stored.unionByName(new)).join(lost, "customer_id", "left_semi"))
+            customers, added = (df.join(lost, "customer_id", "left_anti") for df in (customers, added))
+        merged = (
+            customers.unionByName(added)
             .groupBy("customer_id")
             .agg(
-                F.count(F.lit(1)).alias("orders"),
-                F.count("order_amount").alias("n_amounts"),
-                F.sum("order_amount").alias("revenue"),
-                F.max("order_date").alias("last_order_date"),
+                F.sum("orders").alias("orders"),
+                F.sum("revenue").cast(_MONEY).alias("revenue"),
+                F.max("last_order_date").alias("last_order_date"),
             )
         )
-        return customers.join(totals, "customer_id", "left").select(
-            "customer_id",
-            F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
-            F.coalesce(F.col("n_amounts"), F.lit(0)).cast("long").alias("n_amounts"),
-            "revenue",
-            "last_order_date",
-        )
+        return merged if again is None else merged.unionByName(again)
 
-    # -- results -----------------------------------------------------------
+    # -- results (empty before the first batch) ----------------------------------
 
     def first_records(self) -> DataFrame:
         """One typed record per order id: the earliest to arrive."""
-        return first_records(self.log.read("first")).select(
-            "order_id", *RECORD, "received_at"
-        )
+        return first_records(self._read(self._latest(), "first")).select("order_id", *RECORD, "received_at")
 
     def rejected(self) -> DataFrame:
         """Records set aside, typed as far as possible, with their reason."""
-        return self.spark.read.parquet(self.part("rejected"))
+        none = conform_order_feed(self.spark.createDataFrame([], ORDER_FEED))
+        if not subfolders(self.spark, self.part("rejected")):
+            return none
+        return self.spark.read.schema(none.schema).parquet(self.part("rejected"))
 
     def monthly_revenue(self) -> DataFrame:
         """Orders and revenue per calendar month of the first records."""
-        d = self.log.read("monthly")
-        return (
-            d.groupBy("month")
-            .agg(
-                F.sum("d_orders").alias("orders"),
-                F.when(F.sum("d_amounts") > 0, F.sum("d_revenue")).cast(DecimalType(20, 2)).alias("revenue"),
-            )
-            .where(F.col("orders") > 0)
-            .orderBy(F.col("month").asc_nulls_last())
-        )
+        revenue = F.when(F.col("amounts") > 0, F.col("revenue")).alias("revenue")
+        months = self._read(self._latest(), "monthly")
+        return months.select("month", "orders", revenue).orderBy(F.col("month").asc_nulls_last())
 
     def customer_activity(self) -> DataFrame:
-        """Orders, revenue and last order date of every customer with a first record.
+        """Orders, revenue and last order date of every customer with a first record."""
+        return self._read(self._latest(), "customers")
 
-        Merges the customer log: a customer's latest 'reset' row, if any,
-        plus the delta rows of later batches.
-        """
-        rows = self.log.read("customers")
-        reset_at = F.max(F.when(F.col("kind") == "reset", F.col("part"))).over(Window.partitionBy("customer_id"))
-        keep = F.when(F.col("kind") == "reset", F.col("part") == F.col("_reset")).otherwise(
-            F.col("_reset").isNull() | (F.col("part") > F.col("_reset"))
-        )
-        return (
-            rows.withColumn("_reset", reset_at)
-            .where(keep)
-            .groupBy("customer_id")
-            .agg(
-                F.sum("orders").alias("orders"),
-                F.sum("revenue").cast(DecimalType(20, 2)).alias("revenue"),
-                F.max("last_order_date").alias("last_order_date"),
-            )
-            .where(F.col("orders") > 0)
-        )
 
-
-def first_records(log: DataFrame) -> DataFrame:
-    """The earliest record per order id over a log of first-record changes."""
-    return _flatten(log.groupBy("order_id").agg(F.min(_winner_struct()).alias("w")), "w")
+def first_records(records: DataFrame) -> DataFrame:
+    """The earliest of ``records`` per order id."""
+    return _flatten(records.groupBy("order_id").agg(F.min(_winner_struct()).alias("w")), "w")
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -292,9 +250,6 @@ def run_order_feed_stream(spark: SparkSession, root: str, state_root: str | None
     checkpoint root.  Running again with the same state root continues from
     the recorded progress.
     """
-    from cartlens.plans.storage import run_folder
-    from cartlens.sources.tables import table_path
-
     state = OrderFeedState(spark, state_root or run_folder(spark, "order-feed-stream"))
     state.run(feed_stream(spark, table_path(root, "order_feed")))
     return state

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from itertools import count
+from types import SimpleNamespace
 
 import pytest
 
@@ -51,7 +53,10 @@ def test_single_run_matches_sql(spark, name):
 
 
 @pytest.mark.parametrize("order", ["received_at, ingest_id", "ingest_id DESC", "hash(ingest_id)"])
-def test_many_batches_any_order(spark, order):
+def test_many_batches_any_order(spark, order, monkeypatch):
+    # A clock that steps back a minute at each look, and a new epoch every two batches.
+    monkeypatch.setattr("cartlens.plans.store.time", SimpleNamespace(time_ns=count(10**18, -60 * 10**9).__next__))
+    monkeypatch.setattr(of, "EPOCH", 2)
     folder = data_dir("odd")
     split = _split_feed(folder, 5, order)
     state = of.OrderFeedState(spark, tempfile.mkdtemp(prefix="stream-state-"))
@@ -87,7 +92,7 @@ def test_replayed_batch_gives_same_results(spark):
     before = {k: sorted(map(repr, df.collect())) for k, df in _results(state).items()}
     # Simulate a stop after the last batch wrote its results but before it
     # was committed: the restart must replay that batch without changing them.
-    commits = os.path.join(state_root, "_checkpoint", "winners", "commits")
+    commits = os.path.join(state_root, "_checkpoint", "accepted", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     os.remove(os.path.join(commits, str(last)))
     crc = os.path.join(commits, f".{last}.crc")
@@ -96,3 +101,8 @@ def test_replayed_batch_gives_same_results(spark):
     state.run(of.feed_stream(spark, split, max_files_per_trigger=1))
     after = {k: sorted(map(repr, df.collect())) for k, df in _results(state).items()}
     assert after == before
+
+
+def test_results_are_empty_before_the_first_batch(spark):
+    state = of.OrderFeedState(spark, tempfile.mkdtemp(prefix="stream-state-"))
+    assert [df.count() for df in (*_results(state).values(), state.rejected())] == [0, 0, 0, 0]
