@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from cartlens.llm.main_text import BlockLabeller, extract_main_text
 from cartlens.llm.mixing import mix_sources, route_capacity, target_sizes
 from cartlens.llm.neighbours import nearest_neighbours
-from cartlens.llm.packing import best_fit, packed_documents
+from cartlens.llm.packing import WordTokenizer, best_fit, packed_documents
 from cartlens.llm.page_layouts import made_up_page
 from cartlens.llm.secrets import find_secrets, guess_cost, secret_summary
 from cartlens.llm.token_counts import ranked_vocabulary, token_counts
@@ -75,6 +75,13 @@ def test_packed_pieces_are_the_tokenizer_s_ids(spark):
     assert packed_documents(table.limit(0), vocabulary("word_bpe_49k.json")).count() == 0
 
 
+def test_a_very_long_text_is_split_like_a_short_one():
+    path = vocabulary("word_bpe_49k.json")
+    text = "Some words, 日本　語\tend. " * 60_000 + "x" * 20
+    (ids,) = WordTokenizer(path).encode([text.encode()])
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_keeps_every_limit():
     lengths = np.random.default_rng(3).integers(1, 100, 400)
     sequence, offset = best_fit(lengths, 100, 4, 9900.0, (1, 0.5, 0.5))
