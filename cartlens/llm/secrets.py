@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from hashlib import sha256
 
 import pyarrow as pa
@@ -25,10 +26,10 @@ FORMATS = {
 }
 _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 
-#: Where a text presents a value as a credential.
+#: Where a text presents a value as a credential; the name can end in the keyword (``DB_PASSWORD``, ``authToken``).
 CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|secret|credentials?|token|auth|(?:api|access|private|secret)[ _-]?key)"""
-    r"""["']?\s{0,4}(?:[:=]|\bis\b)\s{0,4}["'`]?([^\s"'`<>,;]{6,128})""",
+    r"""(?:password|passwd|passphrase|passcode|pwd|secret|credentials?|token|auth|(?:api|access|private|secret)[ _-]?key)"""
+    r"""["']?\s*(?:[:=]|\bis\b)\s*["'`]?([^\s"'`<>,;]{6,})""",
     re.I,
 )
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "credential", "token", "auth", "key")
@@ -48,35 +49,60 @@ _NEXT = {pair for row in _ROWS for a, b in zip(row, row[1:]) for pair in (a + b,
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
 
 
-def guess_cost(value: str) -> float:
-    """Power of ten of the guesses for the cheapest way to put ``value`` together."""
+def guess_cost(value: str, enough: float = math.inf) -> float:
+    """Power of ten of the guesses for the cheapest way to put ``value`` together; ``enough`` if it is no less."""
     low, n = value.lower(), len(value)
     kinds = (any(map(str.islower, value)), any(map(str.isupper, value)), any(map(str.isdigit, value)), not value.isalnum())
     single = math.log10(max(10, sum(k * size for k, size in zip(kinds, (26, 26, 10, 33), strict=True))))
-    best = [0.0] + [math.inf] * n
+    best, last = [0.0] + [math.inf] * n, [""] * (n + 1)
+    cheap = 0
+
+    def reach(end: int, cost: float, kind: str) -> None:
+        nonlocal cheap
+        if cost < best[end]:
+            best[end], last[end] = cost, kind
+            if cost < enough:
+                cheap = max(cheap, end)
+
     for start in range(n):
+        if start > cheap:
+            return enough
         here = best[start]
-        best[start + 1] = min(best[start + 1], here + single)
+        reach(start + 1, here + single, "single")
         for end in range(start + 2, min(n, start + _LONGEST) + 1):
             if rank := _RANK.get(low[start:end]):
                 case = 0 if value[start:end].islower() else 0.3
-                best[end] = min(best[end], here + math.log10(rank + 1) + case)
+                reach(end, here + math.log10(rank + 1) + case, "word")
         if date := _DATE.match(value, start):
-            best[date.end()] = min(best[date.end()], here + (2.1 if len(date[0]) == 4 else 4.6))
-        end = start + 1
-        while end < n and value[end] == value[start]:
-            end += 1
-            best[end] = min(best[end], here + single + math.log10(end - start))
-        end = start + 1
-        while end < n and low[end - 1 : end + 1] in _NEXT:
-            end += 1
-            if end - start > 2:
-                best[end] = min(best[end], here + 1.7 + math.log10(end - start))
-    return best[n]
+            reach(date.end(), here + (2.1 if len(date[0]) == 4 else 4.6), "date")
+        # A repeat or walk that goes on is never dearer than one that starts anew in its middle.
+        if not (start and value[start - 1] == value[start] and last[start] in ("single", "repeat")):
+            end = start + 1
+            while end < n and value[end] == value[start]:
+                end += 1
+                reach(end, here + single + math.log10(end - start), "repeat")
+        if not (start and low[start - 1 : start + 1] in _NEXT and last[start] in ("single", "walk")):
+            end = start + 1
+            while end < n and low[end - 1 : end + 1] in _NEXT:
+                end += 1
+                if end - start > 2:
+                    reach(end, here + 1.7 + math.log10(end - start), "walk")
+    return min(best[n], enough)
+
+
+def _joined(spans: list[tuple[int, int, str]]) -> list[list[int]]:
+    """Stretches (start, end) that the spans cover together, in order."""
+    joined: list[list[int]] = []
+    for start, end, _ in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    return joined
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
-    """Spans (start, end, kind) in order: the known formats, then ``guess`` for dear values outside them."""
+    """Spans (start, end, kind) in order: the known formats, then ``guess`` for dear values they don't cover whole."""
     low = text.lower()
     found = []
     for kind, (pattern, group, least) in FORMATS.items():
@@ -85,10 +111,11 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     kinds = [*FORMATS, "guess"]
     if any(word in low for word in _CONTEXT_WORDS):
-        known = list(found)
+        known = _joined(found)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if all(b <= start or end <= a for a, b, _ in known) and guess_cost(m[1]) >= LEAST_GUESSES:
+            at = bisect_right(known, start, key=lambda x: x[0]) - 1
+            if (at < 0 or known[at][1] < end) and guess_cost(m[1], LEAST_GUESSES) >= LEAST_GUESSES:
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda x: (x[0], kinds.index(x[2])))
 

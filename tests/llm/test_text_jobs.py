@@ -131,6 +131,21 @@ def test_secrets(spark):
     assert (rows[-1].n_assign, rows[-1].n_access, rows[-1].n_hex) == (1, 1, 1) and rows[0].spans == ""
 
 
+def test_credentials_are_found_whole():
+    # All values are made up for the test.
+    long = "vK9#tq!2Lx" * 30
+    for text, value in [
+        ("DB_PASSWORD=vK9#tq!2Lx", "vK9#tq!2Lx"),
+        ("client_secret: 'p$4Zr!w8Q'", "p$4Zr!w8Q"),
+        ("authToken =        vK9#tq!2Lx", "vK9#tq!2Lx"),
+        (f"passphrase: {long} end", long),
+        ("password=abcdefghijkl$Xy9!q", "abcdefghijkl$Xy9!q"),
+    ]:
+        assert value in [text[a:b] for a, b, _ in find_secrets(text)]
+    assert find_secrets("DB_PASSWORD=changeme2024") == [(3, 24, "assign")]
+    assert find_secrets("pwd: " + "xy" * 20_000 + " passphrase: " + "z" * 20_000) == []
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(10, 16))[rng.integers(0, 10, 3000)]
