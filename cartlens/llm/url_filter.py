@@ -1,8 +1,10 @@
 """Which web addresses to keep: by rules, and by a learned look at the address itself.
 
-Rules name a host and the start of a path.  Addresses that a rule decides also
-serve as labelled examples: gradient-boosted trees learn from their length,
-depth, digits, entropy, parameters and endings, and decide the rest.
+Rules name a host and the start of a path.  They speak of those sites alone, so
+other sites of the same domain are not judged by them.  Elsewhere, words in the
+host such as ``casino`` mark unwanted sites.  Gradient-boosted trees learn what
+such addresses look like from their length, depth, digits, entropy, parameters
+and endings, never from the words, and find others built the same way.
 """
 
 from __future__ import annotations
@@ -15,13 +17,21 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.plans.storage import ensure_checkpoint_dir
+from cartlens.llm.joins import attach
+from cartlens.plans.storage import materialize
 
-#: Addresses decided by a rule that the trees are fitted on, at most: those with the smallest hashes.
-FIT_ROWS = 20_000
+#: Words in a host that mark gambling, pills, pornography, advertising and pirated goods.
+UNWANTED = (
+    "casino|gambling|viagra|"
+    "(?<![a-z])(?:poker|jackpots?|bets|betting|pills|cialis|porno?|xxx|ads|adservers?|warez)(?![a-z])"
+)
+#: Addresses with and without such words that the trees are fitted on, at most of each: those with the smallest hashes.
+FIT_ROWS = 10_000
+#: An ending's share of unwanted addresses is drawn towards that of all, as if by so many more addresses.
+PRIOR_ROWS = 100
 FEATURES = (
     "length", "host_length", "path_length", "host_parts", "depth", "digits", "entropy", "parameters",
-    "hyphens", "encoded", "longest_part", "suffix_blocked", "domain_blocked",
+    "hyphens", "encoded", "longest_part", "suffix_share",
 )
 
 
@@ -44,7 +54,7 @@ def longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
 
 
 def _lexical(rows: DataFrame) -> DataFrame:
-    """Features of ``url``, ``host`` and ``path`` that need no statistics."""
+    """Add the features of ``url``, ``host`` and ``path`` that need no statistics."""
     url = F.coalesce("url", F.lit(""))
     size = F.greatest(F.length(url), F.lit(1))
     chars = F.filter(F.split(url, ""), lambda c: c != "")
@@ -65,24 +75,16 @@ def _lexical(rows: DataFrame) -> DataFrame:
         count(url, "-").alias("hyphens"),
         count(url, "%[0-9A-Fa-f]{2}").alias("encoded"),
         F.array_max(F.transform(parts, F.length)).cast("double").alias("longest_part"),
-        F.element_at(parts, -1).alias("suffix"),
-        F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), ".").alias("domain"),
     )
 
 
-def _share_blocked(examples: DataFrame, key: str) -> DataFrame:
-    """Per ending, the share of examples blocked, drawn towards a half; at most ``FIT_ROWS`` rows."""
-    share = (F.sum("label") + 1) / (F.count("*") + 2)
-    return examples.groupBy(key).agg(share.alias(f"{key}_blocked"))
-
-
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_id", url_col: str = "url", seed: int = 3) -> DataFrame:
     """Host, path, deciding rule and verdict of every address.
 
     ``rules`` maps ``host/path`` to ``block`` or ``allow``.  Returns one row per row of
     ``pages``: the id, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
-    Without a rule, the trees decide; if the rules decide no address at all, everything
-    else is allowed.  A null address, or one without ``://``, has an empty host and path and
+    Without a rule, an address with an unwanted word in its host is blocked, and the trees
+    decide the rest; if no address has such a word, the rest is allowed.  A null address, or one without ``://``, has an empty host and path and
     is judged like any other without a rule.  Other columns are not read.
     """
     host, path = split_url(F.col(url_col))
@@ -91,26 +93,30 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
     decided = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, verdict).otherwise(decided)
-    rows = rows.withColumn("_decided", decided)
-
-    ensure_checkpoint_dir(pages.sparkSession)
-    examples = (
-        _lexical(rows.where("rule is not null").orderBy(F.xxhash64("url"), "url").limit(FIT_ROWS))
-        .withColumn("label", (F.col("_decided") == "block").cast("double"))
-        .checkpoint()
+    unwanted = F.col("host").rlike(UNWANTED)
+    rows = rows.select(
+        "*",
+        F.coalesce(decided, F.when(unwanted, "block")).alias("_decided"),
+        unwanted.cast("double").alias("label"),
+        F.substring_index("host", ".", -1).alias("suffix"),
     )
-    if examples.isEmpty():
-        return rows.select(id_col, "host", "path", "rule", F.lit("allow").alias("verdict"))
-    shares = [_share_blocked(examples, key).checkpoint() for key in ("suffix", "domain")]
 
-    def features(table: DataFrame) -> DataFrame:
-        for key, share in zip(("suffix", "domain"), shares, strict=True):
-            table = table.join(F.broadcast(share), key, "left").fillna(0.5, [f"{key}_blocked"])
-        return table
+    suffixes = materialize(rows.groupBy("suffix").agg(F.sum("label").alias("marked"), F.count("*").alias("rows")))
+    marked, total = suffixes.agg(F.sum("marked"), F.sum("rows")).first()
+    if not marked or marked == total:
+        return rows.select(id_col, "host", "path", "rule", F.coalesce("_decided", F.lit("allow")).alias("verdict"))
+    share = (F.col("marked") + PRIOR_ROWS * marked / total) / (F.col("rows") + PRIOR_ROWS)
+    shares = suffixes.select("suffix", "rows", share.alias("suffix_share"))
+
+    def sample(label: int, size: float) -> DataFrame:
+        chosen = rows.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(FIT_ROWS)
+        return chosen.withColumn("weight", F.lit(max(1.0, size / FIT_ROWS)))
 
+    examples = sample(0, total - marked).union(sample(1, marked)).join(shares, "suffix")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=seed)
-    fitted = trees.fit(assembler.transform(features(examples)).select("features", "label").coalesce(2))
-    judged = PipelineModel([assembler, fitted]).transform(features(_lexical(rows)))
+    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, minInstancesPerNode=20, seed=seed, weightCol="weight")
+    chosen = materialize(_lexical(examples).select(*FEATURES, "label", "weight", "url")).orderBy("url").coalesce(2)
+    fitted = trees.fit(assembler.transform(chosen).select("features", "label", "weight"))
+    judged = PipelineModel([assembler, fitted]).transform(_lexical(attach(rows, shares, "suffix", "rows", "url")))
     learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return judged.select(id_col, "host", "path", "rule", F.coalesce("_decided", learned).alias("verdict"))

@@ -177,6 +177,22 @@ def test_url_rules_and_learned_verdicts(spark):
     assert {r.verdict for r in judge_urls(table.where("page_id = 5"), rules).collect()} == {"allow"}
 
 
+def test_url_rules_do_not_judge_other_sites_of_their_domain(spark):
+    # All addresses are made up for the test.
+    rng = random.Random(9)
+    name = lambda: "".join(rng.choices("aeioulmnrst", k=rng.randrange(5, 12)))
+    plain = [f"https://{name()}.{end}/{name()}/{i}" for i in range(400) for end in ("com", "org")]
+    ruled = [f"https://{name()}.example.com/de/{i}" for i in range(200)] + [f"https://{name()}.org/fr/{i}" for i in range(200)]
+    built = lambda word, i: f"http://win-{name()}-{word}-{i}.com/?id={i}"
+    marked = [built("casino", i) for i in range(100, 300)]
+    alike = [built("cosani", i) for i in range(100, 300, 20)]
+    urls = plain + ruled + marked + alike
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = judge_urls(table, {"example.com/de/": "block", "org/fr/": "allow"}).collect()
+    blocked = {urls[r.page_id] for r in rows if r.verdict == "block"}
+    assert len(rows) == len(urls) and blocked == {*ruled[:200], *marked, *alike}
+
+
 def test_main_text(spark):
     model = BlockLabeller.fit(pages=800)
     rng = np.random.default_rng(77)
