@@ -54,6 +54,8 @@ class FactorizationMachine:
         rank: int = 4,
         epochs: int = 10,
         least_evidence: float = 1.0,
+        least_rows: int = 20,
+        least_scale: float = 0.5,
         decay: float = 2e-3,
         seed: int = 7,
     ) -> FactorizationMachine:
@@ -61,8 +63,9 @@ class FactorizationMachine:
 
         A term's presence is scaled by the evidence it gives alone: the log odds of the
         label among its rows against those among all rows, drawn towards 0 where rows are
-        few.  Terms that tell little are left out, so the many chance words of long
-        texts can't add up.
+        few.  A term in ``least_rows`` rows has a scale of ``least_scale`` at least, however
+        little it tells alone, as it may tell much next to another.  Rarer terms below
+        ``least_evidence`` are left out, so the many chance words of long texts can't add up.
         """
         rng = np.random.default_rng(seed)
         share = labels.mean() if len(labels) else 0.0
@@ -70,9 +73,11 @@ class FactorizationMachine:
             return cls(np.zeros(SLOTS, np.float32), 6.0 if share == 1 else -6.0, np.zeros(SLOTS), np.zeros((SLOTS, 0)))
         prior = 10.0
         ones = np.bincount(slots, labels[rows], SLOTS)
-        zeros = np.bincount(slots, minlength=SLOTS) - ones
+        held = np.bincount(slots, minlength=SLOTS)
+        zeros = held - ones
         odds = np.log((ones + prior * share) / (zeros + prior * (1 - share))) - np.log(share / (1 - share))
-        scale = np.where(np.abs(odds) >= least_evidence, np.abs(odds), 0).astype(np.float32)
+        alone = np.where(np.abs(odds) >= least_evidence, np.abs(odds), 0)
+        scale = np.where(held >= least_rows, np.maximum(np.abs(odds), least_scale), alone).astype(np.float32)
         model = cls(scale, float(np.log(share / (1 - share))), np.zeros(SLOTS), rng.normal(0, 0.01, (SLOTS, rank)))
         used = scale[slots] > 0
         slots, rows = slots[used], rows[used]
@@ -89,7 +94,7 @@ class FactorizationMachine:
                 margin, sums = model._margins(terms, own, len(part))
                 error = (1 / (1 + np.exp(-margin)) - labels[part]) / len(part)
                 there, back = np.unique(terms, return_inverse=True)
-                sum_by_term = lambda v: np.bincount(back, v, len(there))
+                sum_by_term = lambda v: np.bincount(back, v, len(there)).astype(float)
                 vectors = model.vectors[there]
                 grad_w = sum_by_term(error[own] * x) + decay * model.weights[there]
                 grad_v = np.stack([sum_by_term(error[own] * x * s[own]) for s in sums.T], 1)
@@ -98,7 +103,7 @@ class FactorizationMachine:
                 seen_v[there] += grad_v**2
                 seen_b += error.sum() ** 2
                 model.weights[there] -= 0.1 * grad_w / np.sqrt(seen_w[there])
-                model.vectors[there] -= 0.02 * grad_v / np.sqrt(seen_v[there])
+                model.vectors[there] -= 0.05 * grad_v / np.sqrt(seen_v[there])
                 model.bias -= 0.1 * error.sum() / np.sqrt(seen_b)
         return model
 

@@ -117,6 +117,21 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(none) == len(ODD) and all(r.predicted == 0 for r in none)
 
 
+def test_toxicity_of_two_words_that_are_neutral_alone(spark):
+    # Made up for the test: each of the four words is as common in toxic texts as in clean ones.
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in ("ba", "ko", "li", "ru", "te") for b in ("na", "so", "mi", "dar", "pel", "vu")]
+    texts, labels = [], []
+    for i in range(2000):
+        first, second = rng.randrange(2), rng.randrange(2)
+        own = rng.choices(words, k=40) + [("crow", "lamp")[first], ("river", "stone")[second]]
+        texts.append(" ".join(rng.sample(own, len(own))))
+        labels.append((i, int(first == second)))
+    marked = spark.createDataFrame(labels, "doc_id long, toxic int")
+    rows = [r for r in toxicity_scores(docs(spark, texts), marked).collect() if r.held_out]
+    assert len(rows) > 300 and sum(r.predicted == labels[r.doc_id][1] for r in rows) >= 0.97 * len(rows)
+
+
 def test_secrets(spark):
     # All values are made up for the test.
     key, code = "0123456789abcdef" * 2, "AKIA" + "Z9" * 8
