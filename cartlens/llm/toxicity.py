@@ -23,8 +23,6 @@ SLOTS = 1 << 20
 FIT_ROWS = 10_000
 #: A toxic document that is missed counts as so many clean ones that are accused.
 MISS_COST = 5.0
-#: Bytes of one text that fitting looks at. Scoring always reads whole texts.
-FIT_BYTES = 1 << 20
 
 
 def word_slots(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -154,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     found = (
         rows.join(F.broadcast(chosen), "_id")
-        .select("_id", "_label", F.substring("_text", 1, FIT_BYTES).alias("_text"))
+        .select("_id", "_label", "_text")
         .mapInArrow(features, "_id long, _label double, _slots binary")
         .toArrow()
         .sort_by([("_id", "ascending"), ("_label", "ascending"), ("_slots", "ascending")])

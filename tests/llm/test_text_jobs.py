@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cartlens.llm.main_text import BlockLabeller, extract_main_text
@@ -132,6 +133,15 @@ def test_toxicity_of_two_words_that_are_neutral_alone(spark):
     assert len(rows) > 300 and sum(r.predicted == labels[r.doc_id][1] for r in rows) >= 0.97 * len(rows)
 
 
+def test_toxicity_is_learned_from_the_end_of_long_texts(spark):
+    # Made up for the test: over a million characters before the only word that tells.
+    word = F.when(F.col("doc_id") % 2 == 0, "oaf").otherwise("fine")
+    text = F.concat(F.repeat(F.lit("a "), 530_000), word)
+    table = spark.range(80).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    rows = toxicity_scores(table, table.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic"))).collect()
+    assert min(r.score for r in rows if r.doc_id % 2 == 0) > max(r.score for r in rows if r.doc_id % 2)
+
+
 def test_secrets(spark):
     # All values are made up for the test.
     key, code = "0123456789abcdef" * 2, "AKIA" + "Z9" * 8
