@@ -43,17 +43,34 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return rest.select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``: the id, or a new number for each text whose id is null or also has other rows."""
+    repeated = materialize(docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    hashed = docs.withColumn("_text_sha", F.sha2(F.coalesce("text", F.lit("")), 256))
+    pairs = hashed.select("doc_id", "_text_sha")
+    pairs = pairs.where("doc_id is null").union(pairs.join(repeated, "doc_id", "left_semi")).distinct()
+    free = max(docs.agg(F.max("doc_id")).first()[0] or 0, 0) + 1
+    new = (F.monotonically_increasing_id() + F.lit(free)).alias("_new")
+    numbers = materialize(pairs.select(F.col("doc_id").alias("_id"), F.col("_text_sha").alias("_sha"), new))
+    same = F.expr("doc_id <=> _id and _text_sha = _sha")
+    return hashed.join(numbers, same, "left").select(*docs.columns, F.coalesce("_new", "doc_id").alias("_row"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every connected group of similar texts."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(materialize(copies), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    copies = near_duplicates(rows, "_row").where("component_id <> _row").select("_row")
+    return rows.join(materialize(copies), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The sources in their target weights: a document comes as often as the mix takes it."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    rows = numbered(docs)
+    copies = mix_sources(rows, id_col="_row").groupBy("_row").agg(F.max("copies").alias("_copies")).where("_copies > 0")
     return (
-        docs.join(materialize(copies), "doc_id")
+        rows.join(materialize(copies), "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
         .select(docs.columns)
     )

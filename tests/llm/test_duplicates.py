@@ -98,3 +98,18 @@ def test_exact_copies_leave_one_row_each(spark):
     assert sorted(map(tuple, left), key=repr) == sorted(
         [(2, "a b"), (2, "c"), (3, None), (None, "d"), (4, "c d")], key=repr
     )
+
+
+def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, text + " more"), (2, "another text"), (None, text + " end"), (None, "a third text")]
+    docs = spark.createDataFrame([(*row, "a") for row in rows], "doc_id long, text string, source string")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(left, key=repr) == sorted([(1, text), (2, "another text"), (None, "a third text")], key=repr)
+
+    rows = [(None if i % 2 else 7, f"{i} " + "w " * (i % 9)) for i in range(200)]
+    docs = spark.createDataFrame([(*row, "a") for row in rows], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    words = sum(len(text.split()) for _, text in rows)
+    assert {(r.doc_id, r.text) for r in mixed} == set(rows)
+    assert abs(sum(len(r.text.split()) for r in mixed) - 1.5 * words) <= 0.02 * words
