@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.exact_dedup import exact_duplicates
+from cartlens.llm.importance import importance_sample
 from cartlens.llm.main_text import extract_main_text
 from cartlens.llm.mixing import mix_sources
 from cartlens.llm.neighbours import nearest_neighbours
 from cartlens.llm.ngram_join import near_duplicates
 from cartlens.llm.packing import packed_documents
+from cartlens.llm.quality_rules import quality_verdicts
 from cartlens.llm.secrets import secret_summary
 from cartlens.llm.token_counts import token_counts
 from cartlens.llm.toxicity import toxicity_scores
@@ -85,3 +87,13 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document."""
     return secret_summary(table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to keep, by rules whose cut-offs lose few good ones in any language."""
+    return quality_verdicts(table(spark, root, "documents"), table(spark, root, "labels")).drop("score")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return importance_sample(table(spark, root, "documents"), table(spark, root, "benchmark"), percent=10, longest=1)
