@@ -42,7 +42,20 @@ def round_ratio(num: Column, den: Column, factor: int = 1, scale: int = 2) -> Co
     Returned type is DECIMAL(20, scale).
     """
     n = _as_int(num) * F.lit(factor * 10**scale).cast(DecimalType(19, 0))
-    d = _as_int(den)
+    return _rounded(n, _as_int(den), scale)
+
+
+def integer_ratio(num: Column, den: Column, scale: int = 2) -> Column:
+    """``num / den`` in units of ``10**-scale``, for whole numbers of up to 37 digits.
+
+    For products too large for ``round_ratio``, which needs room for six decimal places:
+    with money in cents, ``num / den`` is a number of cents.
+    """
+    return _rounded(num.cast(_INT), den.cast(_INT), scale)
+
+
+def _rounded(n: Column, d: Column, scale: int) -> Column:
+    """``n / d`` rounded half away from zero to a whole number of units of ``10**-scale``."""
     a = F.abs(n) * F.lit(2) + F.abs(d)
     b = F.abs(d) * F.lit(2)
     safe_b = F.when(b == 0, F.lit(1).cast(_INT)).otherwise(b)
@@ -53,7 +66,7 @@ def round_ratio(num: Column, den: Column, factor: int = 1, scale: int = 2) -> Co
     signed = F.when(negative & (magnitude != 0), -magnitude).otherwise(magnitude)
     step = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale + 1, scale))
     result = (signed * step).cast(DecimalType(20, scale))
-    return F.when(num.isNull() | den.isNull() | (d == 0), F.lit(None).cast(DecimalType(20, scale))).otherwise(result)
+    return F.when(n.isNull() | d.isNull() | (d == 0), F.lit(None).cast(DecimalType(20, scale))).otherwise(result)
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -8,13 +8,15 @@ rounded once, half away from zero.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cartlens.functions import sqltext as q
 from cartlens.functions.dates import month_of
-from cartlens.functions.exact import attach, mean, money, percent
+from cartlens.functions.exact import attach, integer_ratio, mean, money, percent
 from cartlens.operators.rollups import customer_month_detail, customer_rollup, grand_totals, month_totals
 from cartlens.plans.storage import materialize
 
@@ -110,6 +112,57 @@ FROM l ORDER BY month NULLS LAST
 """
 
 
+def revenue_growth_drivers(purchases: DataFrame) -> DataFrame:
+    """Each month's revenue change split into more buyers, more orders per buyer and dearer orders.
+
+    With C buyers, N orders and revenue R, revenue is C x N/C x R/N.  Against the previous
+    month that has orders, the three factors change in this order: first the buyers, each
+    ordering and paying as before; then the orders per buyer; then the order value.  The
+    effects add up to the change, but for their rounding.
+
+    Only rows with a date and an amount count; rows without a customer count as one buyer.
+    All but the revenue is NULL in the first month.
+    """
+    months = (
+        customer_month_detail(purchases)
+        .where("month IS NOT NULL AND n_amounts > 0")
+        .groupBy("month")
+        .agg(F.count("*").alias("c"), F.sum("n_amounts").alias("n"), money(F.sum("revenue")).alias("revenue"))
+    )
+    w = Window.orderBy("month")
+    whole = lambda c: F.col(c).cast(DecimalType(38, 0))
+    # Cents as whole numbers: products of revenue and two counts stay exact.
+    rows = months.withColumn("r", (F.col("revenue") * 100).cast(DecimalType(38, 0))).select(
+        "*", *[F.lag(whole(name)).over(w).alias(f"{name}0") for name in ("c", "n", "r")]
+    )
+    c, n, r, c0, n0, r0 = (whole(name) for name in ("c", "n", "r", "c0", "n0", "r0"))
+    product = lambda *factors: reduce(lambda a, b: (a * b).cast(DecimalType(38, 0)), factors)
+    return rows.select(
+        "month",
+        "revenue",
+        integer_ratio(r - r0, F.lit(1)).alias("revenue_change"),
+        integer_ratio(product(r0, c - c0), c0).alias("customer_effect"),
+        integer_ratio(product(r0, product(n, c0) - product(n0, c)), product(n0, c0)).alias("frequency_effect"),
+        integer_ratio(product(r, n0) - product(r0, n), n0).alias("order_value_effect"),
+    ).orderBy("month")
+
+
+REVENUE_GROWTH_DRIVERS_SQL = f"""
+WITH m AS (
+  SELECT {q.month('order_date')} AS month, CAST(count(DISTINCT coalesce(customer_id, -1)) AS HUGEINT) AS c,
+         CAST(count(*) AS HUGEINT) AS n, sum(order_amount) AS revenue, {q.cents('sum(order_amount)')} AS r
+  FROM purchases WHERE order_date IS NOT NULL AND order_amount IS NOT NULL GROUP BY 1
+), l AS (
+  SELECT *, lag(c) OVER (ORDER BY month) AS c0, lag(n) OVER (ORDER BY month) AS n0, lag(r) OVER (ORDER BY month) AS r0 FROM m
+)
+SELECT month, CAST(revenue AS DECIMAL(20,2)) AS revenue, {q.rounded('r - r0', '1')} AS revenue_change,
+       {q.rounded('r0 * c - r0 * c0', 'c0')} AS customer_effect,
+       {q.rounded('r0 * n * c0 - r0 * c * n0', 'n0 * c0')} AS frequency_effect,
+       {q.rounded('r * n0 - r0 * n', 'n0')} AS order_value_effect
+FROM l ORDER BY month
+"""
+
+
 def monthly_volume_aov(purchases: DataFrame) -> DataFrame:
     """Order count and mean order value per calendar month."""
     return (

@@ -16,6 +16,8 @@ from cartlens.operators import acquisition as aq
 from cartlens.operators import approx as ap
 from cartlens.operators import customers as cu
 from cartlens.operators import dashboards as da
+from cartlens.operators import follow_up as fu
+from cartlens.operators import forecast as fc
 from cartlens.operators import models as md
 from cartlens.operators import retention as re_
 from cartlens.operators import revenue as rv
@@ -214,6 +216,26 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     return rv.payment_method_mix(t.purchases(spark, root))
 
 
+def revenue_growth_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return rv.revenue_growth_drivers(t.purchases(spark, root))
+
+
+def time_to_second_order(spark: SparkSession, root: str, first_day=fu.FIRST_DAY, last_day=fu.LAST_DAY) -> DataFrame:
+    return fu.time_to_second_order(t.purchases(spark, root), first_day, last_day)
+
+
+def first_category_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    return fu.first_category_follow_up(t.purchases(spark, root), t.purchase_lines(spark, root))
+
+
+def customer_value_forecast(spark: SparkSession, root: str, as_of=fc.AS_OF, horizon_days: int = fc.HORIZON_DAYS) -> DataFrame:
+    return fc.customer_value_forecast(t.purchases(spark, root), as_of, horizon_days)
+
+
+def forecast_back_test(spark: SparkSession, root: str) -> DataFrame:
+    return fc.forecast_back_test(t.purchases(spark, root))
+
+
 # DuckDB SQL stating what each analysis returns, over views named after the
 # tables.  Used by the tests to check the Spark results independently.
 ANALYSIS_SQL = {
@@ -256,4 +278,7 @@ ANALYSIS_SQL = {
     "new_vs_returning_monthly_revenue": aq.NEW_VS_RETURNING_MONTHLY_REVENUE_SQL,
     "signup_to_first_order": aq.SIGNUP_TO_FIRST_ORDER_SQL,
     "payment_method_mix": rv.PAYMENT_METHOD_MIX_SQL,
+    "revenue_growth_drivers": rv.REVENUE_GROWTH_DRIVERS_SQL,
+    "time_to_second_order": fu.TIME_TO_SECOND_ORDER_SQL,
+    "first_category_follow_up": fu.FIRST_CATEGORY_FOLLOW_UP_SQL,
 }

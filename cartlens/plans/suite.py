@@ -21,6 +21,9 @@ from cartlens.operators import acquisition as aq
 from cartlens.operators import approx as ap
 from cartlens.operators import customers as cu
 from cartlens.operators import dashboards as da
+from cartlens.operators import follow_up as fu
+from cartlens.operators import forecast as fc
+from cartlens.operators import history as hi
 from cartlens.operators import models as md
 from cartlens.operators import retention as re_
 from cartlens.operators import revenue as rv
@@ -81,6 +84,11 @@ def suite(facts: DataFrame, purchases: DataFrame, shoppers: DataFrame, lines: Da
         "new_vs_returning_monthly_revenue": lambda: aq.new_vs_returning_monthly_revenue(facts),
         "signup_to_first_order": lambda: aq.signup_to_first_order(facts, shoppers),
         "payment_method_mix": lambda: rv.payment_method_mix(purchases),
+        "revenue_growth_drivers": lambda: rv.revenue_growth_drivers(facts),
+        "time_to_second_order": lambda: fu.time_to_second_order(purchases),
+        "first_category_follow_up": lambda: fu.first_category_follow_up(purchases, lines),
+        "customer_month_ends": lambda: hi.customer_month_ends(facts),
+        "customer_value_forecast": lambda: fc.customer_value_forecast(purchases),
     }
 
 
