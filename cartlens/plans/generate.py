@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cartlens.functions.draws import draw, floor_scaled, pick, round_scaled
-from cartlens.plans.store import TableStore
 from cartlens.sources.schemas import PURCHASE_LINES, PURCHASES, SHOPPERS
 from cartlens.sources.tables import purchases as read_purchases
+from cartlens.sources.tables import read_table, table_path
 
 START = dt.date(2023, 1, 1)
 
@@ -160,21 +160,19 @@ def generate_purchase_lines(spark: SparkSession, root: str, seed: int = 42) -> D
 
 
 def seed_and_generate_dataset(
-    spark: SparkSession, store: TableStore, n_customers: int = 100, n_orders: int = 700, seed: int = 42
+    spark: SparkSession, root: str, n_customers: int = 100, n_orders: int = 700, seed: int = 42
 ) -> DataFrame:
-    """Run the whole data script against a store.
+    """Write the starter dataset and a generated one under ``root``.
 
-    Inserts the hand-written starter rows, empties all three tables (the
-    starter rows are discarded, as the script always did), then generates
-    customers, orders and order lines.  Returns each table's final row count.
+    ``root/starter`` has the hand-written rows, ``root/generated`` the customers, orders and
+    order lines that take their place.  Returns the row count of each generated table.
     """
     for name, df in seed_tables(spark).items():
-        store.write_table(name, df)
-    for name, df in seed_tables(spark).items():
-        store.write_table(name, spark.createDataFrame([], df.schema))
-    store.write_table("shoppers", generate_customers(spark, n_customers))
-    store.write_table("purchases", generate_orders(spark, n_orders, n_customers, seed))
-    store.write_table("purchase_lines", generate_order_lines(store.read("purchases"), seed))
+        df.write.parquet(table_path(f"{root}/starter", name))
+    made = f"{root}/generated"
+    generate_customers(spark, n_customers).write.parquet(table_path(made, "shoppers"))
+    generate_orders(spark, n_orders, n_customers, seed).write.parquet(table_path(made, "purchases"))
+    generate_purchase_lines(spark, made, seed).write.parquet(table_path(made, "purchase_lines"))
     names = ["shoppers", "purchases", "purchase_lines"]
-    counts = [(name, store.read(name).count()) for name in names]
+    counts = [(name, read_table(spark, made, name).count()) for name in names]
     return spark.createDataFrame(counts, "table_name string, row_count long")

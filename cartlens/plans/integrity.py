@@ -36,21 +36,21 @@ def _first_reason(checks: list[tuple[str, object]]):
 def conform_order_feed(order_feed: DataFrame) -> DataFrame:
     """Type raw order records to the purchases schema and flag the first problem.
 
-    Text is trimmed and empty text is NULL.  Reasons, in order: bad_order_id,
+    Keys, dates and amounts are trimmed, and empty text in them is NULL; the payment
+    method stays exactly as sent.  Reasons, in order: bad_order_id,
     bad_customer_id, bad_date, bad_amount, amount_overflow (|amount| of
     100000000.00 or more after rounding to cents), too_long (payment method
     over 20 characters).  Every record is kept, repeats included.
     """
     oid, cid = clean_text(F.col("order_id")), clean_text(F.col("customer_id"))
     day, amt = clean_text(F.col("order_date")), clean_text(F.col("order_amount"))
-    pay = clean_text(F.col("payment_method"))
     typed = order_feed.select(
         "ingest_id",
         parse_long(oid).alias("order_id"),
         parse_long(cid).alias("customer_id"),
         parse_day(day).alias("order_date"),
         amount_to_cents(amt).alias("_cents"),
-        pay.alias("payment_method"),
+        "payment_method",
         "received_at",
         oid.isNotNull().alias("_has_oid"),
         cid.isNotNull().alias("_has_cid"),
@@ -89,7 +89,7 @@ CONFORM_ORDER_FEED_SQL = f"""
 WITH c AS (
   SELECT ingest_id, {_CLEAN.format(c='order_id')} AS oid, {_CLEAN.format(c='customer_id')} AS cid,
          {_CLEAN.format(c='order_date')} AS day, {_CLEAN.format(c='order_amount')} AS amt,
-         {_CLEAN.format(c='payment_method')} AS pay, received_at
+         payment_method AS pay, received_at
   FROM order_feed
 ), t AS (
   SELECT *,
@@ -257,20 +257,6 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.join(missing, key, "left_semi").select(*child.columns)
 
 
-def left_join_keyed(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """``df`` left-joined with ``other`` on ``key``; rows with a NULL key skip the join.
-
-    NULL keys never match, and in a shuffled join they would all land in one
-    task; here they bypass it and get NULL for ``other``'s columns.
-    """
-    extra = [f for f in other.schema.fields if f.name != key]
-    keyed = df.where(F.col(key).isNotNull()).join(other, key, "left")
-    unkeyed = df.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    return keyed.unionByName(unkeyed)
-
-
 def orphan_purchases(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Purchases whose customer does not exist in shoppers, repeats included."""
     return orphans(purchases, shoppers, "customer_id")

@@ -1,31 +1,27 @@
 """Loading the raw feeds into the stored tables, all-or-nothing appends, full
-reloads, and the stored per-customer summary.
-
-Every load is safe to rerun.  A batch is named after its content; for the
-table's current generation (a reload starts a new one) the job
-first commits its decision (accepted rows and quarantine) to the store's
-ledger, then appends the committed rows as that batch of the table.  A rerun
-reuses a committed decision and skips an append already committed; a rerun
-after a stop finds either no decision (and the table untouched) or the
-decision complete.  So no row is ever added twice, and no file is removed.
-
-``replace_dataset`` validates everything before writing anything and commits its
-three tables in one log file, so a failure leaves all of them as they were.
+reloads, and the figures kept up to date with them.
+
+Every load is safe to rerun.  A batch is named after its content and judged against the
+tables without it, so a rerun decides as the first run did, and adds only what is missing
+(see ``plans.store``).  No row is ever added twice, and no file is removed.
+
+``replace_dataset`` validates everything before writing anything, and writes to a new
+dataset root, so a failure leaves the stored tables as they were.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators.rollups import CUSTOMER_ROLLUP_COLUMNS, customer_rollup
+from cartlens.operators.lookup import look_up
 from cartlens.plans import integrity as ig
 from cartlens.plans.storage import materialize
-from cartlens.plans.store import TableStore, batch_id
+from cartlens.plans.store import OrderSummary, TableStore, batch_id
 from cartlens.sources.schemas import KEYS, REFERENCES, SCHEMAS, SHOPPERS, TEXT_LIMITS
+from cartlens.sources.tables import table_path
 
 SHOPPER_COLUMNS = [f.name for f in SHOPPERS.fields]
 
@@ -49,23 +45,25 @@ def _keys_present(stored: DataFrame, candidates: DataFrame, key: str) -> DataFra
     return stored.select(key).join(asked, key, "left_semi").distinct().withColumn("_stored", F.lit(True))
 
 
-def decide(typed: DataFrame, key: str, values: list[str], checks: list[tuple[str, Column]]) -> DataFrame:
+def decide(typed: DataFrame, key: str, values: list[str], checks: list[tuple[str, Column]], counted: DataFrame) -> DataFrame:
     """Attach a decision to each typed feed record.
 
     ``decision`` is 'accepted' for the first copy (earliest received_at, then
     smallest ingest_id) of a clean record, 'repeat' for later identical
     copies, or the quarantine reason: the typing reason, else the first of
     ``checks`` that holds, else 'key_conflict' when records with the same key
-    disagree on ``values``.
+    disagree on ``values``.  Records with a typing reason affect no other.
+
+    ``counted`` is the written feed (see ``look_up``).
     """
     row = F.struct(*[F.col(c) for c in values])
     arrival = F.struct(F.col("received_at"), F.col("ingest_id"))
     per_key = (
-        typed.where(F.col(key).isNotNull())
+        counted.where(F.col("reject_reason").isNull())
         .groupBy(key)
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.min(F.when(F.col("reject_reason").isNull(), arrival)).alias("_first"))
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.min(arrival).alias("_first"))
     )
-    joined = ig.left_join_keyed(typed, per_key, key)
+    joined = look_up(typed, per_key, key, counted)
     reason = F.col("reject_reason")
     for name, cond in checks:
         reason = F.coalesce(reason, F.when(cond, F.lit(name)))
@@ -74,61 +72,41 @@ def decide(typed: DataFrame, key: str, values: list[str], checks: list[tuple[str
     return joined.withColumn("decision", decision).drop("_lo", "_hi", "_first")
 
 
-def _run_load(
-    spark: SparkSession,
-    store: TableStore,
-    table: str,
-    batch: str,
-    decided_fn,
-    columns: list[str],
-) -> LoadResult:
-    if not store.has(table):
-        store.write_table(table, spark.createDataFrame([], SCHEMAS[table]))
-    # A decision holds for the rows it was checked against: a reloaded table gets its own.
-    part = f"{store.generation(table)}-b{batch}"
-    ledger = store.ledger
-    if not ledger.has(f"{table}-accepted", part):
-        # The decision joins the feed with the stored tables; it is committed
-        # once and both outputs are split from the committed copy.
-        if not ledger.has(f"{table}-decided", part):
-            ledger.write(f"{table}-decided", part, decided_fn())
-        decided = ledger.read_part(f"{table}-decided", part)
-        quarantined = decided.where(~F.col("decision").isin("accepted", "repeat"))
-        ledger.write(
-            f"{table}-quarantine", part, quarantined.withColumnRenamed("decision", "reason").drop("reject_reason")
-        )
-        ledger.write(f"{table}-accepted", part, decided.where(F.col("decision") == "accepted").select(*columns))
-    accepted = ledger.read_part(f"{table}-accepted", part, SCHEMAS[table])
-    store.append_batch(table, batch, accepted)
-    return LoadResult(batch, accepted, ledger.read_part(f"{table}-quarantine", part))
+def _load(store: TableStore, table: str, batch: str, decided: DataFrame) -> LoadResult:
+    """Store a decided feed: first what is set aside, then the accepted rows."""
+    decided = materialize(decided)
+    quarantine = (
+        decided.where(~F.col("decision").isin("accepted", "repeat"))
+        .withColumnRenamed("decision", "reason")
+        .drop("reject_reason")
+    )
+    store.add(f"{table}_quarantine", batch, quarantine, "ingest_id")
+    accepted = decided.where("decision = 'accepted'").select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])
+    return LoadResult(batch, store.add(table, batch, accepted, KEYS[table]), quarantine)
 
 
 def load_shoppers(spark: SparkSession, shopper_feed: DataFrame, store: TableStore, batch: str | None = None) -> LoadResult:
     """Validate signup records and append the new shoppers; quarantine the rest.
 
     A record is accepted when it types cleanly, its id is not stored yet and
-    every record with that id carries the same values; of identical copies
+    every other clean record with that id carries the same values; of identical copies
     the earliest is kept and the others dropped as repeats.  Quarantine
     reasons: the typing reason, 'key_exists', 'key_conflict'.
     """
     batch = batch or batch_id(shopper_feed)
-
-    def decided():
-        return decide_shoppers(shopper_feed, store.read("shoppers"))
-
-    return _run_load(spark, store, "shoppers", batch, decided, SHOPPER_COLUMNS)
+    return _load(store, "shoppers", batch, decide_shoppers(shopper_feed, store.read("shoppers", without=batch)))
 
 
 def decide_shoppers(shopper_feed: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Typed signup records with the load's decision (see ``decide``), writing nothing."""
-    typed = ig.conform_shopper_feed(shopper_feed)
+    """Typed signup records with the load's decision (see ``decide``), storing none of them."""
+    typed = materialize(ig.conform_shopper_feed(shopper_feed))
     stored = _keys_present(shoppers, typed, "customer_id")
-    with_stored = ig.left_join_keyed(typed, stored, "customer_id")
     return decide(
-        with_stored,
+        look_up(typed, stored, "customer_id", typed),
         "customer_id",
         ["customer_name", "signup_date", "city"],
-        [("key_exists", F.coalesce(F.col("_stored"), F.lit(False)))],
+        [("key_exists", F.col("_stored").isNotNull())],
+        typed,
     ).drop("_stored")
 
 
@@ -138,39 +116,64 @@ def load_order_feed(spark: SparkSession, order_feed: DataFrame, store: TableStor
     Run after ``load_shoppers``: known customers are the stored shoppers,
     including those that load accepted.  A record is accepted when it types
     cleanly, its order id is not stored, its customer is NULL or known, and
-    every record with that order id agrees.  Late records are accepted like
+    every other clean record with that order id agrees.  Late records are accepted like
     any other.  Quarantine reasons: the typing reason, 'key_exists',
     'unknown_customer', 'key_conflict'.
+
+    Loading a batch again after its missing customers have signed up adds their orders.
     """
     batch = batch or batch_id(order_feed)
-
-    def decided():
-        return decide_orders(order_feed, store.read("purchases"), store.read("shoppers"))
-
-    return _run_load(spark, store, "purchases", batch, decided, ig.PURCHASE_COLUMNS)
+    decided = decide_orders(order_feed, store.read("purchases", without=batch), store.read("shoppers"))
+    return _load(store, "purchases", batch, decided)
 
 
 def decide_orders(order_feed: DataFrame, purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Typed order records with the load's decision (see ``decide``), writing nothing.
+    """Typed order records with the load's decision (see ``decide``), storing none of them.
 
     ``shoppers`` are the known customers: the stored shoppers after the
     signup load.
     """
-    typed = ig.conform_order_feed(order_feed)
+    typed = materialize(ig.conform_order_feed(order_feed))
     stored = _keys_present(purchases, typed, "order_id")
     known = _keys_present(shoppers, typed, "customer_id").withColumnRenamed("_stored", "_known")
-    marked = ig.left_join_keyed(ig.left_join_keyed(typed, stored, "order_id"), known, "customer_id")
+    marked = look_up(look_up(typed, stored, "order_id", typed), known, "customer_id", typed)
     return decide(
         marked,
         "order_id",
         ["customer_id", "order_date", "order_amount", "payment_method"],
         [
-            ("key_exists", F.coalesce(F.col("_stored"), F.lit(False))),
+            ("key_exists", F.col("_stored").isNotNull()),
             ("unknown_customer", F.col("customer_id").isNotNull() & F.col("_known").isNull()),
         ],
+        typed,
     ).drop("_stored", "_known")
 
 
+def load_and_restate_months(
+    spark: SparkSession, shopper_feed: DataFrame, order_feed: DataFrame, store: TableStore, batch: str | None = None
+) -> DataFrame:
+    """Load both feeds, bring the stored monthly figures up to date and report the months that changed.
+
+    One row per month that gained orders, however long ago it was (orders without a date form
+    a NULL month): ``orders_before`` and ``revenue_before`` the load, and the same after.  The
+    figures are kept in the summary ``month_rollup``, to which only changed months are
+    added.  Running the job again, after a stop or after success, reports the same.
+    """
+    months = OrderSummary(store, "month_rollup")
+    load_shoppers(spark, shopper_feed, store)
+    loaded = load_order_feed(spark, order_feed, store, batch)
+    months.refresh(loaded.batch)
+    changed = loaded.accepted.select(F.trunc("order_date", "month").alias("_changed")).distinct()
+    before = months.read(without=loaded.batch).select("month", F.col("n_orders").alias("orders_before"), F.col("revenue").alias("revenue_before"))
+    after = months.read().select("month", F.col("n_orders").alias("orders_after"), F.col("revenue").alias("revenue_after"))
+    return (
+        after.join(changed, F.col("month").eqNullSafe(F.col("_changed")), "left_semi")
+        .join(before.withColumnRenamed("month", "_month"), F.col("month").eqNullSafe(F.col("_month")), "left")
+        .select("month", F.coalesce("orders_before", F.lit(0)).alias("orders_before"), "revenue_before", "orders_after", "revenue_after")
+        .orderBy(F.col("month").asc_nulls_last())
+    )
+
+
 def feed_load_summary(shopper_feed: DataFrame, order_feed: DataFrame, shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """What loading both feeds would do, without writing: records per table and decision.
 
@@ -191,29 +194,30 @@ def feed_load_summary(shopper_feed: DataFrame, order_feed: DataFrame, shoppers:
     return counts[0].unionByName(counts[1]).orderBy("table_name", F.col("records").desc(), "decision")
 
 
-def batch_violations(typed_batch: DataFrame, store: TableStore, table: str = "purchases") -> DataFrame:
+def batch_violations(typed_batch: DataFrame, store: TableStore, table: str = "purchases", without: str | None = None) -> DataFrame:
     """Every rule a typed batch for ``table`` breaks, one row per record and rule.
 
     Rules: a typing reason, a key repeated in the batch, a key already
-    stored, a non-NULL reference missing from its parent table.  The batch
-    carries an ``ingest_id`` to name its records and a ``reject_reason``.
+    stored (not counting the batch ``without``), a non-NULL reference missing from its
+    parent table.  The batch carries an ``ingest_id`` to name its records and a ``reject_reason``.
     """
     key = KEYS[table]
-    counts = typed_batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    stored = _keys_present(store.read(table), typed_batch, key)
-    marked = ig.left_join_keyed(ig.left_join_keyed(typed_batch, counts, key), stored, key)
+    typed = materialize(typed_batch)
+    counts = typed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    stored = _keys_present(store.read(table, without), typed, key)
+    marked = look_up(look_up(typed, counts, key, typed), stored, key, typed)
     missing = []
     for child, col, parent in REFERENCES:
         if child == table:
             flag = f"_known_{col}"
-            known = _keys_present(store.read(parent), typed_batch, col).withColumnRenamed("_stored", flag)
-            marked = ig.left_join_keyed(marked, known, col)
+            known = _keys_present(store.read(parent), typed, col).withColumnRenamed("_stored", flag)
+            marked = look_up(marked, known, col, typed)
             label = "unknown_customer" if parent == "shoppers" else f"unknown_{col.removesuffix('_id')}"
             missing.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(label)))
     rules = F.array_compact(
         F.array(
             F.col("reject_reason"),
-            F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.lit("duplicate_in_batch")),
+            F.when(F.col("_n") > 1, F.lit("duplicate_in_batch")),
             F.when(F.col("_stored"), F.lit("key_exists")),
             *missing,
         )
@@ -236,19 +240,21 @@ def append_rows(
     """Append a typed batch to ``table`` only if no record breaks a rule.
 
     The whole batch is validated first, against itself and the stored
-    tables.  When any record breaks a rule, nothing is written and the
-    violations are recorded in the ledger; otherwise every record is appended
-    once, to a folder named after the batch.  Either way the table is read
-    back.  Appending the same batch twice is refused, as its keys are stored.
+    tables.  When any record breaks a rule, nothing is added to the table and the
+    violations are stored beside it; otherwise every record is appended
+    once.  Either way the table is read back.  Appending the same batch twice is refused, as
+    its keys are stored; after a stop half-way, the rest of it is appended.
     """
     batch = batch or batch_id(typed_batch)
-    violations = batch_violations(typed_batch, store, table)
-    refused = violations.limit(1).count() > 0
+    rows = typed_batch.select(*[f.name for f in SCHEMAS[table].fields])
+    n_stored = store.rows(table).where(F.col("batch") == batch).count()
+    unfinished = batch if n_stored < rows.count() else None
+    violations = materialize(batch_violations(typed_batch, store, table, without=unfinished))
+    refused = not violations.isEmpty()
     if refused:
-        store.ledger.write(f"{table}-violations", f"b{batch}", violations)
-        violations = store.ledger.read_part(f"{table}-violations", f"b{batch}")
+        store.add(f"{table}_violations", batch, violations, ["ingest_id", "violation"])
     else:
-        store.append_batch(table, batch, typed_batch.select(*[f.name for f in SCHEMAS[table].fields]))
+        store.add(table, batch, rows, KEYS[table])
     return AppendResult(not refused, store.read(table), violations)
 
 
@@ -288,77 +294,36 @@ def table_violations(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def replace_dataset(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """Empty and reload shoppers, purchases and purchase_lines together, or not at all.
+def replace_dataset(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Reload shoppers, purchases and purchase_lines together, or not at all.
 
-    All three are validated first; only if none breaks a rule are they
-    written, parents first, and then committed together.  Columns offered in
-    another type are cast to the declared one, and a value that the cast would
-    change refuses the reload.  Returns one row per table: the offered row
-    count and whether it was replaced.
+    All three are validated first; only if none breaks a rule are they written, parents
+    first, to the new dataset root ``target``, which must not hold them yet.  From then on jobs
+    read that root.  The tables they replace stay where they are, to go back to or to remove.
+    Columns offered in another type are cast to the declared one, and a value that the cast
+    would change refuses the reload.  Returns one row per table: the offered row count and
+    whether it was replaced.
     """
     order = ["shoppers", "purchases", "purchase_lines"]
     violations = table_violations(tables)
     counts = {name: tables[name].count() for name in order}
-    ok = all(violations[name].limit(1).count() == 0 for name in order)
+    ok = all(violations[name].isEmpty() for name in order)
     if ok:
-        store.write_tables(
-            {name: tables[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) for name in order}
-        )
+        for name in order:
+            rows = tables[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+            rows.write.parquet(table_path(target, name))
     return spark.createDataFrame(
         [(name, counts[name], ok) for name in order],
         "table_name string, row_count long, replaced boolean",
     )
 
 
-def write_customer_rollup(purchases: DataFrame, store: TableStore, batches: Sequence[str] = ()) -> DataFrame:
-    """Write the per-customer summary as the base of the stored summary table.
-
-    ``batches`` names the loaded batches that ``purchases`` already holds (for the
-    stored table, ``store.batches("purchases")``); refreshing with them adds nothing.
-    """
-    summary = customer_rollup(purchases).select(*CUSTOMER_ROLLUP_COLUMNS)
-    store.write_tables({"customer_rollup": summary}, {"customer_rollup": list(batches)})
-    return read_customer_rollup(store)
-
-
-def read_customer_rollup(store: TableStore) -> DataFrame:
-    """The stored summary: its base merged with every applied batch.
-
-    Counts and revenue add up and dates take the extremes, so merging is one
-    grouped aggregation, partial before the shuffle.
-    """
-    parts = store.read("customer_rollup")
-    return parts.groupBy("customer_id").agg(
-        F.sum("n_orders").alias("n_orders"),
-        F.sum("n_amounts").alias("n_amounts"),
-        F.sum("n_dates").alias("n_dates"),
-        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
-
-
-def refresh_customer_rollup(spark: SparkSession, accepted: DataFrame, store: TableStore, batch: str) -> DataFrame:
-    """Merge the orders of an accepted batch into the stored summary.
-
-    The batch's own per-customer summary is committed once as that batch of
-    the summary table, and a compaction keeps the names of the batches it folds
-    in, so applying the same batch again adds nothing.  Customers the batch does
-    not touch keep their rows.
-    """
-    store.append_batch("customer_rollup", batch, customer_rollup(accepted).select(*CUSTOMER_ROLLUP_COLUMNS))
-    return read_customer_rollup(store)
-
-
-def compact_customer_rollup(store: TableStore) -> DataFrame:
-    """Fold the summary's base and applied batches into a new base generation.
+def refresh_customer_rollup(store: TableStore, batch: str) -> DataFrame:
+    """Merge the orders of a loaded batch into the stored per-customer summary.
 
-    Later reads then scan one row per customer instead of merging every
-    batch; the earlier files stay on disk, unread.
+    Customers the batch does not touch keep their rows, and applying it again changes nothing.
     """
-    store.write_tables({"customer_rollup": read_customer_rollup(store)}, {"customer_rollup": store.batches("customer_rollup")})
-    return read_customer_rollup(store)
+    return OrderSummary(store, "customer_rollup").refresh(batch)
 
 
 # DuckDB SQL for the load decisions, over views named after the tables:
@@ -367,7 +332,7 @@ def compact_customer_rollup(store: TableStore) -> DataFrame:
 ACCEPTED_SHOPPERS_CTE = f"""
 t AS ({ig.CONFORM_SHOPPER_FEED_SQL}),
 k AS (SELECT customer_id, count(DISTINCT hash(customer_name, signup_date, city)) AS variants
-      FROM t WHERE customer_id IS NOT NULL GROUP BY customer_id),
+      FROM t WHERE reject_reason IS NULL GROUP BY customer_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY reject_reason IS NOT NULL, received_at, ingest_id) AS rn FROM t),
 accepted_shoppers AS (
   SELECT r.customer_id, r.customer_name, r.signup_date, r.city
@@ -380,7 +345,7 @@ ACCEPTED_ORDERS_CTE = f"""{ACCEPTED_SHOPPERS_CTE},
 known AS (SELECT customer_id FROM shoppers UNION SELECT customer_id FROM accepted_shoppers),
 o AS ({ig.CONFORM_ORDER_FEED_SQL}),
 ok AS (SELECT order_id, count(DISTINCT hash(customer_id, order_date, order_amount, payment_method)) AS variants
-       FROM o WHERE order_id IS NOT NULL GROUP BY order_id),
+       FROM o WHERE reject_reason IS NULL GROUP BY order_id),
 orr AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY reject_reason IS NOT NULL, received_at, ingest_id) AS rn FROM o),
 accepted_orders AS (
   SELECT orr.order_id, orr.customer_id, orr.order_date, orr.order_amount, orr.payment_method

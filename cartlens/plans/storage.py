@@ -61,3 +61,21 @@ def materialize(df):
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the shared root for one job run."""
     return f"{checkpoint_root(spark)}/cartlens/{name}-{uuid.uuid4().hex}"
+
+
+def _status(spark: SparkSession, path: str):
+    """File system and path object of ``path``, wherever it lies (local, HDFS, object store)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, p = _status(spark, path)
+    return files.exists(p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    files, p = _status(spark, path)
+    return files.exists(p) and files.getFileStatus(p).isDirectory()

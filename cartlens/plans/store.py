@@ -1,68 +1,27 @@
-"""Folders of Parquet data that jobs add to without ever removing files.
+"""Stored tables that loads only ever add to.
 
-Every write goes to a new attempt folder and becomes visible only when a row
-naming it is appended to a commit log; readers use committed attempts only.
-A write that stops half-way leaves an attempt nobody reads, and repeating a
-write whose commit is recorded is skipped, so retries never add a row twice
-and nothing written earlier is deleted or overwritten.
+A table is the dataset it started from, read in place, plus one Parquet partition per
+loaded batch.  A batch is added by writing those of its rows that its partition lacks.  So
+loading it again after success adds nothing, and after a stop it adds what is missing.  No
+file is overwritten or removed.
 
-``CommitLog`` is that protocol for named datasets split into parts (a batch,
-a generation).  ``TableStore`` keeps the shop tables on it: each table has a
-current generation (a base written by ``write_table``) plus the batches
-appended to that generation.  Replacing a table starts a new generation; the
-old files stay on disk but are no longer read.  A generation can also start from
-Parquet data that lies elsewhere, which is read in place and never copied.
-
-Layout under a root::
-
-    <name>/part=<part>/attempt=<attempt>/   data of one write
-    _commits/                                the commit log (append-only)
+``OrderSummary`` keeps counts and sums of the orders up to date in the same way: for each
+batch it adds the difference between what the orders say and what it holds.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from cartlens.sources.schemas import SCHEMAS
-from cartlens.sources.tables import table_path
-
-_COMMITS = "name string, part string, attempt string"
-#: Marks a log row whose data lies at the path that follows, outside the root.
-_IN_PLACE = "at="
-
+from pyspark.sql.types import StringType, StructField, StructType
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from cartlens.functions.exact import money
+from cartlens.plans.storage import path_exists
+from cartlens.sources.schemas import CUSTOMER_ROLLUP, SCHEMAS
+from cartlens.sources.tables import read_table
 
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
-
-
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in ``path``; none if it does not exist."""
-    if not path_exists(spark, path):
-        return []
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
-    return [f.getPath().getName() for f in found if f.isDirectory()]
-
-
-def new_id(prefix: str) -> str:
-    """A fresh name that sorts after every earlier one from the same clock."""
-    return f"{prefix}{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+#: The batch that rows of the starting dataset belong to.
+START = "start"
 
 
 def batch_id(df: DataFrame, key: str = "ingest_id") -> str:
@@ -81,162 +40,103 @@ def batch_id(df: DataFrame, key: str = "ingest_id") -> str:
     return f"{row['lo']}-{row['hi']}-{row['n']}-{(row['h'] or 0) & ((1 << 64) - 1):x}"
 
 
-class CommitLog:
-    """Named datasets in parts, each part written once and committed by a log row.
+class TableStore:
+    """Tables under ``root``, some of which start from the dataset root ``start``.
 
-    The log is small metadata (one row per write), so it is read once into
-    the driver and kept current with this instance's own commits; data is
-    then read from exactly the committed attempt folders.  One writer per
-    root at a time is assumed.
+    One writer per table at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, start: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: list[tuple[str, str, str]] | None = None
-
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _log(self) -> list[tuple[str, str, str]]:
-        if self._entries is None:
-            path = self._log_path()
-            rows = self.spark.read.schema(_COMMITS).parquet(path).collect() if path_exists(self.spark, path) else []
-            self._entries = [(r["name"], r["part"], r["attempt"]) for r in rows]
-        return self._entries
-
-    def committed(self, name: str) -> dict[str, str]:
-        """Committed attempt of every part of ``name`` (the latest, if repeated)."""
-        out: dict[str, str] = {}
-        for n, part, attempt in self._log():
-            if n == name and attempt > out.get(part, ""):
-                out[part] = attempt
-        return out
-
-    def has(self, name: str, part: str) -> bool:
-        return part in self.committed(name)
-
-    def write(self, name: str, part: str, rows: DataFrame) -> None:
-        """Write ``rows`` as ``part`` of ``name`` in a new attempt, then commit it."""
-        self.write_together([(name, part, rows)])
-
-    def write_together(self, writes: list[tuple[str, str, DataFrame]]) -> None:
-        """Write several (name, part, rows) in this order, then commit all in one log file or none."""
-        entries = []
-        for name, part, rows in writes:
-            attempt = new_id("a")
-            rows.write.parquet(f"{self.root}/{name}/part={part}/attempt={attempt}")
-            entries.append((name, part, attempt))
-        self._commit(entries)
-
-    def adopt(self, name: str, part: str, path: str) -> None:
-        """Commit the Parquet data at ``path`` as ``part`` of ``name``, read in place."""
-        self._commit([(name, part, _IN_PLACE + path)])
-
-    def _commit(self, entries: list[tuple[str, str, str]]) -> None:
-        known = self._log()
-        self.spark.createDataFrame(entries, _COMMITS).coalesce(1).write.mode("append").parquet(self._log_path())
-        known.extend(entries)
-
-    def read(self, name: str, schema: StructType | None = None, parts=None) -> DataFrame | None:
-        """Committed rows of ``name`` with a ``part`` column, or None if nothing is committed.
-
-        ``parts`` (a collection of part names) limits the parts read.
+        self.start = start
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def added(self, name: str, schema: StructType) -> DataFrame:
+        """All rows that loads have added to ``name``, with their ``batch``."""
+        schema = StructType([*schema.fields, StructField("batch", StringType())])
+        if not path_exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def rows(self, table: str) -> DataFrame:
+        """All rows of a shop table, with their ``batch``."""
+        added = self.added(table, SCHEMAS[table])
+        if self.start is None or not path_exists(self.spark, f"{self.start}/{table}.parquet"):
+            return added
+        return read_table(self.spark, self.start, table).withColumn("batch", F.lit(START)).unionByName(added)
+
+    def read(self, table: str, without: str | None = None) -> DataFrame:
+        """A shop table, or what it was ``without`` one batch."""
+        rows = self.rows(table)
+        if without is not None:
+            rows = rows.where(F.col("batch") != without)
+        return rows.drop("batch")
+
+    def add(self, name: str, batch: str, rows: DataFrame, key: str | list[str]) -> DataFrame:
+        """Write those ``rows`` of ``batch`` that are not stored yet; returns the whole batch, read back.
+
+        ``key`` tells the rows of a batch apart and is never NULL.
         """
-        folder = f"{self.root}/{name}"
-        chosen = {p: a for p, a in self.committed(name).items() if parts is None or p in parts}
-        if not chosen:
-            return None
-        found = []
-        paths = [f"{folder}/part={p}/attempt={a}" for p, a in sorted(chosen.items()) if not a.startswith(_IN_PLACE)]
-        if paths:
-            reader = self.spark.read.option("basePath", folder)
-            if schema is not None:
-                reader = reader.schema(StructType(schema.fields + StructType.fromDDL("part string, attempt string").fields))
-            found.append(reader.parquet(*paths).drop("attempt"))
-        for p, a in chosen.items():
-            if a.startswith(_IN_PLACE):
-                reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-                found.append(reader.parquet(a.removeprefix(_IN_PLACE)).withColumn("part", F.lit(p)))
-        return reduce(DataFrame.unionByName, found)
-
-    def read_part(self, name: str, part: str, schema: StructType | None = None) -> DataFrame | None:
-        """Committed rows of one part (without the ``part`` column), or None."""
-        rows = self.read(name, schema, {part})
-        return None if rows is None else rows.drop("part")
+        stored = lambda: self.added(name, rows.schema).where(F.col("batch") == batch).drop("batch")
+        missing = rows.join(stored().select(key), key, "left_anti").select(*rows.columns, F.lit(batch).alias("batch"))
+        missing.write.mode("append").partitionBy("batch").parquet(self.path(name))
+        return stored()
 
 
-class TableStore:
-    """The shop tables under one root, kept on a commit log."""
+class OrderSummary:
+    """Counts, revenue and dates of the stored orders per customer or per month.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = CommitLog(spark, f"{self.root}/tables")
-        self.ledger = CommitLog(spark, f"{self.root}/ledger")
-
-    def generation(self, table: str) -> str | None:
-        """Name of the current generation of ``table``, or None if it was never written."""
-        bases = [p for p in self.log.committed(table) if p.startswith("base-")]
-        return max(bases).removeprefix("base-") if bases else None
-
-    def read(self, table: str) -> DataFrame:
-        """The current generation of ``table``: its base plus the batches appended to it."""
-        schema = SCHEMAS.get(table)
-        gen = self.generation(table)
-        parts = {p for p in self.log.committed(table) if p == f"base-{gen}" or p.startswith(f"{gen}-load-")}
-        rows = self.log.read(table, schema, parts) if gen is not None else None
-        if rows is None:
-            if schema is None:
-                raise ValueError(f"table {table} has no committed data")
-            return self.spark.createDataFrame([], schema)
-        return rows.drop("part")
+    The stored parts of a batch add up to its figures.  ``refresh`` compares them with the
+    orders and adds the difference, for changed keys only, so that it can be repeated and
+    stopped at any time.
+    """
+
+    #: Name, type and meaning of each summary's key.
+    KEYS = {
+        "customer_rollup": ("customer_id", "long", "customer_id"),
+        "month_rollup": ("month", "date", "trunc(order_date, 'month')"),
+    }
+    SUMS = ["n_orders", "n_amounts", "n_dates", "revenue"]
+
+    def __init__(self, store: TableStore, name: str):
+        self.store, self.name = store, name
+        self.key, kind, self.of_order = self.KEYS[name]
+        self.schema = StructType([*StructType.fromDDL(f"{self.key} {kind}").fields, *CUSTOMER_ROLLUP.fields[1:]])
+
+    def _merged(self, parts: DataFrame, *keys: str) -> DataFrame:
+        """Parts of the summary put together: counts and revenue add up, dates take the extremes."""
+        sums = [(money(F.sum(c)) if c == "revenue" else F.sum(c)).alias(c) for c in self.SUMS]
+        return parts.groupBy(*keys).agg(*sums, F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
 
-    def write_table(self, table: str, rows: DataFrame) -> None:
-        """Start a new generation of ``table`` holding exactly ``rows``."""
-        self.write_tables({table: rows})
+    def _stored(self, batches: Column) -> DataFrame:
+        return self.store.added(self.name, self.schema).where(batches)
 
-    def write_tables(self, tables: dict[str, DataFrame], folded: dict[str, list[str]] | None = None) -> None:
-        """Start new generations of several tables, written in this order and all committed at once.
+    def refresh(self, batch: str | None = None) -> DataFrame:
+        """Bring the summary up to date with ``batch``, or with all orders; returns it.
 
-        ``folded`` names, per table, the batches whose rows its new base already holds.
+        A summary that was never finished before is compared with all orders in any case.
         """
-        gen = new_id("g")
-        writes = [(name, f"base-{gen}", rows) for name, rows in tables.items()]
-        for name, batches in (folded or {}).items():
-            names = self.spark.createDataFrame([(b,) for b in batches], "batch string")
-            writes.append((f"{name}-folded", gen, names))
-        self.log.write_together(writes)
-
-    def adopt_table(self, table: str, path: str) -> None:
-        """Start a new generation of ``table`` from the Parquet data at ``path``, without a copy."""
-        self.log.adopt(table, f"base-{new_id('g')}", path)
-
-    def batches(self, table: str) -> list[str]:
-        """Names of the batches that the current generation holds, folded ones included."""
-        gen = self.generation(table)
-        start = f"{gen}-load-"
-        added = [p.removeprefix(start) for p in self.log.committed(table) if p.startswith(start)]
-        folded = self.log.read_part(f"{table}-folded", gen) if gen else None
-        return added + ([r["batch"] for r in folded.collect()] if folded is not None else [])
-
-    def has_batch(self, table: str, batch: str) -> bool:
-        return batch in self.batches(table)
-
-    def append_batch(self, table: str, batch: str, rows: DataFrame) -> None:
-        """Append ``rows`` as batch ``batch`` of the current generation, once."""
-        if not self.has(table):
-            self.write_table(table, rows.limit(0))
-        if not self.has_batch(table, batch):
-            self.log.write(table, f"{self.generation(table)}-load-{batch}", rows)
-
-    def has(self, table: str) -> bool:
-        return self.generation(table) is not None
-
-
-def adopt_tables(spark: SparkSession, source_root: str, store_root: str, tables: list[str]) -> TableStore:
-    """A store whose tables start from those of a dataset root, read in place; only new rows are written."""
-    store = TableStore(spark, store_root)
-    for name in tables:
-        store.adopt_table(name, table_path(source_root, name))
-    return store
+        if not path_exists(self.store.spark, f"{self.store.path(self.name)}/_SUCCESS"):
+            batch = None
+        chosen = F.lit(True) if batch is None else F.col("batch") == batch
+        orders = self.store.rows("purchases").where(chosen)
+        wanted = orders.groupBy(F.expr(self.of_order).alias(self.key), "batch").agg(
+            F.count("*").alias("n_orders"),
+            F.count("order_amount").alias("n_amounts"),
+            F.count("order_date").alias("n_dates"),
+            money(F.sum("order_amount")).alias("revenue"),
+            F.min("order_date").alias("first_date"),
+            F.max("order_date").alias("last_date"),
+        )
+        held = self._stored(chosen).select(self.key, "batch", *[(-F.col(c)).alias(c) for c in self.SUMS], "first_date", "last_date")
+        missing = self._merged(wanted.unionByName(held), self.key, "batch").where("n_orders <> 0")
+        missing.write.mode("append").partitionBy("batch").parquet(self.store.path(self.name))
+        return self.read()
+
+    def read(self, without: str | None = None) -> DataFrame:
+        """One row per key, or what the summary was ``without`` one batch."""
+        chosen = F.lit(True) if without is None else F.col("batch") != without
+        return self._merged(self._stored(chosen), self.key).select(*self.schema.names)

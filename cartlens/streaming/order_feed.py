@@ -1,77 +1,61 @@
-"""The raw order feed read as a stream: first-arrival records per order id,
-monthly revenue and per-customer activity kept up to date as records arrive.
+"""The raw order feed read as a stream: the first record of every order, monthly revenue
+and customer activity, kept up to date as records arrive.
 
-Every micro-batch is compared with the stored first records of its own order
-ids.  A record that is the first of its id, or arrived before the stored one,
-changes the results: months and customers are live tables, rewritten with the
-changes of each batch.  All results of a batch are committed at once under its
-number (see ``plans.store``), and a batch that Structured Streaming replays after
-a failure finds its commit and changes nothing.  No clock is read, and results do
-not depend on how the feed is split into batches.
+Spark's state store holds the first record seen per order id.  A record that arrived before
+it replaces it, so results don't depend on how the feed is split into batches.  Every such
+change is written as rows that count +1 (the new first record) or -1 (the one it replaces).
+Two further streams read these changes and keep running totals per month and per customer
+and day in the state store; each batch writes the totals that changed, and the latest count.
 
 State under the state root::
 
-    _checkpoint/accepted/    progress of the accepted records
-    _checkpoint/rejected/    progress of the rejected-record sink
-    rejected/                records set aside, with their reason (file sink)
-    results/epoch-<n>/       results of ``EPOCH`` batches, with a commit log of their own
-        first/               per batch: records that became the first of their order id
-        monthly/             orders and revenue per month, after each batch
-        customers/           activity per customer, after each batch
+    _checkpoint/   progress and state of the four streams
+    rejected/      records set aside, with their reason
+    changes/       first records added (+1) and replaced (-1)
+    months/        totals per month, a new row for every change
+    customers/     totals per customer and order date, a new row for every change
 
-An epoch starts from the folded first records of the one before, so neither the log nor
-the number of folders that are read grows with the number of batches.
+``rejected`` and ``changes`` are file sinks, which hold each record once whatever stops.  A
+batch of totals that is written again after a stop repeats equal rows, which changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from cartlens.functions.dates import month_of
+from cartlens.functions.exact import money
 from cartlens.plans.integrity import conform_order_feed
-from cartlens.plans.storage import materialize, run_folder
-from cartlens.plans.store import CommitLog, is_directory, subfolders
+from cartlens.plans.storage import is_directory, path_exists, run_folder
 from cartlens.sources.schemas import ORDER_FEED
 from cartlens.sources.tables import table_path
 
-#: Batches after which the first records are folded into one part and a new log begins.
-EPOCH = 64
-RECORD = ["customer_id", "order_date", "order_amount", "payment_method"]
-_WINNER = ["received_at", "ingest_id", *RECORD]
-_MONEY = "decimal(20,2)"
-_SCHEMAS = {
-    "first": "order_id long, received_at timestamp, ingest_id long, customer_id long, order_date date, "
-    "order_amount decimal(10,2), payment_method string",
-    "monthly": f"month date, orders long, amounts long, revenue {_MONEY}",
-    "customers": f"customer_id long, orders long, revenue {_MONEY}, last_order_date date",
-}
-
-
-def _winner_struct() -> F.Column:
-    return F.struct(*[F.col(c) for c in _WINNER])
+RECORD = "customer_id long, order_date date, order_amount decimal(10,2), payment_method string"
+#: An arrival in microseconds and the record number order the records of an id.
+_CHANGE = "order_id long, arrived long, ingest_id long, record string, sign int"
+_TOTALS = "orders long, amounts long, revenue decimal(20,2)"
+#: The keys that totals are kept by, in each live table.
+_KEYS = {"months": "month date", "customers": "customer_id long, order_date date"}
 
 
-def _flatten(df: DataFrame, col: str) -> DataFrame:
-    return df.select("order_id", *[F.col(f"{col}.{c}").alias(c) for c in _WINNER])
-
-
-def _activity(records: DataFrame) -> DataFrame:
-    """Orders, revenue and last order date of every customer in ``records``."""
-    return (
-        records.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("order_amount").cast(_MONEY).alias("revenue"),
-            F.max("order_date").alias("last_order_date"),
-        )
-    )
+def _first_of_order(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes to the first record of one order id, which the state holds."""
+    before = state.get if state.exists else None
+    arrived = [(int(a), int(i), r) for part in records for a, i, r in zip(part["arrived"], part["ingest_id"], part["record"], strict=True)]
+    first = min([*arrived, before] if before else arrived, key=lambda r: r[:2])
+    if first != before:
+        state.update(first)
+        rows = [(key[0], *first, 1)] + ([(key[0], *before, -1)] if before else [])
+        yield pd.DataFrame(rows, columns=["order_id", "arrived", "ingest_id", "record", "sign"])
 
 
 class OrderFeedState:
-    """Folders holding the stream's results; also the batch handler."""
+    """Folders holding the streams' state and results."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -80,152 +64,88 @@ class OrderFeedState:
     def part(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _log(self, epoch: int) -> CommitLog:
-        return CommitLog(self.spark, self.part(f"results/epoch-{epoch:09d}"))
-
-    def _latest(self) -> CommitLog | None:
-        """The log of the newest epoch in which a batch was committed."""
-        for name in sorted(subfolders(self.spark, self.part("results")), reverse=True):
-            log = CommitLog(self.spark, self.part(f"results/{name}"))
-            if log.committed("monthly"):
-                return log
-        return None
-
-    def _read(self, log: CommitLog | None, name: str) -> DataFrame:
-        """All parts of the first records, or a live table as the latest batch left it."""
-        schema = StructType.fromDDL(_SCHEMAS[name])
-        if log is None:
-            return self.spark.createDataFrame([], schema)
-        parts = None if name == "first" else {max(log.committed(name))}
-        return log.read(name, schema, parts).drop("part")
-
-    # -- the stream ------------------------------------------------------------
+    def _stream(self, name: str, rows: DataFrame):
+        """A writer that stops when all input there is has been read, and goes on from there next time."""
+        return rows.writeStream.option("checkpointLocation", self.part(f"_checkpoint/{name}")).trigger(availableNow=True)
 
     def run(self, source: DataFrame) -> None:
-        """Process everything available in ``source`` (a streaming DataFrame), then stop.
-
-        Two queries read the source.  One appends the rejected records to a
-        file sink, the other hands each batch of accepted records to
-        ``apply_batch``.  Both record their progress in checkpoints under
-        the state root, so a restart continues where the last one stopped.
-        """
+        """Process everything available in ``source`` (a streaming DataFrame), then stop."""
         typed = conform_order_feed(source)
-        rejected = (
-            typed.where(F.col("reject_reason").isNotNull())
-            .writeStream.format("parquet")
-            .option("checkpointLocation", self.part("_checkpoint/rejected"))
-            .trigger(availableNow=True)
-            .start(self.part("rejected"))
-        )
-        accepted = (
-            typed.where(F.col("reject_reason").isNull())
-            .select("order_id", *_WINNER)
-            .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", self.part("_checkpoint/accepted"))
-            .trigger(availableNow=True)
-            .start()
+        record = F.to_json(F.struct(*StructType.fromDDL(RECORD).names)).alias("record")
+        clean = typed.where("reject_reason IS NULL").select("order_id", F.unix_micros("received_at").alias("arrived"), "ingest_id", record)
+        changes = clean.groupBy("order_id").applyInPandasWithState(
+            _first_of_order, _CHANGE, "arrived long, ingest_id long, record string", "append", GroupStateTimeout.NoTimeout
         )
-        rejected.awaitTermination()
-        accepted.awaitTermination()
-
-    def apply_batch(self, accepted: DataFrame, batch: int) -> None:
-        """Bring the results up to date with one batch of accepted records."""
-        log, part = self._log(batch // EPOCH), f"b{batch:012d}"
-        if log.has("first", part):
-            return
-        before = self._latest()
-        stored = self._read(before, "first")
-
-        arrived = materialize(first_records(accepted))
-        # New orders have ids close together: the range lets the scan skip most stored records.
-        low, high = arrived.agg(F.min("order_id"), F.max("order_id")).first()
-        known = stored.where(F.col("order_id").between(low, high)).join(arrived.select("order_id"), "order_id", "left_semi")
-        known = first_records(known).select("order_id", _winner_struct().alias("old"))
-        changed = materialize(
-            arrived.select("order_id", _winner_struct().alias("new"))
-            .join(known, "order_id", "left")
-            .where("old IS NULL OR new < old")
+        rejected = typed.where("reject_reason IS NOT NULL")
+        sinks = [self._stream(name, rows).format("parquet").start(self.part(name)) for name, rows in (("changes", changes), ("rejected", rejected))]
+        for query in sinks:
+            query.awaitTermination()
+        if path_exists(self.spark, self.part("changes")):
+            for query in [self._keep_totals(name) for name in _KEYS]:
+                query.awaitTermination()
+
+    def _keep_totals(self, name: str):
+        """Start a stream that keeps totals of the first records by the keys of live table ``name``."""
+        rows = self._records(self.spark.readStream.schema(_CHANGE).parquet(self.part("changes")))
+        amount = F.col("order_amount") * F.col("sign")
+        totals = rows.groupBy(*StructType.fromDDL(_KEYS[name]).names).agg(
+            F.sum("sign").alias("orders"),
+            F.sum(F.when(amount.isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
+            money(F.sum(amount)).alias("revenue"),
         )
-        new, replaced = _flatten(changed, "new"), _flatten(changed.where("old IS NOT NULL"), "old")
 
-        writes = [
-            ("first", part, new),
-            ("monthly", part, self._monthly(self._read(before, "monthly"), new, replaced)),
-            ("customers", part, self._customers(self._read(before, "customers"), stored, new, replaced)),
-        ]
-        if before is not None and before.root != log.root:
-            writes.append(("first", "before", first_records(stored)))
-        log.write_together(writes)
+        def write(changed: DataFrame, batch: int) -> None:
+            changed.withColumn("batch", F.lit(batch)).write.mode("append").parquet(self.part(name))
 
-    @staticmethod
-    def _monthly(months: DataFrame, new: DataFrame, replaced: DataFrame) -> DataFrame:
-        """``months`` with new records added and replaced ones taken out."""
-        sign = F.col("_sign")
-        changes = (
-            new.withColumn("_sign", F.lit(1))
-            .unionByName(replaced.withColumn("_sign", F.lit(-1)))
-            .select(
-                month_of(F.col("order_date")).alias("month"),
-                sign.cast("long").alias("orders"),
-                F.when(F.col("order_amount").isNotNull(), sign).otherwise(0).cast("long").alias("amounts"),
-                (F.col("order_amount") * sign).cast(_MONEY).alias("revenue"),
-            )
-        )
-        sums = [F.sum(c).cast(kind).alias(c) for c, kind in (("orders", "long"), ("amounts", "long"), ("revenue", _MONEY))]
-        return months.unionByName(changes).groupBy("month").agg(*sums).where("orders > 0")
+        return self._stream(name, totals).outputMode("update").foreachBatch(write).start()
 
     @staticmethod
-    def _customers(customers: DataFrame, stored: DataFrame, new: DataFrame, replaced: DataFrame) -> DataFrame:
-        """``customers`` with new records added.
-
-        Who lost a replaced record is counted again from all first records, as a
-        latest date cannot be taken back; that happens only for records read out of
-        arrival order.
-        """
-        added = _activity(new)
-        lost = replaced.where("customer_id IS NOT NULL").select("customer_id").distinct()
-        again = None
-        if not lost.isEmpty():
-            again = _activity(first_records(stored.unionByName(new)).join(lost, "customer_id", "left_semi"))
-            customers, added = (df.join(lost, "customer_id", "left_anti") for df in (customers, added))
-        merged = (
-            customers.unionByName(added)
-            .groupBy("customer_id")
-            .agg(
-                F.sum("orders").alias("orders"),
-                F.sum("revenue").cast(_MONEY).alias("revenue"),
-                F.max("last_order_date").alias("last_order_date"),
-            )
+    def _records(changes: DataFrame) -> DataFrame:
+        """The typed records of ``changes``, with their month."""
+        return changes.withColumn("_r", F.from_json("record", RECORD)).select(
+            "*", "_r.*", F.trunc("_r.order_date", "month").alias("month"), F.timestamp_micros("arrived").alias("received_at")
         )
-        return merged if again is None else merged.unionByName(again)
 
-    # -- results (empty before the first batch) ----------------------------------
+    def _read(self, name: str, schema: str | StructType) -> DataFrame:
+        """A folder of results; empty before the first batch."""
+        if not path_exists(self.spark, self.part(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.part(name))
+
+    def _totals(self, name: str) -> DataFrame:
+        """The latest totals of a live table, for keys that have orders."""
+        rows = self._read(name, f"{_KEYS[name]}, {_TOTALS}, batch long")
+        latest = F.max_by(F.struct(*StructType.fromDDL(_TOTALS).names), "batch").alias("latest")
+        keys = StructType.fromDDL(_KEYS[name]).names
+        return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").where("orders > 0")
 
     def first_records(self) -> DataFrame:
         """One typed record per order id: the earliest to arrive."""
-        return first_records(self._read(self._latest(), "first")).select("order_id", *RECORD, "received_at")
+        added = self._read("changes", _CHANGE).where("sign > 0")
+        first = added.groupBy("order_id").agg(F.min(F.struct("arrived", "ingest_id", "record")).alias("first"))
+        return self._records(first.select("order_id", "first.*")).select("order_id", *StructType.fromDDL(RECORD).names, "received_at")
 
     def rejected(self) -> DataFrame:
         """Records set aside, typed as far as possible, with their reason."""
-        none = conform_order_feed(self.spark.createDataFrame([], ORDER_FEED))
-        if not subfolders(self.spark, self.part("rejected")):
-            return none
-        return self.spark.read.schema(none.schema).parquet(self.part("rejected"))
+        return self._read("rejected", conform_order_feed(self.spark.createDataFrame([], ORDER_FEED)).schema)
 
     def monthly_revenue(self) -> DataFrame:
         """Orders and revenue per calendar month of the first records."""
         revenue = F.when(F.col("amounts") > 0, F.col("revenue")).alias("revenue")
-        months = self._read(self._latest(), "monthly")
-        return months.select("month", "orders", revenue).orderBy(F.col("month").asc_nulls_last())
+        return self._totals("months").select("month", "orders", revenue).orderBy(F.col("month").asc_nulls_last())
 
     def customer_activity(self) -> DataFrame:
         """Orders, revenue and last order date of every customer with a first record."""
-        return self._read(self._latest(), "customers")
-
-
-def first_records(records: DataFrame) -> DataFrame:
-    """The earliest of ``records`` per order id."""
-    return _flatten(records.groupBy("order_id").agg(F.min(_winner_struct()).alias("w")), "w")
+        return (
+            self._totals("customers")
+            .where("customer_id IS NOT NULL")
+            .groupBy("customer_id")
+            .agg(
+                F.sum("orders").alias("orders"),
+                money(F.sum(F.when(F.col("amounts") > 0, F.col("revenue")))).alias("revenue"),
+                F.max("order_date").alias("last_order_date"),
+            )
+        )
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cartlens.functions import parsing
 from cartlens.operators import approx, models, retention, revenue, risk
 from cartlens.plans import loading
-from cartlens.plans.store import TableStore
 from cartlens.sources.schemas import SCHEMAS
+from cartlens.sources.tables import read_table
 
 PURCHASE = "order_id long, customer_id long, order_date date, order_amount decimal(10,2), payment_method string"
 
@@ -70,13 +70,13 @@ def test_reload_casts_exactly_or_refuses(spark, tmp_path):
     lines = spark.createDataFrame([], SCHEMAS["purchase_lines"])
     good = orders(spark, [(1, "2024-01-01", "12.30")])
     as_text = good.withColumn("order_id", F.col("order_id").cast("string"))
-    store = TableStore(spark, str(tmp_path / "store"))
+    target = str(tmp_path / "reload")
     offered = {"shoppers": shoppers, "purchases": as_text, "purchase_lines": lines}
-    assert all(r.replaced for r in loading.replace_dataset(spark, offered, store).collect())
-    assert store.read("purchases").collect() == good.collect()
+    assert all(r.replaced for r in loading.replace_dataset(spark, offered, target).collect())
+    assert read_table(spark, target, "purchases").collect() == good.collect()
     finer = good.withColumn("order_amount", F.lit(Decimal("12.3456")).cast("decimal(14,4)"))
-    assert not any(r.replaced for r in loading.replace_dataset(spark, offered | {"purchases": finer}, store).collect())
-    assert store.read("purchases").collect() == good.collect()
+    assert not any(r.replaced for r in loading.replace_dataset(spark, offered | {"purchases": finer}, f"{target}-2").collect())
+    assert not (tmp_path / "reload-2").exists()
 
 
 def test_scores_do_not_see_orders_after_their_date(spark):

@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-from itertools import count
-from types import SimpleNamespace
 
 import pytest
 
@@ -53,10 +51,7 @@ def test_single_run_matches_sql(spark, name):
 
 
 @pytest.mark.parametrize("order", ["received_at, ingest_id", "ingest_id DESC", "hash(ingest_id)"])
-def test_many_batches_any_order(spark, order, monkeypatch):
-    # A clock that steps back a minute at each look, and a new epoch every two batches.
-    monkeypatch.setattr("cartlens.plans.store.time", SimpleNamespace(time_ns=count(10**18, -60 * 10**9).__next__))
-    monkeypatch.setattr(of, "EPOCH", 2)
+def test_many_batches_any_order(spark, order):
     folder = data_dir("odd")
     split = _split_feed(folder, 5, order)
     state = of.OrderFeedState(spark, tempfile.mkdtemp(prefix="stream-state-"))
@@ -83,7 +78,8 @@ def test_restart_continues_without_repeats(spark):
         assert_same(df, con, of.STREAM_SQL[key])
 
 
-def test_replayed_batch_gives_same_results(spark):
+@pytest.mark.parametrize("stream", ["changes", "months", "customers"])
+def test_replayed_batch_gives_same_results(spark, stream):
     folder = data_dir("odd")
     split = _split_feed(folder, 3, "hash(ingest_id)")
     state_root = tempfile.mkdtemp(prefix="stream-state-")
@@ -92,7 +88,7 @@ def test_replayed_batch_gives_same_results(spark):
     before = {k: sorted(map(repr, df.collect())) for k, df in _results(state).items()}
     # Simulate a stop after the last batch wrote its results but before it
     # was committed: the restart must replay that batch without changing them.
-    commits = os.path.join(state_root, "_checkpoint", "accepted", "commits")
+    commits = os.path.join(state_root, "_checkpoint", stream, "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     os.remove(os.path.join(commits, str(last)))
     crc = os.path.join(commits, f".{last}.crc")
