@@ -1,10 +1,9 @@
 """Approximate figures for fast dashboards over large order histories.
 
-All three use Spark's mergeable sketches, so each task summarises its rows in
-bounded memory and only the small sketches are shuffled: HyperLogLog++ for
-distinct counts, the Greenwald-Khanna style summary behind
-``percentile_approx`` for quantiles, and the frequent-items summary behind
-``DataFrame.stat.freqItems`` for heavy hitters.
+Distinct counts and quantiles use Spark's mergeable sketches, so each task summarises its
+rows in bounded memory and only the small sketches are shuffled: HyperLogLog++ for
+distinct counts and the Greenwald-Khanna style summary behind ``percentile_approx`` for
+quantiles.  Heavy hitters are exact: one count per customer, partial before the shuffle.
 """
 
 from __future__ import annotations

@@ -260,10 +260,6 @@ ANALYSIS_SQL = {
     "early_churn": re_.EARLY_CHURN_SQL,
     "early_churn_share": re_.EARLY_CHURN_SHARE_SQL,
     "retention_uplift": re_.RETENTION_UPLIFT_SQL,
-    "monthly_retention": re_.MONTHLY_RETENTION_SQL,
-    "retention_by_first_spend": re_.RETENTION_BY_FIRST_SPEND_SQL,
-    "ltv_by_first_purchase": re_.LTV_BY_FIRST_PURCHASE_SQL,
-    "first_spend_segment_summary": re_.FIRST_SPEND_SEGMENT_SUMMARY_SQL,
     "cohort_retention": re_.COHORT_RETENTION_SQL,
     "cohort_revenue": re_.COHORT_REVENUE_SQL,
     "cohort_decay": re_.COHORT_DECAY_SQL,
@@ -273,7 +269,6 @@ ANALYSIS_SQL = {
     "pareto_customer_cutoff": rk.PARETO_CUSTOMER_CUTOFF_SQL,
     "top_customers": cu.TOP_CUSTOMERS_SQL,
     "kpi_summary": da.KPI_SUMMARY_SQL,
-    "monthly_kpis": da.MONTHLY_KPIS_SQL,
     "customer_scorecard": da.CUSTOMER_SCORECARD_SQL,
     "new_vs_returning_monthly_revenue": aq.NEW_VS_RETURNING_MONTHLY_REVENUE_SQL,
     "signup_to_first_order": aq.SIGNUP_TO_FIRST_ORDER_SQL,

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
@@ -124,13 +125,15 @@ def _made_up_history(n_customers: int, seed: int):
     return rows
 
 
-def test_repeat_model_beats_chance_on_held_out(spark):
-    df = spark.createDataFrame(_made_up_history(3000, 11), PURCHASES)
-    scored = models.repeat_purchase_model(df, as_of="2024-06-30").collect()
-    held = [r for r in scored if r.customer_id % 5 == 0 and r.ordered_again is not None]
-    correct = sum((r.repeat_probability >= 0.5) == (r.ordered_again == 1) for r in held)
-    assert len(scored) == 3000
-    assert correct / len(held) > 0.75
+def test_repeat_model_foresees_returns_it_has_not_seen(spark):
+    """Scores of customers whose return was still open are set against what they did later."""
+    history = _made_up_history(3000, 11)
+    returned = {c for c, n in Counter(row[1] for row in history).items() if n > 1}
+    scored = models.repeat_purchase_model(spark.createDataFrame(history, PURCHASES), as_of="2023-09-30").collect()
+    still_open = [r for r in scored if r.ordered_again is None]
+    correct = sum((r.repeat_probability >= 0.5) == (r.customer_id in returned) for r in still_open)
+    assert len(still_open) > 200
+    assert correct / len(still_open) > 0.75
 
 
 def test_churn_model_scores_everyone(spark):
