@@ -9,6 +9,7 @@ whole page: a short line amid paragraphs is text, the same line in a menu isn't.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -32,7 +33,22 @@ _INLINE = set(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}, "dd": {"dt", "dd"}, "dt": {"dt", "dd"}}
+#: Elements that can stand in a head; any other ends it.
+_HEAD = set("html head title meta link base basefont bgsound script style noscript noframes template".split())
+#: Elements whose end tags may be left out: a new one ends those named, looked for up to the nearest of the others.
+_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+    "thead": ({"thead", "tbody", "tfoot", "caption", "colgroup", "tr"}, {"table"}),
+    "tbody": ({"thead", "tbody", "tfoot", "caption", "colgroup", "tr"}, {"table"}),
+    "tfoot": ({"thead", "tbody", "tfoot", "caption", "colgroup", "tr"}, {"table"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+}
+#: Elements around a block that make up its path, from the inside.
+DEPTH = 64
 
 
 class _Blocks(HTMLParser):
@@ -41,6 +57,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, list[str]]] = []
+        self.names: Counter[str] = Counter()
         self.found: list[tuple[list[str], str, float]] = []
         self.text: list[str] = []
         self.linked = self.links = self.hidden = 0
@@ -48,15 +65,47 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = [token for _, tokens in self.open for token in tokens]
+            path = [token for _, tokens in self.open[-DEPTH:] for token in tokens]
             self.found.append((path, text, min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
+    def push(self, tag: str, tokens: list[str]) -> None:
+        self.open.append((tag, tokens))
+        self.names[tag] += 1
+        self.hidden += tag in _HIDDEN
+
+    def pop_to(self, place: int) -> None:
+        """End the elements from ``place`` on."""
+        while len(self.open) > place:
+            name, _ = self.open.pop()
+            self.names[name] -= 1
+            self.hidden -= name in _HIDDEN
+
+    def end_head(self) -> None:
+        if self.names["head"]:
+            self.end_block()
+            self.pop_to(next(i for i, (name, _) in enumerate(self.open) if name == "head"))
+
+    def end_open(self, tag: str) -> None:
+        """End the elements that a new ``tag`` ends without an end tag of theirs."""
+        if self.open and self.open[-1][0] == "p":
+            self.pop_to(len(self.open) - 1)
+        ends, within = _ENDS.get(tag, ((), ()))
+        if any(self.names[name] for name in ends):
+            outermost = len(self.open)
+            for place in range(len(self.open) - 1, -1, -1):
+                if self.open[place][0] in within:
+                    break
+                if self.open[place][0] in ends:
+                    outermost = place
+            self.pop_to(outermost)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in _HEAD:
+            self.end_head()
         if tag in _HIDDEN:
             self.end_block()
-            self.hidden += 1
-            self.open.append((tag, []))
+            self.push(tag, [])
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -64,12 +113,11 @@ class _Blocks(HTMLParser):
         elif tag not in _INLINE:
             self.end_block()
             if tag == "body":
-                self.hidden, self.open = 0, []
-            if self.open and self.open[-1][0] in _CLOSES.get(tag, ()):
-                self.open.pop()
+                self.pop_to(0)
+            self.end_open(tag)
             if tag not in _VOID and tag not in ("html", "body"):
                 names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-                self.open.append((tag, [tag, *re.split(r"[\s_-]+", names.lower())] if names else [tag]))
+                self.push(tag, [tag, *re.split(r"[\s_-]+", names.lower())] if names else [tag])
 
     def handle_startendtag(self, tag, attrs):
         if tag in _VOID or tag not in _HIDDEN:
@@ -82,14 +130,12 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - 1)
         elif tag not in _INLINE:
             self.end_block()
-            if any(name == tag for name, _ in self.open):
-                while True:
-                    name, _ = self.open.pop()
-                    self.hidden -= name in _HIDDEN
-                    if name == tag:
-                        break
+            if self.names[tag]:
+                self.pop_to(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
             if self.links:
@@ -111,14 +157,13 @@ def _slot(token: str, slots: int) -> int:
 
 
 def block_vectors(blocks: Sequence[tuple]) -> np.ndarray:
-    """One row per block; 1 for each token of its path, its first words by slot, and measures."""
+    """One row per block; 1 for each token of its path, the share of its words in each slot, and measures."""
     out = np.zeros((len(blocks), WIDTH), np.float32)
     for row, block in zip(out, blocks, strict=True):
         path, text, linked = block[:3]
         row[[_slot(token, PATH_SLOTS) for token in path]] = 1
-        words = text[:200].lower().split()[:12]
-        for word in words:
-            row[PATH_SLOTS + _slot(word, WORD_SLOTS)] += 1 / len(words)
+        words = [_slot(word, WORD_SLOTS) for word in text.lower().split()]
+        row[PATH_SLOTS : PATH_SLOTS + WORD_SLOTS] = np.bincount(words, minlength=WORD_SLOTS) / len(words)
         row[-MEASURES:] = linked, np.log1p(len(text)) / 8, text[-1] in ".!?", 1
     return out
 

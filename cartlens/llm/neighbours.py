@@ -28,18 +28,22 @@ BLOCK = 20_000
 
 
 def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` largest inner products of each query; ties to the first."""
+    """Positions of the ``k`` largest inner products of each query, largest first; ties to the first."""
     out = []
+    # Products taken together are off by so much at most, whatever their order of adding.
+    largest = np.sqrt((vectors**2).sum(1).max(initial=0.0))
     for part in np.array_split(queries, max(1, len(queries) * len(vectors) // 4_000_000)):
-        # Rounding lets equal vectors tie, whatever order their products were added in.
-        scores = np.round(part @ vectors.T, 12)
+        scores = part @ vectors.T
         if k < len(vectors):
             least = np.partition(scores, len(vectors) - k, axis=1)[:, -k]
         else:
             least = np.full(len(part), -np.inf)
-        for row, limit in zip(scores, least, strict=True):
-            above = np.flatnonzero(row > limit)
-            out.append(np.append(above, np.flatnonzero(row == limit)[: k - len(above)]))
+        slack = 1e-13 * largest * np.sqrt((part**2).sum(1))
+        for query, row, limit in zip(part, scores, least - 2 * slack, strict=True):
+            near = np.flatnonzero(row >= limit)
+            # Taken row by row, equal vectors have equal products, so that they tie.
+            exact = (vectors[near] * query).sum(1)
+            out.append(near[np.lexsort((near, -exact))[:k]])
     return np.array(out).reshape(len(queries), -1)
 
 
@@ -128,14 +132,16 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1, nearest first, ties to the smaller id), ``vec_id``
     and ``score`` in double precision.  A query's own row is no candidate, rows that repeat
     its id are neither.  Vectors that are null, zero, or hold a null or non-finite number take
-    no part, nor do those of another length than the longest in the sample, or with a null id.
+    no part, nor do those with a null id, or of another length than most vectors have.
     """
     values = F.transform(vector_col, lambda x: x.cast("double"))
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = table.select(F.col(id_col).cast("long").alias("vec_id"), values.alias("vector")).where(usable & F.col("vec_id").isNotNull())
+    usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = usual["size"] if usual else 1
+    rows = rows.where(F.size("vector") == size)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).toArrow().column("vector").to_pylist()
-    size = max(map(len, sample), default=1)
-    vectors = np.array([x for x in sample if len(x) == size], float).reshape(-1, size)
+    vectors = np.array(sample, float).reshape(-1, size)
     parts = max(1, min(parts, len(vectors) // (4 * k)))
     router, visits = learn_partitions(vectors, k, parts) if parts > 1 else (None, 1)
 
@@ -146,7 +152,7 @@ def nearest_neighbours(
             places = pa.array(list(ranked[:, :visits].astype(np.int32)), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), places], ["vec_id", "vector", "parts"])
 
-    routed = materialize(rows.where(F.size("vector") == size).mapInArrow(route, "vec_id long, vector array<double>, parts array<int>"))
+    routed = materialize(rows.mapInArrow(route, "vec_id long, vector array<double>, parts array<int>"))
     is_query = F.col("vec_id") % every == 0
     held = routed.select("vec_id", "vector", F.col("parts")[0].alias("part"))
     asked = routed.where(is_query).select("vec_id", "vector", F.explode("parts").alias("part"))

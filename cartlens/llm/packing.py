@@ -223,7 +223,7 @@ def pack_sequences(
     capacity: int,
     most_docs: int | None = None,
     most_cost: float | None = None,
-    weights: Sequence[float] = (1.0, 0.0, 0.0),
+    weights: Sequence[float] = (1.0, 0.1, 0.1),
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece, by its ``length`` (1 to ``capacity``).
 

@@ -4,7 +4,9 @@ Known formats are found by pattern.  Other values are judged by how many guesses
 they would take: a value is cut into words, dates, repeats, keyboard walks and
 stretches that can only be tried out, so that the product of guesses is least.
 Placeholders such as ``changeme2024`` or ``qwerty11`` come out cheap, random
-strings dear.  Only values that a text presents as a credential are judged.
+strings dear.  Words are those of common passwords and of the texts themselves, the most
+widespread first, so that ordinary prose is cheap too.  Only values that a text presents as a
+credential are judged.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from collections.abc import Mapping
 from hashlib import sha256
 
 import pyarrow as pa
@@ -43,14 +46,20 @@ COMMON_WORDS = (
     "spring autumn love god money qwerty demo temp server database mysql the and for new old my"
 ).split()
 _RANK = {word: i + 1 for i, word in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
+#: Words taken from the texts, at most: those that most texts hold, and at least so many.
+TEXT_WORDS, LEAST_TEXTS = 50_000, 3
+#: Letters of the longest word that is looked up.
+_LONGEST = 24
 _ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {pair for row in _ROWS for a, b in zip(row, row[1:]) for pair in (a + b, b + a)}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
 
 
-def guess_cost(value: str, enough: float = math.inf) -> float:
-    """Power of ten of the guesses for the cheapest way to put ``value`` together; ``enough`` if it is no less."""
+def guess_cost(value: str, enough: float = math.inf, ranks: Mapping[str, int] = _RANK) -> float:
+    """Power of ten of the guesses for the cheapest way to put ``value`` together; ``enough`` if it is no less.
+
+    ``ranks`` says as how many-th guess each word comes.
+    """
     low, n = value.lower(), len(value)
     kinds = (any(map(str.islower, value)), any(map(str.isupper, value)), any(map(str.isdigit, value)), not value.isalnum())
     single = math.log10(max(10, sum(k * size for k, size in zip(kinds, (26, 26, 10, 33), strict=True))))
@@ -70,7 +79,7 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
         here = best[start]
         reach(start + 1, here + single, "single")
         for end in range(start + 2, min(n, start + _LONGEST) + 1):
-            if rank := _RANK.get(low[start:end]):
+            if rank := ranks.get(low[start:end]):
                 case = 0 if value[start:end].islower() else 0.3
                 reach(end, here + math.log10(rank + 1) + case, "word")
         if date := _DATE.match(value, start):
@@ -101,7 +110,7 @@ def _joined(spans: list[tuple[int, int, str]]) -> list[list[int]]:
     return joined
 
 
-def find_secrets(text: str) -> list[tuple[int, int, str]]:
+def find_secrets(text: str, ranks: Mapping[str, int] = _RANK) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) in order: the known formats, then ``guess`` for dear values they don't cover whole."""
     low = text.lower()
     found = []
@@ -115,23 +124,41 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
             at = bisect_right(known, start, key=lambda x: x[0]) - 1
-            if (at < 0 or known[at][1] < end) and guess_cost(m[1], LEAST_GUESSES) >= LEAST_GUESSES:
+            if (at < 0 or known[at][1] < end) and guess_cost(m[1], LEAST_GUESSES, ranks) >= LEAST_GUESSES:
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda x: (x[0], kinds.index(x[2])))
 
 
+def word_ranks(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """Order in which words are guessed: common passwords, then the words that most texts hold."""
+    words = F.array_distinct(F.split(F.lower(text_col), "[^a-z]+"))
+    held = (
+        docs.select(F.explode(words).alias("word"))
+        .where(F.length("word").between(3, _LONGEST))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") >= LEAST_TEXTS)
+        .orderBy(F.desc("count"), "word")
+        .limit(TEXT_WORDS)
+    )
+    found = [row["word"] for row in held.collect()]
+    return {word: i + 1 for i, word in reversed(list(enumerate([*COMMON_WORDS, *found])))}
+
+
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id and ``secrets``, an array of (start, end, kind).
 
-    Positions count code points, the end is exclusive.  Whole texts are read; a null or
-    empty text has no secrets.  Other columns are not read.
+    Positions count code points, the end is exclusive.  Whole texts are read, twice: for the
+    words they share, and for secrets.  A null or empty text has none, and rows that repeat each
+    have their own.  Other columns are not read.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs, text_col))
     kind = "array<struct<start: long, end: long, kind: string>>"
     arrow = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def scan(texts: pa.Array) -> pa.Array:
         rows = (text.as_py() for text in texts)
-        return pa.array([[dict(zip(("start", "end", "kind"), x, strict=True)) for x in find_secrets(text)] for text in rows], arrow)
+        return pa.array([[dict(zip(("start", "end", "kind"), x, strict=True)) for x in find_secrets(text, ranks.value)] for text in rows], arrow)
 
     return docs.select(F.col(id_col).alias(id_col), F.arrow_udf(scan, kind)(F.coalesce(F.col(text_col), F.lit(""))).alias("secrets"))
 

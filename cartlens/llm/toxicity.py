@@ -132,7 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fit on labelled documents outside the held-out fifth, ``FIT_ROWS`` at most.
 
     Labels that are null, or whose id is null or has no document, are not used.  If an
-    id repeats, its rows count as separate examples.
+    id repeats, its rows count as separate examples, within the same limit.
     """
     marked = labels.select(F.col(id_col).cast("long").alias("_id"), F.col("toxic").cast("double").alias("_label"))
     chosen = (
@@ -154,6 +154,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         rows.join(F.broadcast(chosen), "_id")
         .select("_id", "_label", "_text")
         .mapInArrow(features, "_id long, _label double, _slots binary")
+        # Ids can repeat among the documents, so their rows are limited once more.
+        .orderBy(F.xxhash64("_id"), "_id", "_label", F.xxhash64("_slots"), "_slots")
+        .limit(FIT_ROWS)
         .toArrow()
         .sort_by([("_id", "ascending"), ("_label", "ascending"), ("_slots", "ascending")])
     )

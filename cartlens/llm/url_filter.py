@@ -1,20 +1,20 @@
 """Which web addresses to keep: by rules, and by a learned look at the address itself.
 
 Rules name a host and the start of a path.  They speak of those sites alone, so
-other sites of the same domain are not judged by them.  Elsewhere, words in the
-host such as ``casino`` mark unwanted sites.  Gradient-boosted trees learn what
-such addresses look like from their length, depth, digits, entropy, parameters
-and endings, never from the words, and find others built the same way.
+other sites of the same domain are not judged by them.  Elsewhere, words in the host such
+as ``casino`` mark unwanted sites, and gradient-boosted trees find others built like them.
+The trees see only length, depth, digits, entropy, parameters and endings, never the
+words.  Sites are dealt into folds, and each is judged by trees that were fitted on the
+others: an unmarked site that served as a wanted example could not be found otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.joins import attach
@@ -27,6 +27,10 @@ UNWANTED = (
 )
 #: Addresses with and without such words that the trees are fitted on, at most of each: those with the smallest hashes.
 FIT_ROWS = 10_000
+#: Groups of sites; each is judged by trees fitted on the others.
+FOLDS = 4
+#: Weight of a marked address: unmarked ones can be unwanted too, so they count for less.
+MARKED_WEIGHT = 4
 #: An ending's share of unwanted addresses is drawn towards that of all, as if by so many more addresses.
 PRIOR_ROWS = 100
 FEATURES = (
@@ -83,9 +87,10 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
 
     ``rules`` maps ``host/path`` to ``block`` or ``allow``.  Returns one row per row of
     ``pages``: the id, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
-    Without a rule, an address with an unwanted word in its host is blocked, and the trees
-    decide the rest; if no address has such a word, the rest is allowed.  A null address, or one without ``://``, has an empty host and path and
-    is judged like any other without a rule.  Other columns are not read.
+    Without a rule, an address is blocked if its host holds an unwanted word or the trees block it.
+    Trees that lack marked or unmarked sites to learn from block nothing.  A null address, or one without ``://``, has an
+    empty host and path and is judged like any other without a rule.  Repeated rows are each
+    judged, with the same verdict.  Other columns are not read.
     """
     host, path = split_url(F.col(url_col))
     rows = pages.select(F.col(id_col).alias(id_col), F.col(url_col).alias("url"), host.alias("host"), path.alias("path"))
@@ -94,29 +99,37 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, verdict).otherwise(decided)
     unwanted = F.col("host").rlike(UNWANTED)
-    rows = rows.select(
-        "*",
-        F.coalesce(decided, F.when(unwanted, "block")).alias("_decided"),
-        unwanted.cast("double").alias("label"),
-        F.substring_index("host", ".", -1).alias("suffix"),
-    )
-
-    suffixes = materialize(rows.groupBy("suffix").agg(F.sum("label").alias("marked"), F.count("*").alias("rows")))
-    marked, total = suffixes.agg(F.sum("marked"), F.sum("rows")).first()
+    suffix, fold = F.substring_index("host", ".", -1), F.pmod(F.xxhash64(F.substring_index("host", ".", -3)), F.lit(FOLDS)).cast("int")
+    rows = rows.select("*", decided.alias("_decided"), unwanted.cast("double").alias("label"), suffix.alias("suffix"), fold.alias("fold"))
+
+    # Statistics of an ending leave out the fold they are used for.
+    counts = rows.groupBy("suffix", "fold").agg(F.sum("label").alias("marked"), F.count("*").alias("rows"))
+    others = lambda c: F.sum(c).over(Window.partitionBy("suffix")) - F.col(c)
+    counts = materialize(counts.select("*", others("marked").alias("other_marked"), others("rows").alias("other_rows")))
+    marked, total = counts.agg(F.sum("marked"), F.sum("rows")).first()
+    by_word = F.when(unwanted, "block").otherwise("allow")
     if not marked or marked == total:
-        return rows.select(id_col, "host", "path", "rule", F.coalesce("_decided", F.lit("allow")).alias("verdict"))
-    share = (F.col("marked") + PRIOR_ROWS * marked / total) / (F.col("rows") + PRIOR_ROWS)
-    shares = suffixes.select("suffix", "rows", share.alias("suffix_share"))
+        return rows.select(id_col, "host", "path", "rule", F.coalesce("_decided", by_word).alias("verdict"))
+    share = (F.col("other_marked") + PRIOR_ROWS * marked / total) / (F.col("other_rows") + PRIOR_ROWS)
+    ending = F.concat_ws(":", "fold", "suffix").alias("ending")
+    shares = materialize(counts.select(ending, "rows", share.alias("suffix_share")))
+    rows = rows.select("*", ending)
 
     def sample(label: int, size: float) -> DataFrame:
         chosen = rows.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(FIT_ROWS)
-        return chosen.withColumn("weight", F.lit(max(1.0, size / FIT_ROWS)))
+        return chosen.withColumn("weight", F.lit(max(1.0, size / FIT_ROWS) * (MARKED_WEIGHT if label else 1)))
 
-    examples = sample(0, total - marked).union(sample(1, marked)).join(shares, "suffix")
+    examples = sample(0, total - marked).union(sample(1, marked)).join(shares, "ending")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, minInstancesPerNode=20, seed=seed, weightCol="weight")
-    chosen = materialize(_lexical(examples).select(*FEATURES, "label", "weight", "url")).orderBy("url").coalesce(2)
-    fitted = trees.fit(assembler.transform(chosen).select("features", "label", "weight"))
-    judged = PipelineModel([assembler, fitted]).transform(_lexical(attach(rows, shares, "suffix", "rows", "url")))
-    learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")
-    return judged.select(id_col, "host", "path", "rule", F.coalesce("_decided", learned).alias("verdict"))
+    chosen = materialize(assembler.transform(_lexical(examples)).select("features", "label", "weight", "fold", "url").orderBy("url").coalesce(2))
+    judged = assembler.transform(_lexical(attach(rows, shares, "ending", "rows", "url")))
+    verdict = by_word
+    for held in range(FOLDS):
+        known = chosen.where(F.col("fold") != held)
+        if known.agg(F.count_distinct("label")).first()[0] == 2:
+            trees = GBTClassifier(
+                maxIter=5, maxDepth=2, stepSize=0.3, minInstancesPerNode=5, seed=seed, weightCol="weight", predictionCol=f"_by_{held}"
+            )
+            judged = trees.fit(known).transform(judged).drop("rawPrediction", "probability")
+            verdict = F.when((F.col("fold") == held) & (F.col(f"_by_{held}") == 1), "block").otherwise(verdict)
+    return judged.select(id_col, "host", "path", "rule", F.coalesce("_decided", verdict).alias("verdict"))

@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from cartlens.llm.main_text import BlockLabeller, extract_main_text
+from cartlens.llm.main_text import DEPTH, BlockLabeller, extract_main_text, page_blocks
 from cartlens.llm.mixing import mix_sources, route_capacity, target_sizes
 from cartlens.llm.neighbours import nearest_neighbours
 from cartlens.llm.packing import WordTokenizer, best_fit, packed_documents
 from cartlens.llm.page_layouts import made_up_page
 from cartlens.llm.secrets import find_secrets, guess_cost, secret_summary
 from cartlens.llm.token_counts import ranked_vocabulary, token_counts
-from cartlens.llm.toxicity import toxicity_scores
+from cartlens.llm.toxicity import FactorizationMachine, fit_toxicity, toxicity_scores
 from cartlens.llm.url_filter import judge_urls
 
 DOCS = "doc_id long, text string, source string, length string"
@@ -227,3 +227,70 @@ def test_main_text(spark):
     html = "<nav><ul><li><a href=x>Home</a></ul></nav><article><h1>A &amp; B</h1><p>Some  <b>bold</b>\ntext here.<p>More of the text.</article><script>x='</p>'</script><footer>© 2024 All rights reserved</footer>"
     rows = extract_main_text(spark.createDataFrame([(1, html, "old"), (2, None, "old"), (3, "", "old")], "page_id long, html string, text string"), model=model)
     assert {r.page_id: r.text for r in rows.collect()} == {1: "A & B Some bold text here. More of the text.", 2: "", 3: ""}
+
+
+def test_pages_without_optional_tags():
+    text = lambda html: [block[1] for block in page_blocks(html)]
+    # A head ends where something begins that it can't hold.
+    assert text("<head><title>T</title><article><p>One<p>two</article>") == ["One", "two"]
+    assert text("<head><meta charset=utf-8><title>T</title>Loose text<p>more") == ["Loose text", "more"]
+    assert text("<html><head><script>x</script></head><body>a<ul><li>b<ul><li>c</ul><li>d</ul>") == ["a", "b", "c", "d"]
+    paths = [path for path, _, _ in page_blocks("<table><tr><td>a<td>b<tr><td><table><tr><td>c</table><td>d<tbody><tr><th>e")]
+    assert paths == [["table", "tr", "td"]] * 2 + [["table", "tr", "td", "table", "tr", "td"], ["table", "tr", "td"], ["table", "tbody", "tr", "th"]]
+
+
+@pytest.mark.parametrize("piece", ["<tr><td>x<td>y", "<li>x", "<div>x", "<p>x</b>", "<dd>x"])
+def test_path_of_a_block_stays_short(piece):
+    blocks = page_blocks("<table>" + piece * 20_000)
+    assert len(blocks) >= 20_000 and max(len(path) for path, _, _ in blocks) <= DEPTH
+
+
+def test_vectors_of_any_scale_and_one_odd_length(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 8))
+    x[50:90] = x[0]
+    want = None
+    for scale in (1.0, 1e-9, 1e9):
+        rows = [(i, [float(v) for v in row * scale]) for i, row in enumerate(x)] + [(900, [1.0] * 9)]
+        table = spark.createDataFrame([*rows, rows[7]], "vec_id long, embedding array<double>")
+        found = nearest_neighbours(table, k=5, parts=1).orderBy("query_id", "rank").collect()
+        got = [(r.query_id, r["rank"], r.vec_id) for r in found if r.vec_id != 7 and r.query_id != 900]
+        assert {r.query_id for r in found} == set(range(0, 400, 20))
+        want = want or got
+        assert got == want
+    # Forty vectors equal to the first query's: the smallest ids come first.
+    score = lambda i, j: (x[i] * x[j]).sum()
+    best = sorted((j for j in range(1, 400)), key=lambda j: (-score(0, j), j))[:5]
+    assert [r.vec_id for r in found if r.query_id == 0] == best
+
+
+def test_prose_is_no_secret(spark):
+    # Made up for the test: sentences that mention secrets, and one real-looking credential.
+    prose = ["The secret is perseverance.", "He typed password: incorrect and left.", "Her secret is communication, they said."]
+    table = docs(spark, prose * 3 + ["password: vK9#tq!2Lx"])
+    spans = [r.spans for r in secret_summary(table).orderBy("doc_id").collect()]
+    assert [s.count("guess") for s in spans] == [0] * 9 + [1]
+
+
+def test_rows_of_one_labelled_id_are_limited(spark, monkeypatch):
+    monkeypatch.setattr("cartlens.llm.toxicity.FIT_ROWS", 50)
+    seen = []
+    monkeypatch.setattr(FactorizationMachine, "fit", lambda slots, rows, labels: seen.append(len(labels)))
+    table = spark.range(500).select(F.lit(1).alias("doc_id"), F.concat(F.lit("word "), F.col("id").cast("string")).alias("text"))
+    fit_toxicity(table, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))
+    assert seen == [50]
+
+
+@pytest.mark.parametrize("weights", [(1.0, 0.0, 0.0), (1.0, 0.1, 0.1), (1.0, 1.0, 1.0)])
+def test_packing_needs_few_sequences(weights):
+    rng = np.random.default_rng(9)
+    lengths = np.minimum(rng.geometric(1 / 300, 5000), 2048)
+    sequence, offset = best_fit(lengths, 2048, 2048, 2048.0**2, weights)
+    held = np.bincount(sequence, lengths)
+    assert held.max() <= 2048 and len(held) <= np.ceil(lengths.sum() / 2048) + 1
+    order = np.lexsort((offset, sequence))
+    starts = np.r_[True, np.diff(sequence[order]) > 0]
+    assert (offset[order] == np.where(starts, 0, np.r_[0, (offset + lengths)[order][:-1]])).all()
+    # A limit on documents binds too.
+    sequence, _ = best_fit(lengths, 2048, 4, 2048.0**2, weights)
+    assert np.bincount(sequence).max() <= 4
