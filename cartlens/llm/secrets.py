@@ -138,6 +138,8 @@ def word_ranks(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
         .groupBy("word")
         .count()
         .where(F.col("count") >= LEAST_TEXTS)
+        # Each part sends its first words to the driver, so their number must not grow with the table.
+        .repartition(16)
         .orderBy(F.desc("count"), "word")
         .limit(TEXT_WORDS)
     )
