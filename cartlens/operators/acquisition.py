@@ -7,13 +7,16 @@ from winning new customers or from keeping existing ones?
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import sqltext as q
 from cartlens.functions.dates import month_of
 from cartlens.functions.exact import mean, money, percent
-from cartlens.operators.rollups import customer_month_detail, customer_rollup
+from cartlens.operators.follow_up import FIRST_DAY, LAST_DAY
+from cartlens.operators.rollups import customer_month_detail, customer_rollup, is_month_detail
 
 
 def new_vs_returning_monthly_revenue(purchases: DataFrame) -> DataFrame:
@@ -60,17 +63,20 @@ FROM m
 """
 
 
-def signup_to_first_order(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+def signup_to_first_order(
+    purchases: DataFrame, shoppers: DataFrame, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY
+) -> DataFrame:
     """Per signup month: shoppers, how many ordered, and days from signup to first order.
 
-    Days are the first dated order minus the signup date, so they are
+    Orders dated outside ``first_day`` to ``last_day`` (whole months) are typing errors, which would
+    distort the mean, and don't count.  Days are the first order minus the signup date, so they are
     negative for shoppers whose first order predates their signup (a known
     data problem that this report makes visible).  Shoppers without a signup
     date form a NULL month.
     """
-    first = customer_rollup(purchases.where(F.col("customer_id").isNotNull())).select(
-        "customer_id", "first_date"
-    )
+    day = F.col("first_date" if is_month_detail(purchases) else "order_date")
+    dated = purchases.where(F.col("customer_id").isNotNull() & day.between(F.lit(first_day), F.lit(last_day)))
+    first = customer_rollup(dated).select("customer_id", "first_date")
     joined = shoppers.select("customer_id", "signup_date").join(first, "customer_id", "left")
     days = F.datediff("first_date", "signup_date")
     return (
@@ -86,7 +92,8 @@ def signup_to_first_order(purchases: DataFrame, shoppers: DataFrame) -> DataFram
 
 
 SIGNUP_TO_FIRST_ORDER_SQL = f"""
-WITH f AS (SELECT customer_id, min(order_date) AS fd FROM purchases WHERE customer_id IS NOT NULL GROUP BY 1),
+WITH f AS (SELECT customer_id, min(order_date) AS fd FROM purchases
+           WHERE customer_id IS NOT NULL AND order_date BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}' GROUP BY 1),
 j AS (SELECT s.signup_date, f.fd, f.fd - s.signup_date AS d FROM shoppers s LEFT JOIN f ON s.customer_id = f.customer_id)
 SELECT {q.month('signup_date')} AS signup_month, CAST(count(*) AS BIGINT) AS shoppers,
        CAST(count(fd) AS BIGINT) AS ordering_shoppers,
