@@ -15,7 +15,6 @@ import math
 import re
 from bisect import bisect_right
 from collections.abc import Mapping
-from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
