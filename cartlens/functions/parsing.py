@@ -54,3 +54,21 @@ def amount_to_cents(text: Column) -> Column:
     three = F.rpad(F.substring(frac, 1, 3), 3, "0")
     exact = F.concat(whole, F.lit("."), three).try_cast(DecimalType(38, 3))
     return F.when(is_amount(text), F.round(exact, 2).cast(DecimalType(38, 2)))
+
+
+def without_prefix(text: Column, prefix: str) -> Column:
+    """An integer without the letters written before it; other text stays as it is."""
+    return F.regexp_replace(text, rf"^ *{prefix}([0-9]+) *\z", "$1")
+
+
+def plain_day(text: Column) -> Column:
+    """A day written DD/MM/YYYY, or YYYY-MM-DD with a time after a T, as YYYY-MM-DD; other text stays as it is."""
+    turned = F.regexp_replace(text, r"^ *([0-9]{2})/([0-9]{2})/([0-9]{4}) *\z", "$3-$2-$1")
+    time = r"T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?"
+    return F.regexp_replace(turned, rf"^ *([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}){time} *\z", "$1")
+
+
+def plain_amount(text: Column) -> Column:
+    """A number without commas between its thousands; other text stays as it is."""
+    grouped = text.rlike(r"^ *-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)? *\z")
+    return F.when(grouped, F.replace(text, F.lit(","), F.lit(""))).otherwise(text)

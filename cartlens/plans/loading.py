@@ -355,16 +355,16 @@ accepted_orders AS (
     AND (orr.customer_id IS NULL OR orr.customer_id IN (SELECT customer_id FROM known WHERE customer_id IS NOT NULL))
 )"""
 
-FEED_LOAD_SUMMARY_SQL = f"""WITH {ACCEPTED_ORDERS_CTE},
+LOAD_DECISIONS_CTE = f"""{ACCEPTED_ORDERS_CTE},
 sd AS (
-  SELECT CASE WHEN r.reject_reason IS NOT NULL THEN r.reject_reason
+  SELECT r.ingest_id, CASE WHEN r.reject_reason IS NOT NULL THEN r.reject_reason
               WHEN r.customer_id IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL) THEN 'key_exists'
               WHEN k.variants > 1 THEN 'key_conflict'
               WHEN r.rn = 1 THEN 'accepted' ELSE 'repeat' END AS decision
   FROM r LEFT JOIN k ON r.customer_id = k.customer_id
 ),
 od AS (
-  SELECT CASE WHEN orr.reject_reason IS NOT NULL THEN orr.reject_reason
+  SELECT orr.ingest_id, CASE WHEN orr.reject_reason IS NOT NULL THEN orr.reject_reason
               WHEN orr.order_id IN (SELECT order_id FROM purchases WHERE order_id IS NOT NULL) THEN 'key_exists'
               WHEN orr.customer_id IS NOT NULL
                    AND orr.customer_id NOT IN (SELECT customer_id FROM known WHERE customer_id IS NOT NULL)
@@ -372,7 +372,9 @@ od AS (
               WHEN ok.variants > 1 THEN 'key_conflict'
               WHEN orr.rn = 1 THEN 'accepted' ELSE 'repeat' END AS decision
   FROM orr LEFT JOIN ok ON orr.order_id = ok.order_id
-)
+)"""
+
+FEED_LOAD_SUMMARY_SQL = f"""WITH {LOAD_DECISIONS_CTE}
 SELECT 'shoppers' AS table_name, decision, CAST(count(*) AS BIGINT) AS records FROM sd GROUP BY decision
 UNION ALL
 SELECT 'purchases', decision, CAST(count(*) AS BIGINT) FROM od GROUP BY decision
