@@ -30,33 +30,43 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cartlens.functions.exact import money
-from cartlens.plans.integrity import conform_order_feed
+from cartlens.plans.integrity import CONFORM_ORDER_FEED_SQL, conform_order_feed
 from cartlens.plans.storage import is_directory, path_exists, run_folder
 from cartlens.sources.schemas import ORDER_FEED
 from cartlens.sources.tables import table_path
 
 RECORD = "customer_id long, order_date date, order_amount decimal(10,2), payment_method string"
 #: An arrival in microseconds and the record number order the records of an id.
-_CHANGE = "order_id long, arrived long, ingest_id long, record string, sign int"
+CHANGE = "order_id long, arrived long, ingest_id long, record string, sign int"
 _TOTALS = "orders long, amounts long, revenue decimal(20,2)"
 #: The keys that totals are kept by, in each live table.
 _KEYS = {"months": "month date", "customers": "customer_id long, order_date date"}
 
 
-def _first_of_order(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the first record of one order id, which the state holds."""
-    before = state.get if state.exists else None
-    arrived = [(int(a), int(i), r) for part in records for a, i, r in zip(part["arrived"], part["ingest_id"], part["record"], strict=True)]
-    first = min([*arrived, before] if before else arrived, key=lambda r: r[:2])
-    if first != before:
-        state.update(first)
-        rows = [(key[0], *first, 1)] + ([(key[0], *before, -1)] if before else [])
-        yield pd.DataFrame(rows, columns=["order_id", "arrived", "ingest_id", "record", "sign"])
+def first_changes(clean: DataFrame, key: str) -> DataFrame:
+    """Changes to the first record of every ``key``, which the state store holds.
+
+    ``clean`` is a stream of ``key``, ``arrived``, ``ingest_id`` and ``record``.
+    """
+
+    def first_of_key(found: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get if state.exists else None
+        arrived = [(int(a), int(i), r) for part in records for a, i, r in zip(part["arrived"], part["ingest_id"], part["record"], strict=True)]
+        first = min([*arrived, before] if before else arrived, key=lambda r: r[:2])
+        if first != before:
+            state.update(first)
+            rows = [(found[0], *first, 1)] + ([(found[0], *before, -1)] if before else [])
+            yield pd.DataFrame(rows, columns=[key, "arrived", "ingest_id", "record", "sign"])
+
+    held = "arrived long, ingest_id long, record string"
+    return clean.groupBy(key).applyInPandasWithState(first_of_key, f"{key} long, {held}, sign int", held, "append", GroupStateTimeout.NoTimeout)
 
 
 class OrderFeedState:
     """Folders holding the streams' state and results."""
 
+    COLUMNS = ["order_id", "customer_id", "order_date", "order_amount", "payment_method", "received_at"]
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -64,29 +74,33 @@ class OrderFeedState:
     def part(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _stream(self, name: str, rows: DataFrame):
+    def stream(self, name: str, rows: DataFrame):
         """A writer that stops when all input there is has been read, and goes on from there next time."""
         return rows.writeStream.option("checkpointLocation", self.part(f"_checkpoint/{name}")).trigger(availableNow=True)
 
     def run(self, source: DataFrame) -> None:
         """Process everything available in ``source`` (a streaming DataFrame), then stop."""
+        self.keep_first(source)
+        if path_exists(self.spark, self.part("changes")):
+            for query in [self._keep_totals(name) for name in _KEYS]:
+                query.awaitTermination()
+
+    def keep_first(self, source: DataFrame) -> None:
+        """Bring the first records and the rejected ones up to date, but no totals."""
         typed = conform_order_feed(source)
         record = F.to_json(F.struct(*StructType.fromDDL(RECORD).names)).alias("record")
         clean = typed.where("reject_reason IS NULL").select("order_id", F.unix_micros("received_at").alias("arrived"), "ingest_id", record)
-        changes = clean.groupBy("order_id").applyInPandasWithState(
-            _first_of_order, _CHANGE, "arrived long, ingest_id long, record string", "append", GroupStateTimeout.NoTimeout
-        )
         rejected = typed.where("reject_reason IS NOT NULL")
-        sinks = [self._stream(name, rows).format("parquet").start(self.part(name)) for name, rows in (("changes", changes), ("rejected", rejected))]
-        for query in sinks:
+        self.write({"changes": first_changes(clean, "order_id"), "rejected": rejected})
+
+    def write(self, results: dict[str, DataFrame]) -> None:
+        """Append all there is of some streams to their folders."""
+        for query in [self.stream(name, rows).format("parquet").start(self.part(name)) for name, rows in results.items()]:
             query.awaitTermination()
-        if path_exists(self.spark, self.part("changes")):
-            for query in [self._keep_totals(name) for name in _KEYS]:
-                query.awaitTermination()
 
     def _keep_totals(self, name: str):
         """Start a stream that keeps totals of the first records by the keys of live table ``name``."""
-        rows = self._records(self.spark.readStream.schema(_CHANGE).parquet(self.part("changes")))
+        rows = self.records(self.spark.readStream.schema(CHANGE).parquet(self.part("changes")))
         amount = F.col("order_amount") * F.col("sign")
         totals = rows.groupBy(*StructType.fromDDL(_KEYS[name]).names).agg(
             F.sum("sign").alias("orders"),
@@ -97,16 +111,16 @@ class OrderFeedState:
         def write(changed: DataFrame, batch: int) -> None:
             changed.withColumn("batch", F.lit(batch)).write.mode("append").parquet(self.part(name))
 
-        return self._stream(name, totals).outputMode("update").foreachBatch(write).start()
+        return self.stream(name, totals).outputMode("update").foreachBatch(write).start()
 
     @staticmethod
-    def _records(changes: DataFrame) -> DataFrame:
+    def records(changes: DataFrame) -> DataFrame:
         """The typed records of ``changes``, with their month."""
         return changes.withColumn("_r", F.from_json("record", RECORD)).select(
             "*", "_r.*", F.trunc("_r.order_date", "month").alias("month"), F.timestamp_micros("arrived").alias("received_at")
         )
 
-    def _read(self, name: str, schema: str | StructType) -> DataFrame:
+    def read(self, name: str, schema: str | StructType) -> DataFrame:
         """A folder of results; empty before the first batch."""
         if not path_exists(self.spark, self.part(name)):
             return self.spark.createDataFrame([], schema)
@@ -114,20 +128,24 @@ class OrderFeedState:
 
     def _totals(self, name: str) -> DataFrame:
         """The latest totals of a live table, for keys that have orders."""
-        rows = self._read(name, f"{_KEYS[name]}, {_TOTALS}, batch long")
+        rows = self.read(name, f"{_KEYS[name]}, {_TOTALS}, batch long")
         latest = F.max_by(F.struct(*StructType.fromDDL(_TOTALS).names), "batch").alias("latest")
         keys = StructType.fromDDL(_KEYS[name]).names
         return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").where("orders > 0")
 
+    def first_changes(self) -> DataFrame:
+        """The change that brought each order's first record, with the typed record."""
+        added = self.read("changes", CHANGE).where("sign > 0")
+        first = added.groupBy("order_id").agg(F.min(F.struct("arrived", "ingest_id", "record")).alias("first"))
+        return self.records(first.select("order_id", "first.*"))
+
     def first_records(self) -> DataFrame:
         """One typed record per order id: the earliest to arrive."""
-        added = self._read("changes", _CHANGE).where("sign > 0")
-        first = added.groupBy("order_id").agg(F.min(F.struct("arrived", "ingest_id", "record")).alias("first"))
-        return self._records(first.select("order_id", "first.*")).select("order_id", *StructType.fromDDL(RECORD).names, "received_at")
+        return self.first_changes().select(*self.COLUMNS)
 
     def rejected(self) -> DataFrame:
         """Records set aside, typed as far as possible, with their reason."""
-        return self._read("rejected", conform_order_feed(self.spark.createDataFrame([], ORDER_FEED)).schema)
+        return self.read("rejected", conform_order_feed(self.spark.createDataFrame([], ORDER_FEED)).schema)
 
     def monthly_revenue(self) -> DataFrame:
         """Orders and revenue per calendar month of the first records."""
@@ -148,13 +166,13 @@ class OrderFeedState:
         )
 
 
-def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order feed at ``path`` as a streaming DataFrame.
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = ORDER_FEED) -> DataFrame:
+    """The order feed (or one of another ``schema``) at ``path`` as a streaming DataFrame.
 
     ``path`` is a folder that new feed files land in, or a single Parquet
     file (then its folder is watched for that file name only).
     """
-    reader = spark.readStream.schema(ORDER_FEED)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
@@ -190,10 +208,7 @@ def stream_customer_activity(spark: SparkSession, root: str) -> DataFrame:
     return run_order_feed_stream(spark, root).customer_activity()
 
 
-def _first_records_sql() -> str:
-    from cartlens.plans.integrity import CONFORM_ORDER_FEED_SQL
-
-    return f"""
+FIRST_RECORDS_CTE = f"""
 WITH t AS ({CONFORM_ORDER_FEED_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY received_at, ingest_id) AS rn
       FROM t WHERE reject_reason IS NULL),
@@ -202,10 +217,10 @@ first_records AS (SELECT order_id, customer_id, order_date, order_amount, paymen
 """
 
 
-STREAM_ORDER_FEED_DEDUP_SQL = _first_records_sql() + "SELECT * FROM first_records"
+STREAM_ORDER_FEED_DEDUP_SQL = FIRST_RECORDS_CTE + "SELECT * FROM first_records"
 
 STREAM_MONTHLY_REVENUE_SQL = (
-    _first_records_sql()
+    FIRST_RECORDS_CTE
     + """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS orders,
        CAST(sum(order_amount) AS DECIMAL(20,2)) AS revenue
@@ -214,7 +229,7 @@ FROM first_records GROUP BY 1
 )
 
 STREAM_CUSTOMER_ACTIVITY_SQL = (
-    _first_records_sql()
+    FIRST_RECORDS_CTE
     + """
 SELECT customer_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(order_amount) AS DECIMAL(20,2)) AS revenue,
        max(order_date) AS last_order_date
