@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
@@ -39,6 +39,8 @@ FREQUENT = 1 << 18
 FREQUENT_FROM = 8
 #: Members of a block, and documents held against a block in one task.
 BLOCK = 2048
+#: N-grams of a block's members, on average: 32 MB, and about five times that in the matrix.
+BLOCK_NGRAMS = 1 << 22
 #: N-grams in one partition of the look-up, on average.
 BUCKET_TOKENS = 1 << 20
 #: Look-up entries a task keeps before it hands them on.
@@ -309,7 +311,7 @@ def _possible_partners(shared: DataFrame, sets: DataFrame, similarity: int) -> D
         shared.groupBy("set_id")
         .agg(F.count("*").alias("common"))
         .join(sizes, "set_id")
-        .select("set_id", "common", least.alias("least"))
+        .select("set_id", "common", "size", least.alias("least"))
         .where("common >= least")
     )
     kept = materialize(shared.select("token", "set_id").join(kept.drop("common"), "set_id"))
@@ -317,20 +319,29 @@ def _possible_partners(shared: DataFrame, sets: DataFrame, similarity: int) -> D
     return kept.join(counts, "token")
 
 
+def _blocks() -> Column:
+    """How many blocks the sets of a group make, by their number and their ``ngrams``."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("ngrams") / BLOCK_NGRAMS)).cast("int")
+
+
 def _link_sets(shared: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
     """Rows (node, root): sets connected by links with a set of a smaller number."""
     # Groups of similar sets: those with the same most common n-gram, in blocks.
     group = materialize(
         shared.groupBy("set_id")
-        .agg(F.max(F.struct("n", "token"))["token"].alias("group_id"), F.count("*").alias("common"), F.max("least").alias("least"))
+        .agg(
+            F.max(F.struct("n", "token"))["token"].alias("group_id"),
+            F.count("*").alias("common"),
+            F.max("least").alias("least"),
+            F.max("size").alias("ngrams"),
+        )
         .where("common >= least")
-        .select("set_id", "group_id")
+        .select("set_id", "group_id", "ngrams")
     )
-    sizes = materialize(group.groupBy("group_id").agg(F.count("*").alias("size"), F.min("set_id").alias("pivot")))
-    blocks = F.ceil(F.col("size") / BLOCK)
+    sizes = materialize(group.groupBy("group_id").agg(F.count("*").alias("size"), _blocks().alias("blocks"), F.min("set_id").alias("pivot")))
     members = materialize(
-        attach(group, sizes, "group_id", "size", "set_id").select(
-            "set_id", "group_id", F.pmod(F.xxhash64("set_id"), blocks).cast("int").alias("block")
+        attach(group.drop("ngrams"), sizes, "group_id", "size", "set_id").select(
+            "set_id", "group_id", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block")
         )
     )
 
@@ -367,8 +378,8 @@ def _link_sets(shared: DataFrame, texts: DataFrame, words: int, similarity: int)
     )
 
     # Links inside each block. A set that all blocks of a group hold connects them.
-    pivots = sizes.where(F.col("size") > BLOCK).select(
-        F.col("pivot").alias("set_id"), "group_id", F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1)).alias("block")
+    pivots = sizes.where("blocks > 1").select(
+        F.col("pivot").alias("set_id"), "group_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     )
     inside = (
         members.union(pivots)
@@ -390,7 +401,7 @@ def _link_sets(shared: DataFrame, texts: DataFrame, words: int, similarity: int)
     placed = materialize(
         attach(members, counted, "root", "connected", "set_id")
         .select("set_id", "group_id", "block", F.struct("connected", "root").alias("rank"))
-        .join(shared.select("token", "set_id", "least"), "set_id")
+        .join(shared.select("token", "set_id", "least", F.col("size").alias("ngrams")), "set_id")
     )
     holding = placed.groupBy("token", "group_id", "block").agg(
         F.max("rank").alias("largest")
@@ -399,17 +410,17 @@ def _link_sets(shared: DataFrame, texts: DataFrame, words: int, similarity: int)
     asking = (
         placed.join(several.where("blocks > 1"), "token")
         .where("rank < top")
-        .select("token", "set_id", "least", "rank", F.col("group_id").alias("own_group"), F.col("block").alias("own_block"))
+        .select("token", "set_id", "least", "ngrams", "rank", F.col("group_id").alias("own_group"), F.col("block").alias("own_block"))
     )
     asked = materialize(
         asking.join(holding, "token")
         .where("largest > rank and not (group_id = own_group and block = own_block)")
         .groupBy("set_id", "group_id", "block", F.col("rank.root").alias("root"))
-        .agg(F.count("*").alias("common"), F.max("least").alias("least"))
+        .agg(F.count("*").alias("common"), F.max("least").alias("least"), F.max("ngrams").alias("ngrams"))
         .where("common >= least")
         .drop("common", "least")
     )
-    parts = asked.groupBy("group_id", "block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    parts = asked.groupBy("group_id", "block").agg(_blocks().alias("parts"))
     queries = asked.join(parts, ["group_id", "block"]).select(
         "set_id", "group_id", "block", "root", F.lit(True).alias("asks"),
         F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"),

@@ -48,9 +48,9 @@ def brute_force(rows) -> dict[int, tuple[int, int]]:
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
-@pytest.mark.parametrize("block", [2048, 7])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(ngram_join, "BLOCK", block)  # small blocks: groups are cut and meet again
+@pytest.mark.parametrize(("limit", "value"), [("BLOCK", 2048), ("BLOCK", 7), ("BLOCK_NGRAMS", 300)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(ngram_join, limit, value)  # small blocks: groups are cut and meet again
     rows = corpus()
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
