@@ -112,7 +112,7 @@ def choose_documents(docs: DataFrame, quotas: DataFrame, copies: int, seed: int,
         )
     )
     # Documents that matter much for a gap go first, so that small ones can even it out.
-    place = F.when(F.col("size") * 20 > F.col("gap"), 0).otherwise(1 + F.pmod(F.shiftright(order, 20), F.lit(RANGES)))
+    place = F.pmod(F.shiftright(order, 20), F.lit(RANGES)) - F.when(F.col("size") * 20 > F.col("gap"), RANGES).otherwise(0)
     chosen = docs.join(F.broadcast(gaps), "group").select(
         *docs.columns, "base", order.alias("_order"), place.alias("_range"), F.lit(0).alias("_more")
     )
