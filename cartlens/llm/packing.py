@@ -230,7 +230,8 @@ def pack_sequences(
     ``most_docs`` and ``most_cost`` (sum of squared lengths) bound a sequence besides its
     tokens; unset, they never bind.  ``weights`` says how much room left in tokens, documents
     and cost counts when choosing.  Pieces fill their sequence without gaps; all columns are
-    kept, except that earlier ones of the two names are replaced.  ``pieces`` is read twice.
+    kept, except that earlier ones of the two names are replaced.  ``pieces`` is read twice;
+    pass a written table, whose rows keep their places.
     """
     pieces = pieces.drop("sequence_id", "offset")
     parts = -(-pieces.count() // PACKED_TOGETHER) or 1
@@ -242,7 +243,8 @@ def pack_sequences(
         return table.drop_columns("_part").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    spread = F.pmod(F.xxhash64(*pieces.columns), F.lit(parts))
+    # By place, not by content: rows may repeat any number of times.
+    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))
     return pieces.withColumn("_part", spread).groupBy("_part").applyInArrow(pack, f"{columns}, sequence_id long, offset long")
 
 
