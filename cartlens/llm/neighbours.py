@@ -10,6 +10,7 @@ taken exactly.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,10 @@ FIT_ROWS = 8_000
 RECALL = 0.97
 #: Vectors, and queries, compared in one task.
 BLOCK = 20_000
+#: Vectors from which on a part is cut again.
+PART_ROWS = 200_000
+#: How often a part is cut at most; equal vectors can't be told apart.
+LEVELS = 4
 
 
 def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
@@ -124,6 +129,45 @@ def learn_partitions(vectors: np.ndarray, k: int, parts: int) -> tuple[Router, i
     return router, int(np.searchsorted(found, RECALL)) + 1
 
 
+def cut_large_parts(rows: DataFrame, k: int, parts: int) -> DataFrame | None:
+    """Move the vectors and queries of large parts to parts of these; None if no part is large.
+
+    ``rows`` is a written table of ``vec_id``, ``vector``, ``part`` and ``asks`` (whether the
+    row is a query).  Each large part's router is learned in a task of its own and meets the
+    part's rows in blocks.
+    """
+    large = materialize(rows.where("not asks").groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") > PART_ROWS))
+    if large.isEmpty():
+        return None
+
+    def learn(sample: pa.Table) -> pa.Table:
+        vectors = np.array(sample.column("vector").to_pylist(), float)
+        own = max(1, min(parts, len(vectors) // (4 * k)))
+        return pa.table({"part": sample.column("part")[:1], "router": [pickle.dumps(learn_partitions(vectors, k, own))]})
+
+    def route(routers: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.select(["vec_id", "vector", "part", "asks"])
+        if not routers.num_rows or not block.num_rows:
+            return block
+        router, visits = pickle.loads(routers.column("router")[0].as_py())
+        x = np.array(block.column("vector").to_pylist(), float)
+        ranked = router.ranked(x / np.linalg.norm(x, axis=1, keepdims=True))
+        copies = np.where(block.column("asks").to_numpy(), min(visits, ranked.shape[1]), 1)
+        chosen = np.arange(ranked.shape[1]) < copies[:, None]
+        # Parts are numbered like the nodes of a tree: no two levels share a number.
+        part = (block.column("part")[0].as_py() + 1) * parts + ranked[chosen]
+        return block.take(np.repeat(np.arange(len(x)), copies)).set_column(2, "part", pa.array(part, pa.int64()))
+
+    sample = rows.where("not asks").withColumn("_draw", F.rand(5)).join(F.broadcast(large), "part").where(F.col("_draw") * F.col("n") < FIT_ROWS)
+    routers = materialize(sample.select("part", "vector").groupBy("part").applyInArrow(learn, "part long, router binary"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = rows.withColumn("_draw", F.rand(6)).join(F.broadcast(large), "part").withColumn("block", F.floor(F.col("_draw") * blocks).cast("int"))
+    every = routers.join(large, "part").select("part", "router", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    cut = every.groupBy("part", "block").cogroup(own.drop("_draw", "n").groupBy("part", "block"))
+    cut = cut.applyInArrow(route, "vec_id long, vector array<double>, part long, asks boolean")
+    return materialize(rows.join(F.broadcast(large), "part", "left_anti").select(cut.columns).union(cut))
+
+
 def nearest_neighbours(
     table: DataFrame, k: int = 20, every: int = 20, parts: int = 32, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -149,13 +193,18 @@ def nearest_neighbours(
         for batch in batches:
             x = np.array(batch.column(1).to_pylist(), float).reshape(-1, size)
             ranked = router.ranked(x / np.linalg.norm(x, axis=1, keepdims=True)) if router else np.zeros((len(x), 1), int)
-            places = pa.array(list(ranked[:, :visits].astype(np.int32)), pa.list_(pa.int32()))
+            places = pa.array(list(ranked[:, :visits].astype(np.int64)), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), places], ["vec_id", "vector", "parts"])
 
-    routed = materialize(rows.mapInArrow(route, "vec_id long, vector array<double>, parts array<int>"))
+    routed = materialize(rows.mapInArrow(route, "vec_id long, vector array<double>, parts array<long>"))
     is_query = F.col("vec_id") % every == 0
     held = routed.select("vec_id", "vector", F.col("parts")[0].alias("part"))
     asked = routed.where(is_query).select("vec_id", "vector", F.explode("parts").alias("part"))
+    for _ in range(LEVELS):
+        cut = cut_large_parts(held.withColumn("asks", F.lit(False)).union(asked.withColumn("asks", F.lit(True))), k, max(parts, 2))
+        if cut is None:
+            break
+        held, asked = cut.where("not asks").drop("asks"), cut.where("asks").drop("asks")
     # Blocks of bounded size: each block of a part's queries meets each block of its vectors.
     blocks = lambda rows, name: rows.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     grid = F.broadcast(materialize(blocks(held, "rows").join(blocks(asked, "columns"), "part")))

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from cartlens.llm import neighbours, packing
 from cartlens.llm.main_text import DEPTH, BlockLabeller, extract_main_text, page_blocks
-from cartlens.llm.mixing import mix_sources, route_capacity, target_sizes
+from cartlens.llm.mixing import choose_documents, mix_sources, route_capacity, target_sizes, word_count
 from cartlens.llm.neighbours import nearest_neighbours
-from cartlens.llm.packing import WordTokenizer, best_fit, packed_documents
+from cartlens.llm.packing import WordTokenizer, best_fit, pack_sequences, packed_documents
 from cartlens.llm.page_layouts import made_up_page
 from cartlens.llm.secrets import find_secrets, guess_cost, secret_summary
 from cartlens.llm.token_counts import ranked_vocabulary, token_counts
@@ -57,6 +58,25 @@ def test_mix_reaches_its_targets(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_of_large_documents_is_spread(spark):
+    # Nearly all words are used up by whole copies, so every document is large for the gap that is left.
+    table = docs(spark, ["w " * (50 + i % 7) for i in range(3000)], sources=("a",))
+    sized = table.select("doc_id", F.array("source").alias("group"), word_count(F.col("text")).alias("size"))
+    words = sized.agg(F.sum("size")).first()[0]
+    quotas = spark.createDataFrame([(["a"], float(words + 500))], "group array<string>, quota double")
+    chosen = choose_documents(sized, quotas, 2, 1, "doc_id")
+    assert chosen.groupBy("_range").count().agg(F.max("count")).first()[0] < 20
+    assert 0 <= words + 500 - chosen.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] < 50
+
+
+def test_equal_pieces_are_packed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PACKED_TOGETHER", 100)
+    pieces = spark.range(1000).select(F.lit(7).alias("doc_id"), F.lit(10).cast("long").alias("length"))
+    packed = pack_sequences(pieces, 100).collect()
+    assert len({r.sequence_id >> 40 for r in packed}) == 10
+    assert len({(r.sequence_id, r.offset) for r in packed}) == 1000
+
+
 def test_packed_pieces_are_the_tokenizer_s_ids(spark):
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     table = docs(spark, ODD * 3)
@@ -171,7 +191,9 @@ def test_credentials_are_found_whole():
     assert find_secrets("pwd: " + "xy" * 20_000 + " passphrase: " + "z" * 20_000) == []
 
 
-def test_neighbours_recall(spark):
+@pytest.mark.parametrize("part_rows", [200_000, 150])
+def test_neighbours_recall(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(neighbours, "PART_ROWS", part_rows)  # small: parts are cut again
     rng = np.random.default_rng(6)
     x = rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(10, 16))[rng.integers(0, 10, 3000)]
     x[100:160] = x[40]
