@@ -55,7 +55,8 @@ class WaitingOrders(OrderFeedState):
         orders = self.records(changes).select(
             "order_id", "arrived", "ingest_id", "customer_id", F.pmod(F.xxhash64("order_id"), F.lit(SPREAD)).cast("int").alias("_part")
         )
-        known = self.known.select("customer_id", parts, F.lit(True).alias("_known"))
+        # Spark judges this table by its size before the repeats and would broadcast it through the driver.
+        known = self.known.select("customer_id", parts, F.lit(True).alias("_known")).hint("merge")
         signups = self.spark.readStream.schema(SIGNUP).parquet(self.part("signups")).where("sign > 0")
         signups = signups.select("customer_id", F.col("arrived").alias("known"), parts)
         marked = orders.join(known, ["customer_id", "_part"], "left")

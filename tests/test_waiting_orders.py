@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -61,3 +62,12 @@ def test_known_customers_need_no_signup(spark):
     state.run_feeds(feed_stream(spark, folders[0]), feed_stream(spark, folders[1], schema=SHOPPER_FEED))
     assert sorted(r.order_id for r in state.released().collect()) == [10, 11]
     assert [r.order_id for r in state.waiting().collect()] == [12]
+
+
+def test_known_customers_are_not_broadcast(spark, capsys):
+    state = wo.WaitingOrders(spark, tempfile.mkdtemp(prefix="waiting-state-"), spark.createDataFrame([(1,)], "customer_id long"))
+    for name in ("changes", "signups"):
+        os.mkdir(state.part(name))
+    state._releases().explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
