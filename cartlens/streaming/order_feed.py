@@ -38,6 +38,9 @@ from cartlens.sources.tables import table_path
 RECORD = "customer_id long, order_date date, order_amount decimal(10,2), payment_method string"
 #: An arrival in microseconds and the record number order the records of an id.
 CHANGE = "order_id long, arrived long, ingest_id long, record string, sign int"
+#: Keys are dealt to this many groups, each with one state: a call of Python per key would take far longer than its
+#: work.  A batch writes the states of the groups it touches anew, so they should stay small.
+KEY_GROUPS = 1 << 12
 _TOTALS = "orders long, amounts long, revenue decimal(20,2)"
 #: The keys that totals are kept by, in each live table.
 _KEYS = {"months": "month date", "customers": "customer_id long, order_date date"}
@@ -48,18 +51,26 @@ def first_changes(clean: DataFrame, key: str) -> DataFrame:
 
     ``clean`` is a stream of ``key``, ``arrived``, ``ingest_id`` and ``record``.
     """
-
-    def first_of_key(found: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get if state.exists else None
-        arrived = [(int(a), int(i), r) for part in records for a, i, r in zip(part["arrived"], part["ingest_id"], part["record"], strict=True)]
-        first = min([*arrived, before] if before else arrived, key=lambda r: r[:2])
-        if first != before:
-            state.update(first)
-            rows = [(found[0], *first, 1)] + ([(found[0], *before, -1)] if before else [])
-            yield pd.DataFrame(rows, columns=[key, "arrived", "ingest_id", "record", "sign"])
-
-    held = "arrived long, ingest_id long, record string"
-    return clean.groupBy(key).applyInPandasWithState(first_of_key, f"{key} long, {held}, sign int", held, "append", GroupStateTimeout.NoTimeout)
+    columns = [key, "arrived", "ingest_id", "record"]
+
+    def first_of_keys(_: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}
+        before = {}
+        for part in records:
+            for row in part[columns].itertuples(index=False, name=None):
+                held = first.get(row[0])
+                if held is None or row[1:3] < held[1:3]:
+                    before.setdefault(row[0], held)
+                    first[row[0]] = row
+        if before:
+            state.update(tuple(map(list, zip(*first.values(), strict=True))))
+            rows = [(*first[k], 1) for k in before] + [(*held, -1) for held in before.values() if held]
+            yield pd.DataFrame(rows, columns=[*columns, "sign"])
+
+    held = "keys array<long>, arrived array<long>, ingest_ids array<long>, records array<string>"
+    grouped = clean.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))).groupBy("_group")
+    changes = f"{key} long, arrived long, ingest_id long, record string, sign int"
+    return grouped.applyInPandasWithState(first_of_keys, changes, held, "append", GroupStateTimeout.NoTimeout)
 
 
 class OrderFeedState:

@@ -61,6 +61,18 @@ def test_many_batches_any_order(spark, order):
         assert_same(df, con, of.STREAM_SQL[key])
 
 
+def test_order_ids_share_states(spark, monkeypatch):
+    monkeypatch.setattr(of, "KEY_GROUPS", 3)
+    folder = data_dir("odd")
+    state = of.OrderFeedState(spark, tempfile.mkdtemp(prefix="stream-state-"))
+    state.run(of.feed_stream(spark, _split_feed(folder, 3, "hash(ingest_id)"), max_files_per_trigger=1))
+    con = duck(folder)
+    for key, df in _results(state).items():
+        assert_same(df, con, of.STREAM_SQL[key])
+    # Python is called once per stored state and batch.
+    assert spark.read.format("statestore").load(state.part("_checkpoint/changes")).count() == 3
+
+
 def test_restart_continues_without_repeats(spark):
     folder = data_dir("odd")
     split = _split_feed(folder, 4, "received_at, ingest_id")
