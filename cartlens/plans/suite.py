@@ -2,7 +2,9 @@
 
 The orders are aggregated once into the customer-month detail, which is
 written out and read back; every order analysis then starts from that much
-smaller table instead of scanning and shuffling the orders again.  Only the
+smaller table instead of scanning and shuffling the orders again.  It is kept
+on the executors' disks with all months of a customer together and in order, so
+that analyses by customer need no shuffle or sort of their own.  Only the
 figures that need single orders (amount quantiles, order-level heavy hitters)
 and the line analyses read the raw tables.
 
@@ -15,7 +17,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.operators import acquisition as aq
 from cartlens.operators import approx as ap
@@ -92,6 +96,11 @@ def suite(facts: DataFrame, purchases: DataFrame, shoppers: DataFrame, lines: Da
     }
 
 
+def by_customer(facts: DataFrame) -> DataFrame:
+    """The month detail dealt by customer and sorted by month, kept on disk until it is unpersisted."""
+    return facts.repartition("customer_id").sortWithinPartitions("customer_id", F.col("month").asc_nulls_last()).persist(StorageLevel.DISK_ONLY)
+
+
 def run_analysis_suite(
     spark: SparkSession, root: str, out: str | None = None, as_of=None, parallelism: int = 8
 ) -> DataFrame:
@@ -103,7 +112,9 @@ def run_analysis_suite(
     purchases = t.purchases(spark, root)
     facts_path = f"{out}/_customer_month_detail"
     customer_month_detail(purchases).write.parquet(facts_path)
-    facts = spark.read.parquet(facts_path)
+    facts = by_customer(spark.read.parquet(facts_path))
+    # Plans made before the rows are in place would not know how they are dealt.
+    facts.count()
     jobs = suite(facts, purchases, t.shoppers(spark, root), t.purchase_lines(spark, root), as_of)
 
     def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str, int]:
@@ -112,6 +123,9 @@ def run_analysis_suite(
         build().write.parquet(path)
         return name, path, spark.read.parquet(path).count()
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        written = list(pool.map(write, jobs.items()))
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            written = list(pool.map(write, jobs.items()))
+    finally:
+        facts.unpersist()
     return spark.createDataFrame(written, "analysis string, path string, row_count long")

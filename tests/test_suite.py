@@ -53,3 +53,13 @@ def test_suite_writes_every_analysis(spark):
     assert {r.analysis for r in summary} == set(suite.suite(None, None, None, None))
     assert all(r.path.startswith(out) for r in summary)
     assert next(r.row_count for r in summary if r.analysis == "kpi_summary") == 1
+
+
+@pytest.mark.parametrize("name", ["customer_lifetime_value", "avg_days_between_orders", "increasing_spend_customers", "customer_month_ends"])
+def test_analyses_by_customer_need_no_shuffle(spark, inputs, name):
+    kept = suite.by_customer(inputs[2])
+    kept.count()
+    plan = suite.suite(kept, inputs[1], None, None, "2024-07-01")[name]()._jdf.queryExecution().executedPlan().toString()
+    # What stands below the kept rows has run already.
+    assert "Exchange" not in plan.split("InMemoryRelation")[0]
+    kept.unpersist()
