@@ -21,7 +21,7 @@ batch of totals that is written again after a stop repeats equal rows, which cha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,16 @@ _TOTALS = "orders long, amounts long, revenue decimal(20,2)"
 _KEYS = {"months": "month date", "customers": "customer_id long, order_date date"}
 
 
+def typed_feed(source: DataFrame, conform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The records of a feed as typed by ``conform``, for streams that filter them.
+
+    Typing takes most of the time, so records are spread over all tasks first, however few files
+    they arrive in.  Filters can't be moved below ``inline``, where they would type each record again.
+    """
+    typed = conform(source.repartition("ingest_id"))
+    return typed.select(F.inline(F.array(F.struct(*typed.columns))))
+
+
 def first_changes(clean: DataFrame, key: str) -> DataFrame:
     """Changes to the first record of every ``key``, which the state store holds.
 
@@ -98,7 +108,7 @@ class OrderFeedState:
 
     def keep_first(self, source: DataFrame) -> None:
         """Bring the first records and the rejected ones up to date, but no totals."""
-        typed = conform_order_feed(source)
+        typed = typed_feed(source, conform_order_feed)
         record = F.to_json(F.struct(*StructType.fromDDL(RECORD).names)).alias("record")
         clean = typed.where("reject_reason IS NULL").select("order_id", F.unix_micros("received_at").alias("arrived"), "ingest_id", record)
         rejected = typed.where("reject_reason IS NOT NULL")

@@ -22,7 +22,7 @@ from cartlens.plans.integrity import CONFORM_SHOPPER_FEED_SQL, conform_shopper_f
 from cartlens.plans.storage import path_exists, run_folder
 from cartlens.sources.schemas import SHOPPER_FEED
 from cartlens.sources.tables import shoppers, table_path
-from cartlens.streaming.order_feed import CHANGE, FIRST_RECORDS_CTE, OrderFeedState, feed_stream, first_changes
+from cartlens.streaming.order_feed import CHANGE, FIRST_RECORDS_CTE, OrderFeedState, feed_stream, first_changes, typed_feed
 
 #: Orders of one customer are spread over this many tasks.
 SPREAD = 8
@@ -40,7 +40,7 @@ class WaitingOrders(OrderFeedState):
     def run_feeds(self, orders: DataFrame, signups: DataFrame) -> None:
         """Process everything available in both streams, then stop."""
         self.keep_first(orders)
-        typed = conform_shopper_feed(signups)
+        typed = typed_feed(signups, conform_shopper_feed)
         clean = typed.where("reject_reason IS NULL").select(
             "customer_id", F.unix_micros("received_at").alias("arrived"), "ingest_id", F.lit("").alias("record")
         )

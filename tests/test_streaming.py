@@ -73,6 +73,19 @@ def test_order_ids_share_states(spark, monkeypatch):
     assert spark.read.format("statestore").load(state.part("_checkpoint/changes")).count() == 3
 
 
+def test_records_are_typed_once_in_many_tasks(spark, monkeypatch, capsys):
+    written = {}
+    monkeypatch.setattr(of.OrderFeedState, "write", lambda self, results: written.update(results))
+    of.OrderFeedState(spark, tempfile.mkdtemp(prefix="stream-state-")).keep_first(of.feed_stream(spark, tempfile.mkdtemp(prefix="feed-")))
+    assert sorted(written) == ["changes", "rejected"]
+    for rows in written.values():
+        rows.explain()
+        plan = capsys.readouterr().out
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert filters and not any("RLIKE" in line for line in filters)
+        assert "hashpartitioning(ingest_id" in plan
+
+
 def test_restart_continues_without_repeats(spark):
     folder = data_dir("odd")
     split = _split_feed(folder, 4, "received_at, ingest_id")
