@@ -21,6 +21,7 @@ batch of totals that is written again after a stop repeats equal rows, which cha
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -64,7 +65,7 @@ def first_changes(clean: DataFrame, key: str) -> DataFrame:
     columns = [key, "arrived", "ingest_id", "record"]
 
     def first_of_keys(_: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}
+        first = {row[0]: tuple(row) for row in json.loads(state.get[0])} if state.exists else {}
         before = {}
         for part in records:
             for row in part[columns].itertuples(index=False, name=None):
@@ -73,14 +74,14 @@ def first_changes(clean: DataFrame, key: str) -> DataFrame:
                     before.setdefault(row[0], held)
                     first[row[0]] = row
         if before:
-            state.update(tuple(map(list, zip(*first.values(), strict=True))))
+            state.update((json.dumps(list(first.values())),))
             rows = [(*first[k], 1) for k in before] + [(*held, -1) for held in before.values() if held]
             yield pd.DataFrame(rows, columns=[*columns, "sign"])
 
-    held = "keys array<long>, arrived array<long>, ingest_ids array<long>, records array<string>"
     grouped = clean.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))).groupBy("_group")
     changes = f"{key} long, arrived long, ingest_id long, record string, sign int"
-    return grouped.applyInPandasWithState(first_of_keys, changes, held, "append", GroupStateTimeout.NoTimeout)
+    # The state is one JSON text, as Spark takes far longer to convert arrays from and to Python.
+    return grouped.applyInPandasWithState(first_of_keys, changes, "first string", "append", GroupStateTimeout.NoTimeout)
 
 
 class OrderFeedState:

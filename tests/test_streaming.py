@@ -73,6 +73,18 @@ def test_order_ids_share_states(spark, monkeypatch):
     assert spark.read.format("statestore").load(state.part("_checkpoint/changes")).count() == 3
 
 
+def test_state_is_kept_as_text(spark):
+    state = of.OrderFeedState(spark, tempfile.mkdtemp(prefix="stream-state-"))
+    # A made-up order record.
+    record = spark.createDataFrame([(1, 7, 1, "{}")], "order_id long, arrived long, ingest_id long, record string")
+    folder = tempfile.mkdtemp(prefix="records-")
+    record.write.mode("append").parquet(folder)
+    state.write({"changes": of.first_changes(spark.readStream.schema(record.schema).parquet(folder), "order_id")})
+    stored = spark.read.format("statestore").load(state.part("_checkpoint/changes"))
+    assert stored.count() == 1
+    assert "array" not in stored.schema["value"].dataType.simpleString()
+
+
 def test_records_are_typed_once_in_many_tasks(spark, monkeypatch, capsys):
     written = {}
     monkeypatch.setattr(of.OrderFeedState, "write", lambda self, results: written.update(results))
